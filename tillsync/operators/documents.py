@@ -251,39 +251,47 @@ def document_items(src: Source) -> DataFrame:
 
 # ---------------------------------------------------------------- documents
 
+def documents_for(src: Source, receipts: DataFrame) -> DataFrame:
+    """Document columns for the given receipts (``receipt_id``, ``receipt_no``,
+    ``receipt_ts``, ``total_amount``), keyed by ``receipt_id``."""
+    pay = payment_groups(src).select("receipt_id", "split_payments", "mode",
+                                     "loyalty_redemptions")
+    cust = customer_frame(src).select("receipt_id", "name", "country_code",
+                                      "mobile_number", "whatsapp_opt_in")
+    d = (receipts.select("receipt_id", "receipt_no", "receipt_ts", "total_amount")
+                 .join(line_totals(src), "receipt_id", "left")
+                 .join(pay, "receipt_id", "left")
+                 .join(cust, "receipt_id", "left"))
+    d = _zero_totals(d).withColumn(
+        "split_payments", F.coalesce("split_payments", empty_array(TENDER)))
+    return d.select(
+        "receipt_id", "receipt_no", "receipt_ts",
+        iso_utc("receipt_ts").alias("date"),
+        F.lit(TYPE_OF_ORDER).alias("type_of_order"),
+        F.lit(INVOICE_TYPE).alias("invoice_type"),
+        F.lit(CURRENCY).alias("currency"),
+        F.lit(True).alias("is_gst_included"),
+        "total_amount", "total_item", "total_quantity", "pre_discount_total", "total_tax",
+        "loyalty_redemptions", "mode", "split_payments", "gst_details",
+        F.col("name").alias("customer_name"),
+        F.coalesce("country_code", F.lit(COUNTRY_CODE)).alias("country_code"),
+        "mobile_number",
+        F.coalesce("whatsapp_opt_in", F.lit(False)).alias("whatsapp_opt_in"))
+
+
 def document_frame(src: Source, prefixes=DEFAULT_PREFIXES, cutoff=DEFAULT_CUTOFF) -> DataFrame:
     """Accepted receipts with every document part, keyed by ``receipt_id``."""
-    def build():
-        acc = (validated(src, prefixes, cutoff).where(F.col("accepted"))
-               .select("receipt_id", "receipt_no", "receipt_ts", "total_amount"))
-        pay = payment_groups(src).select("receipt_id", "split_payments", "mode",
-                                         "loyalty_redemptions")
-        cust = customer_frame(src).select("receipt_id", "name", "country_code",
-                                          "mobile_number", "whatsapp_opt_in")
-        d = (acc.join(line_totals(src), "receipt_id", "left")
-                .join(pay, "receipt_id", "left")
-                .join(cust, "receipt_id", "left"))
-        d = _zero_totals(d).withColumn(
-            "split_payments", F.coalesce("split_payments", empty_array(TENDER)))
-        return d.select(
-            "receipt_id", "receipt_no",
-            iso_utc("receipt_ts").alias("date"),
-            F.lit(TYPE_OF_ORDER).alias("type_of_order"),
-            F.lit(INVOICE_TYPE).alias("invoice_type"),
-            F.lit(CURRENCY).alias("currency"),
-            F.lit(True).alias("is_gst_included"),
-            "total_amount", "total_item", "total_quantity", "pre_discount_total", "total_tax",
-            "loyalty_redemptions", "mode", "split_payments", "gst_details",
-            F.col("name").alias("customer_name"), "country_code", "mobile_number",
-            F.coalesce("whatsapp_opt_in", F.lit(False)).alias("whatsapp_opt_in"))
-    return src.derived(f"document_frame:{tuple(prefixes)}:{cutoff}", build)
+    return src.derived(
+        f"document_frame:{tuple(prefixes)}:{cutoff}",
+        lambda: documents_for(src, validated(src, prefixes, cutoff).where(F.col("accepted"))))
 
 
 @job
 def receipt_documents(src: Source, prefixes=DEFAULT_PREFIXES,
                       cutoff=DEFAULT_CUTOFF) -> DataFrame:
     """One document per new, valid, undelivered receipt (flat columns)."""
-    return document_frame(src, prefixes, cutoff).drop("receipt_id", "country_code")
+    return document_frame(src, prefixes, cutoff).drop("receipt_id", "receipt_ts",
+                                                      "country_code")
 
 
 def item_arrays(src: Source) -> DataFrame:
@@ -334,16 +342,21 @@ def payload_column(d: DataFrame) -> F.Column:
     return F.when(F.size("split_payments") == 0, body(True)).otherwise(body(False))
 
 
+def payloads_for(src: Source, docs: DataFrame) -> DataFrame:
+    """Documents (as from :func:`documents_for`) with items attached and JSON encoded."""
+    items = item_arrays(src)
+    d = docs.join(items, "receipt_id", "left")
+    d = d.withColumn("items", F.coalesce("items", F.array().cast(items.schema["items"].dataType)))
+    return d.select("receipt_id", "receipt_no", "receipt_ts", payload_column(d).alias("payload"))
+
+
 def outbox_frame(src: Source, prefixes=DEFAULT_PREFIXES, cutoff=DEFAULT_CUTOFF) -> DataFrame:
     """Accepted documents with their JSON payload, keyed by ``receipt_id``."""
-    d = document_frame(src, prefixes, cutoff).join(item_arrays(src), "receipt_id", "left")
-    d = d.withColumn("items", F.coalesce("items", F.array().cast(
-        item_arrays(src).schema["items"].dataType)))
-    return d.select("receipt_id", "receipt_no", payload_column(d).alias("payload"))
+    return payloads_for(src, document_frame(src, prefixes, cutoff))
 
 
 @job
 def receipt_json_outbox(src: Source, prefixes=DEFAULT_PREFIXES,
                         cutoff=DEFAULT_CUTOFF) -> DataFrame:
     """Each receipt document encoded as the JSON body the receiving service accepts."""
-    return outbox_frame(src, prefixes, cutoff).drop("receipt_id")
+    return outbox_frame(src, prefixes, cutoff).select("receipt_no", "payload")
