@@ -12,15 +12,16 @@ before they meet, so lines never multiply by tenders.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillsync.functions.columns import blank_to_null, halve, iso_utc, round_money
+from tillsync.functions.columns import halve, iso_utc, round_money
 from tillsync.job import job
 from tillsync.operators.extract import voucher_line_frame
 from tillsync.operators.headers import representative_headers
-from tillsync.operators.validate import DEFAULT_CUTOFF, DEFAULT_PREFIXES, validated
+from tillsync.operators.payments import TENDER, empty_array, payment_groups, tender_groups
+from tillsync.operators.validate import (DEFAULT_CUTOFF, DEFAULT_PREFIXES, party_info,
+                                         validated)
 from tillsync.sources.tables import Source
 
 # Fixed document values of the receiving service.
@@ -28,11 +29,6 @@ TYPE_OF_ORDER = "In-Store"
 INVOICE_TYPE = "Sales"
 CURRENCY = "INR"
 COUNTRY_CODE = "91"
-# Upper-cased tender method that marks a loyalty-points redemption.
-POINTS_METHOD = "POINTS"
-
-TENDER = T.StructType([T.StructField("method", T.StringType()),
-                       T.StructField("amount", T.DecimalType(19, 4))])
 GST_DETAIL = T.StructType([
     T.StructField("percentage", T.DecimalType(19, 4)),
     T.StructField("cgst", T.DecimalType(19, 2)),
@@ -41,77 +37,35 @@ GST_DETAIL = T.StructType([
     T.StructField("taxableAmount", T.DecimalType(19, 2))])
 
 
-def empty_array(element: T.DataType):
-    return F.array().cast(T.ArrayType(element))
-
-
 def receipt_keys(src: Source) -> DataFrame:
     return representative_headers(src).select("receipt_id", "receipt_no")
 
 
 def receipt_lines(src: Source) -> DataFrame:
-    """Lines of each receipt's representative header (repeated rows kept)."""
+    """Lines of each receipt's representative header, with its receipt number."""
     return src.derived("receipt_lines",
                        lambda: voucher_line_frame(src).join(receipt_keys(src), "receipt_id"))
 
 
-# ---------------------------------------------------------------- tenders
-
-def tender_groups(src: Source) -> DataFrame:
-    """Per receipt id: tender count and tenders sorted by (method, amount)."""
-    def build():
-        t = (src.tender_details
-             .join(src.pay_modes.select(F.col("qbguid").alias("paymodeguid"),
-                                        F.col("paymodename").alias("method")),
-                   "paymodeguid")
-             .select(F.col("vchhdrguid").alias("receipt_id"), "method",
-                     F.col("receiptamt").alias("amount")))
-        return (t.join(receipt_keys(src), "receipt_id")
-                 .groupBy("receipt_id", "receipt_no")
-                 .agg(F.count(F.lit(1)).cast("int").alias("tender_count"),
-                      F.sort_array(F.collect_list(F.struct("method", "amount")))
-                       .cast(T.ArrayType(TENDER)).alias("tenders")))
-    return src.derived("tender_groups", build)
-
-
-def _usable(t) -> F.Column:
-    return (t["method"].isNotNull() & (t["method"] != "")
-            & t["amount"].isNotNull() & (t["amount"] != 0))
-
-
-def payment_groups(src: Source) -> DataFrame:
-    """Tender groups with ``split_payments``, ``mode`` and ``loyalty_redemptions``."""
-    def build():
-        g = tender_groups(src)
-        split = F.when(F.col("tender_count") > 1, F.filter("tenders", _usable)) \
-                 .otherwise(empty_array(TENDER))
-        g = g.withColumn("split_payments", split)
-        mode = F.when(F.size("split_payments") == 0,
-                      F.try_element_at("tenders", F.lit(1))["method"])
-        points = F.try_element_at(
-            F.filter("split_payments", lambda t: F.upper(t["method"]) == F.lit(POINTS_METHOD)),
-            F.lit(1))["amount"]
-        return (g.withColumn("mode", mode)
-                 .withColumn("loyalty_redemptions", points))
-    return src.derived("payment_groups", build)
-
-
 @job
 def receipt_tenders(src: Source) -> DataFrame:
     """Tender rows grouped by receipt, without the address fan-out."""
-    return tender_groups(src).select("receipt_no", "tender_count", "tenders")
+    return tender_groups(src).join(receipt_keys(src), "receipt_id").select(
+        "receipt_no", "tender_count", "tenders")
 
 
 @job
 def split_payments(src: Source) -> DataFrame:
     """Usable tenders as the split list when a receipt has several, else the mode."""
-    return payment_groups(src).select("receipt_no", "tender_count", "split_payments", "mode")
+    return payment_groups(src).join(receipt_keys(src), "receipt_id").select(
+        "receipt_no", "tender_count", "split_payments", "mode")
 
 
 @job
 def loyalty_redemptions(src: Source) -> DataFrame:
     """Points redeemed: the amount of the first split tender paid in points."""
-    return payment_groups(src).select("receipt_no", "loyalty_redemptions")
+    return payment_groups(src).join(receipt_keys(src), "receipt_id").select(
+        "receipt_no", "loyalty_redemptions")
 
 
 # ---------------------------------------------------------------- tax and totals
@@ -123,8 +77,8 @@ def tax_buckets(src: Source) -> DataFrame:
     zero on decimals, so results do not depend on summation order.
     """
     def build():
-        lines = receipt_lines(src)
-        b = (lines.groupBy("receipt_id", "receipt_no",
+        lines = voucher_line_frame(src)
+        b = (lines.groupBy("receipt_id",
                            F.coalesce("tax_rate", F.lit(0)).cast("decimal(19,4)")
                             .alias("percentage"))
                   .agg(F.sum(F.coalesce("tax_amount", F.lit(0))).alias("t"),
@@ -132,7 +86,7 @@ def tax_buckets(src: Source) -> DataFrame:
                        F.count(F.lit(1)).alias("n"),
                        F.sum(F.coalesce("quantity", F.lit(0))).alias("qty"),
                        F.sum(F.coalesce("unit_price", F.lit(0))).alias("price")))
-        return b.select("receipt_id", "receipt_no", "percentage",
+        return b.select("receipt_id", "percentage",
                         round_money("t").alias("gst"),
                         round_money(halve("t")).alias("cgst"),
                         round_money(halve("t")).alias("sgst"),
@@ -144,12 +98,17 @@ def tax_buckets(src: Source) -> DataFrame:
 @job
 def tax_by_rate(src: Source) -> DataFrame:
     """Per receipt and tax rate: GST, its central and state halves, taxable amount."""
-    return tax_buckets(src).select("receipt_no", "percentage", "gst", "cgst", "sgst",
-                                   "taxable_amount")
+    return tax_buckets(src).join(receipt_keys(src), "receipt_id").select(
+        "receipt_no", "percentage", "gst", "cgst", "sgst", "taxable_amount")
 
 
 def line_totals(src: Source) -> DataFrame:
-    """Per receipt id with lines: totals and the sorted ``gst_details`` array."""
+    """Per header id with lines: totals and the sorted ``gst_details`` array.
+
+    Lines are aggregated per (header id, rate) and then per header id before
+    meeting the receipt model: pre-aggregation shrinks the largest table to
+    one row per header before any join.
+    """
     def build():
         detail = F.struct(F.col("percentage"), F.col("cgst"), F.col("sgst"), F.col("gst"),
                           F.col("taxable_amount").alias("taxableAmount"))
@@ -185,23 +144,12 @@ def receipt_totals(src: Source) -> DataFrame:
 
 # ---------------------------------------------------------------- customer
 
-def party_blocks(src: Source) -> DataFrame:
-    """Per party with an address: ledger name and its smallest usable mobile."""
-    def build():
-        mob = (src.mailing_addresses
-               .groupBy(F.col("linkguid").alias("party_id"))
-               .agg(F.min(blank_to_null("mobileno")).alias("mobile_number")))
-        return (src.ledgers.select(F.col("qbguid").alias("party_id"),
-                                   F.col("ledgername").alias("name"))
-                .join(mob, "party_id"))
-    return src.derived("party_blocks", build)
-
-
 def customer_frame(src: Source) -> DataFrame:
-    """Per receipt id: name, country code, mobile and messaging opt-in."""
+    """Per receipt whose party is a ledger with an address: name, mobile, opt-in."""
     def build():
         r = representative_headers(src).select("receipt_id", "receipt_no", "party_id")
-        return (r.join(party_blocks(src), "party_id")
+        p = party_info(src).where(F.col("has_address"))
+        return (r.join(p, "party_id")
                  .select("receipt_id", "receipt_no", "name",
                          F.lit(COUNTRY_CODE).alias("country_code"), "mobile_number",
                          F.col("mobile_number").isNotNull().alias("whatsapp_opt_in")))
@@ -228,40 +176,47 @@ ITEM_JSON_NAMES = ("serialNo", "name", "quantity", "unitPrice", "discount",
                    "taxableAmount", "gstAmount")
 
 
-def item_rows(src: Source) -> DataFrame:
-    """Document items with their 1-based ``position`` per receipt.
+def item_arrays(src: Source) -> DataFrame:
+    """Per header id: the document's item list in position order.
 
-    Lines are ordered by serial number, then every other field, nulls last;
-    the window is per receipt, which holds a bounded number of lines.
+    Lines are collected per header and ordered by serial number, then every
+    other field, nulls last (each field is preceded by its null flag in the
+    sort key). One aggregation, no window or global sort.
     """
     def build():
-        lines = receipt_lines(src).withColumn("gst_amount", F.col("tax_amount"))
-        order = [F.col(c).asc_nulls_last() for c in ITEM_FIELDS]
-        w = Window.partitionBy("receipt_id").orderBy(*order)
-        return lines.select("receipt_id", "receipt_no",
-                            F.row_number().over(w).alias("position"), *ITEM_FIELDS)
-    return src.derived("item_rows", build)
+        lines = voucher_line_frame(src).withColumn("gst_amount", F.col("tax_amount"))
+        keyed = []
+        for c in ITEM_FIELDS:
+            keyed += [F.col(c).isNull().alias(f"{c}__null"), F.col(c)]
+        items = (lines.groupBy("receipt_id")
+                      .agg(F.sort_array(F.collect_list(F.struct(*keyed))).alias("ordered")))
+        return items.select(
+            "receipt_id",
+            F.transform("ordered", lambda e: F.struct(
+                *[e[c].alias(n) for c, n in zip(ITEM_FIELDS, ITEM_JSON_NAMES)])).alias("items"))
+    return src.derived("item_arrays", build)
 
 
 @job
 def document_items(src: Source) -> DataFrame:
     """One row per item position of each receipt's document."""
-    return item_rows(src).drop("receipt_id")
+    items = item_arrays(src).join(receipt_keys(src), "receipt_id")
+    exploded = items.select("receipt_no", F.posexplode("items").alias("pos", "item"))
+    return exploded.select(
+        "receipt_no", (F.col("pos") + 1).cast("int").alias("position"),
+        *[F.col(f"item.{n}").alias(c) for c, n in zip(ITEM_FIELDS, ITEM_JSON_NAMES)])
 
 
 # ---------------------------------------------------------------- documents
 
-def documents_for(src: Source, receipts: DataFrame) -> DataFrame:
-    """Document columns for the given receipts (``receipt_id``, ``receipt_no``,
-    ``receipt_ts``, ``total_amount``), keyed by ``receipt_id``."""
-    pay = payment_groups(src).select("receipt_id", "split_payments", "mode",
-                                     "loyalty_redemptions")
-    cust = customer_frame(src).select("receipt_id", "name", "country_code",
-                                      "mobile_number", "whatsapp_opt_in")
-    d = (receipts.select("receipt_id", "receipt_no", "receipt_ts", "total_amount")
-                 .join(line_totals(src), "receipt_id", "left")
-                 .join(pay, "receipt_id", "left")
-                 .join(cust, "receipt_id", "left"))
+DOCUMENT_COLUMNS = ("receipt_id", "receipt_no", "receipt_ts", "date", "type_of_order",
+                    "invoice_type", "currency", "is_gst_included", "total_amount", "total_item",
+                    "total_quantity", "pre_discount_total", "total_tax", "loyalty_redemptions",
+                    "mode", "split_payments", "gst_details", "customer_name", "country_code",
+                    "mobile_number", "whatsapp_opt_in")
+
+
+def _assemble(d: DataFrame) -> DataFrame:
     d = _zero_totals(d).withColumn(
         "split_payments", F.coalesce("split_payments", empty_array(TENDER)))
     return d.select(
@@ -274,16 +229,37 @@ def documents_for(src: Source, receipts: DataFrame) -> DataFrame:
         "total_amount", "total_item", "total_quantity", "pre_discount_total", "total_tax",
         "loyalty_redemptions", "mode", "split_payments", "gst_details",
         F.col("name").alias("customer_name"),
-        F.coalesce("country_code", F.lit(COUNTRY_CODE)).alias("country_code"),
+        F.lit(COUNTRY_CODE).alias("country_code"),
         "mobile_number",
-        F.coalesce("whatsapp_opt_in", F.lit(False)).alias("whatsapp_opt_in"))
+        F.col("mobile_number").isNotNull().alias("whatsapp_opt_in"))
+
+
+def documents_for(src: Source, receipts: DataFrame) -> DataFrame:
+    """Document columns for given receipts (``receipt_id``, ``receipt_no``,
+    ``receipt_ts``, ``total_amount``, ``party_id``), keyed by ``receipt_id``."""
+    party = party_info(src).where(F.col("has_address")).select("party_id", "name",
+                                                               "mobile_number")
+    pay = payment_groups(src).select("receipt_id", "split_payments", "mode",
+                                     "loyalty_redemptions")
+    d = (receipts.select("receipt_id", "receipt_no", "receipt_ts", "total_amount", "party_id")
+                 .join(party, "party_id", "left")
+                 .join(pay, "receipt_id", "left")
+                 .join(line_totals(src), "receipt_id", "left"))
+    return _assemble(d)
 
 
 def document_frame(src: Source, prefixes=DEFAULT_PREFIXES, cutoff=DEFAULT_CUTOFF) -> DataFrame:
-    """Accepted receipts with every document part, keyed by ``receipt_id``."""
-    return src.derived(
-        f"document_frame:{tuple(prefixes)}:{cutoff}",
-        lambda: documents_for(src, validated(src, prefixes, cutoff).where(F.col("accepted"))))
+    """Accepted receipts with every document part, keyed by ``receipt_id``.
+
+    Validation already joined party and payments; only the line totals are
+    added here, on the same header-id key.
+    """
+    def build():
+        acc = (validated(src, prefixes, cutoff).where(F.col("accepted"))
+               .select("receipt_id", "receipt_no", "receipt_ts", "total_amount", "name",
+                       "mobile_number", "split_payments", "mode", "loyalty_redemptions"))
+        return _assemble(acc.join(line_totals(src), "receipt_id", "left"))
+    return src.derived(f"document_frame:{tuple(prefixes)}:{cutoff}", build)
 
 
 @job
@@ -294,22 +270,6 @@ def receipt_documents(src: Source, prefixes=DEFAULT_PREFIXES,
                                                       "country_code")
 
 
-def item_arrays(src: Source) -> DataFrame:
-    """Per receipt id: the document's item list in position order."""
-    def build():
-        fields = [F.col(c).alias(n) for c, n in zip(ITEM_FIELDS, ITEM_JSON_NAMES)]
-        items = (item_rows(src)
-                 .groupBy("receipt_id")
-                 .agg(F.sort_array(F.collect_list(F.struct(F.col("position"), *fields)))
-                      .alias("ordered")))
-        keep = list(ITEM_JSON_NAMES)
-        return items.select(
-            "receipt_id",
-            F.transform("ordered", lambda e: F.struct(*[e[n].alias(n) for n in keep]))
-             .alias("items"))
-    return src.derived("item_arrays", build)
-
-
 def payload_column(d: DataFrame) -> F.Column:
     """JSON body of a document; ``mode`` only when the split list is empty.
 

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from tillsync.functions.columns import (blank_to_null, is_ten_digit_mobile, store_of,
                                         strip_edges, utc_date, utc_month)
 from tillsync.job import job
-from tillsync.operators.documents import (payment_groups, receipt_lines, tax_buckets,
-                                          tender_groups)
+from tillsync.operators.documents import receipt_lines, tax_buckets
+from tillsync.operators.payments import payment_groups, tender_groups
 from tillsync.operators.extract import voucher_line_frame
 from tillsync.operators.headers import receipts_with_parts, representative_headers
 from tillsync.operators.validate import accepted_receipts
@@ -36,7 +36,7 @@ def gst_summary_by_store_month(src: Source) -> DataFrame:
     Sums the already rounded per-receipt bucket values, so the totals equal
     what the delivered documents state.
     """
-    acc = accepted_receipts(src).select("receipt_id", "receipt_ts")
+    acc = accepted_receipts(src).select("receipt_id", "receipt_no", "receipt_ts")
     b = tax_buckets(src).join(acc, "receipt_id")
     return (b.groupBy(store_of("receipt_no").alias("store"),
                       utc_month("receipt_ts").alias("month"), "percentage")
@@ -55,7 +55,8 @@ def loyalty_redemption_by_store_month(src: Source) -> DataFrame:
     redemption for a receipt paid wholly in points.
     """
     p = payment_groups(src).join(
-        representative_headers(src).select("receipt_id", "receipt_ts"), "receipt_id")
+        representative_headers(src).select("receipt_id", "receipt_no", "receipt_ts"),
+        "receipt_id")
     points_only = F.coalesce(
         F.forall("tenders", lambda t: F.upper(t["method"]) == F.lit("POINTS")), F.lit(False))
     p = (p.withColumn("redeems", F.col("loyalty_redemptions").isNotNull())

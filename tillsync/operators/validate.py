@@ -13,10 +13,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillsync.functions.columns import timestamp_literal, utc_date
+from tillsync.functions.columns import blank_to_null, timestamp_literal, utc_date
 from tillsync.job import job
 from tillsync.operators.extract import delivered_numbers
 from tillsync.operators.headers import receipts_with_parts, representative_headers
+from tillsync.operators.payments import payment_groups
 from tillsync.sources.tables import Source
 
 # Store prefixes accepted for delivery (case-sensitive).
@@ -26,53 +27,55 @@ DEFAULT_PREFIXES = ("FYR/S/", "RRG/S/", "DJV/S/", "PCK/S/", "AUZ/S/")
 DEFAULT_CUTOFF = "2026-01-01T00:00:00Z"
 
 
-def _flag_join(left: DataFrame, keys: DataFrame, left_key: str, key: str, flag: str) -> DataFrame:
-    """Left join a distinct key set and turn the match into a boolean column."""
-    k = keys.select(F.col(key).alias(f"__{flag}"))
-    return (left.join(k, left[left_key] == k[f"__{flag}"], "left")
-                .withColumn(flag, F.col(f"__{flag}").isNotNull())
-                .drop(f"__{flag}"))
+def party_info(src: Source) -> DataFrame:
+    """Per ledger party: name, smallest usable mobile and whether it has an address.
 
-
-def parties_with_address(src: Source) -> DataFrame:
-    """Party ids present in ledgers that have at least one mailing address."""
-    return src.derived(
-        "parties_with_address",
-        lambda: (src.ledgers.select(F.col("qbguid").alias("party_id"))
-                 .join(src.mailing_addresses.select(F.col("linkguid").alias("party_id")),
-                       "party_id", "left_semi")
-                 .distinct()))
-
-
-def headers_with_tender(src: Source) -> DataFrame:
-    """Header ids with at least one tender whose pay mode is known."""
-    return src.derived(
-        "headers_with_tender",
-        lambda: (src.tender_details.select(F.col("vchhdrguid").alias("receipt_id"),
-                                           "paymodeguid")
-                 .join(src.pay_modes.select(F.col("qbguid").alias("paymodeguid")),
-                       "paymodeguid", "left_semi")
-                 .select("receipt_id").distinct()))
-
-
-def completeness_flags(src: Source) -> DataFrame:
-    """Representative headers with party, address and tender presence flags."""
+    Addresses are reduced to one row per party before the join, so the
+    party frame has exactly one row per ledger id.
+    """
+    def build():
+        addr = (src.mailing_addresses
+                .groupBy(F.col("linkguid").alias("party_id"))
+                .agg(F.min(blank_to_null("mobileno")).alias("mobile_number"),
+                     F.count(F.lit(1)).alias("addresses")))
+        return (src.ledgers.select(F.col("qbguid").alias("party_id"),
+                                   F.col("ledgername").alias("name"))
+                .join(addr, "party_id", "left")
+                .select("party_id", "name", "mobile_number",
+                        F.col("addresses").isNotNull().alias("has_address")))
+    return src.derived("party_info", build)
+
+
+def receipt_facts(src: Source) -> DataFrame:
+    """The receipt model with everything validation and documents need, in one frame.
+
+    Representative headers (already partitioned by receipt number) meet the
+    delivered numbers first, then the party (one row per party), then the
+    payment groups keyed by header id. The receipt model is computed once
+    and every later step derives from this frame.
+    """
     def build():
         r = receipts_with_parts(src)
-        ledgers = src.ledgers.select(F.col("qbguid").alias("party_id")).distinct()
-        r = _flag_join(r, ledgers, "party_id", "party_id", "party_known")
-        r = _flag_join(r, parties_with_address(src), "party_id", "party_id", "has_address")
-        r = _flag_join(r, headers_with_tender(src), "receipt_id", "receipt_id", "has_tender")
+        held = delivered_numbers(src).select(F.col("receipt_no").alias("__held"))
+        r = (r.join(held, r["receipt_no"] == held["__held"], "left")
+              .withColumn("delivered", F.col("__held").isNotNull()).drop("__held"))
+        party = party_info(src).withColumnRenamed("party_id", "__party")
+        r = (r.join(party, r["party_id"] == party["__party"], "left")
+              .withColumn("party_known", F.col("__party").isNotNull())
+              .withColumn("has_address", F.coalesce("has_address", F.lit(False)))
+              .drop("__party"))
+        pay = payment_groups(src)
+        r = (r.join(pay, "receipt_id", "left")
+              .withColumn("has_tender", F.col("tender_count").isNotNull()))
         return r
-    return src.derived("completeness_flags", build)
+    return src.derived("receipt_facts", build)
 
 
 def validated(src: Source, prefixes: Sequence[str] = DEFAULT_PREFIXES,
               cutoff=DEFAULT_CUTOFF) -> DataFrame:
-    """Receipt model with ``accepted`` and ``reject_reason`` (first failed rule)."""
+    """Receipt facts with ``accepted`` and ``reject_reason`` (first failed rule)."""
     def build():
-        r = completeness_flags(src)
-        r = _flag_join(r, delivered_numbers(src), "receipt_no", "receipt_no", "delivered")
+        r = receipt_facts(src)
         prefix_ok = F.lit(False)
         for p in prefixes:
             prefix_ok = prefix_ok | F.col("receipt_no").startswith(p)
@@ -114,7 +117,7 @@ def undelivered_receipts(src: Source) -> DataFrame:
 @job
 def incomplete_receipts(src: Source) -> DataFrame:
     """Receipts the inner-joined source extract would drop, and what they lack."""
-    r = completeness_flags(src)
+    r = receipt_facts(src)
     missing_party = F.col("party_id").isNull() | ~F.col("party_known")
     return (r.select("receipt_no", "receipt_id",
                      missing_party.alias("missing_party"),
