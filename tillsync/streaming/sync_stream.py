@@ -51,7 +51,8 @@ def _batch_handler(src: Source, state_dir: str, transport, prefixes, cutoff):
         bsrc = src.with_tables(voucher_headers=headers)
         v = validated(bsrc, prefixes, cutoff)
         # No number cursor here, so an unparsable sequence is no reason to hold a receipt.
-        v = v.withColumn("status", F.coalesce("reject_reason", F.lit("accepted")))
+        v = v.select("receipt_no", "receipt_id", "series", "seq",
+                     F.coalesce("reject_reason", F.lit("accepted")).alias("status"))
         accepted = v.where(F.col("status") == "accepted").select("receipt_id")
         docs = documents_for(bsrc, representative_headers(bsrc)
                              .join(accepted, "receipt_id", "left_semi"))
