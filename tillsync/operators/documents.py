@@ -248,6 +248,13 @@ def documents_for(src: Source, receipts: DataFrame) -> DataFrame:
     return _assemble(d)
 
 
+def document_rows(src: Source, facts: DataFrame) -> DataFrame:
+    """Documents for rows of the validated receipt model (party and payments joined)."""
+    acc = facts.select("receipt_id", "receipt_no", "receipt_ts", "total_amount", "name",
+                       "mobile_number", "split_payments", "mode", "loyalty_redemptions")
+    return _assemble(acc.join(line_totals(src), "receipt_id", "left"))
+
+
 def document_frame(src: Source, prefixes=DEFAULT_PREFIXES, cutoff=DEFAULT_CUTOFF) -> DataFrame:
     """Accepted receipts with every document part, keyed by ``receipt_id``.
 
@@ -255,10 +262,7 @@ def document_frame(src: Source, prefixes=DEFAULT_PREFIXES, cutoff=DEFAULT_CUTOFF
     added here, on the same header-id key.
     """
     def build():
-        acc = (validated(src, prefixes, cutoff).where(F.col("accepted"))
-               .select("receipt_id", "receipt_no", "receipt_ts", "total_amount", "name",
-                       "mobile_number", "split_payments", "mode", "loyalty_redemptions"))
-        return _assemble(acc.join(line_totals(src), "receipt_id", "left"))
+        return document_rows(src, validated(src, prefixes, cutoff).where(F.col("accepted")))
     return src.derived(f"document_frame:{tuple(prefixes)}:{cutoff}", build)
 
 
@@ -307,7 +311,8 @@ def payloads_for(src: Source, docs: DataFrame) -> DataFrame:
     items = item_arrays(src)
     d = docs.join(items, "receipt_id", "left")
     d = d.withColumn("items", F.coalesce("items", F.array().cast(items.schema["items"].dataType)))
-    return d.select("receipt_id", "receipt_no", "receipt_ts", payload_column(d).alias("payload"))
+    return d.select("receipt_id", "receipt_no", "receipt_ts", "total_item", "total_tax",
+                    "loyalty_redemptions", payload_column(d).alias("payload"))
 
 
 def outbox_frame(src: Source, prefixes=DEFAULT_PREFIXES, cutoff=DEFAULT_CUTOFF) -> DataFrame:

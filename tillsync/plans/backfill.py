@@ -11,6 +11,7 @@ from tillsync.job import job
 from tillsync.operators.documents import documents_for, outbox_frame, payloads_for
 from tillsync.operators.extract import DEFAULT_KEYS, delivered_numbers, key_frame
 from tillsync.operators.headers import representative_headers
+from tillsync.operators.subset import receipt_subset
 from tillsync.operators.validate import validated
 from tillsync.plans.sync import _mark_finished, next_run_id
 from tillsync.session import fresh_folder
@@ -39,10 +40,11 @@ def receipt_backfill(src: Source, keys: Iterable[str] | None = DEFAULT_KEYS,
                .when(F.col("receipt_id").isNull(), F.lit("not_found"))
                .otherwise(F.coalesce("reject_reason", F.lit("sent"))))
     rows = j.select("key", status.alias("status"), "receipt_id")
-    sent = rows.where(F.col("status") == "sent").select("receipt_id")
-    docs = documents_for(src, representative_headers(src).join(sent, "receipt_id", "left_semi"))
+    sent = rows.where(F.col("status") == "sent").select("receipt_id", F.col("key").alias("receipt_no"))
+    sub = receipt_subset(src, sent)
+    docs = documents_for(sub, representative_headers(sub))
     run_id = next_run_id(src, state_dir)
-    outbox = write_run(payloads_for(src, docs).withColumn("attempt", F.lit(1)),
+    outbox = write_run(payloads_for(sub, docs).withColumn("attempt", F.lit(1)),
                        state_dir, "outbox", run_id, phase="backfill")
     write_run(deliver(outbox, transport, run_id, "backfill"), state_dir, "attempts", run_id,
               phase="backfill")

@@ -31,7 +31,9 @@ STATE_SCHEMAS = {
     "quarantine": _schema(("run_id", LONG), ("receipt_no", S), ("receipt_id", S),
                           ("series", S), ("seq", LONG), ("reason", S)),
     "extract": _schema(("run_id", LONG), ("receipt_no", S), ("receipt_id", S), ("series", S),
-                       ("seq", LONG), ("status", S)),
+                       ("seq", LONG), ("status", S), ("receipt_ts", TS), ("total_item", INT),
+                       ("total_tax", T.DecimalType(29, 2)),
+                       ("loyalty_redemptions", T.DecimalType(19, 4)), ("payload", S)),
     "cursors": _schema(("run_id", LONG), ("series", S), ("previous_seq", LONG),
                        ("new_seq", LONG), ("new_receipt_no", S), ("moved", T.BooleanType())),
     "results": _schema(("run_id", LONG), ("receipt_no", S), ("series", S), ("seq", LONG),
