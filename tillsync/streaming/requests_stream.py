@@ -31,25 +31,36 @@ DEDUP_DELAY = "10 minutes"
 STATE_SCHEMA = "last_seen timestamp"
 
 
+def _as_utc_naive(value) -> pd.Timestamp:
+    t = pd.Timestamp(value)
+    return t.tz_convert(None) if t.tzinfo is not None else t
+
+
 def _dedup_group(key, batches: Iterator[pd.DataFrame], state: GroupState):
     if state.hasTimedOut:
         state.remove()
         return
-    pdf = pd.concat(list(batches), ignore_index=True)
-    if pdf.empty:
+    frames = [f for f in batches if len(f)]
+    if not frames:
         return
-    pdf = pdf.sort_values("requested_at", kind="stable")
-    last = state.get[0] if state.exists else None
-    keep = []
-    for ts in pdf["requested_at"]:
-        t = pd.Timestamp(ts)
-        if last is not None and last.tzinfo is None and t.tzinfo is not None:
-            t = t.tz_localize(None)
-        keep.append(last is None or t - pd.Timestamp(last) > DEDUP_WINDOW)
+    pdf = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+    last = _as_utc_naive(state.get[0]) if state.exists else None
+    if len(pdf) == 1:
+        t = _as_utc_naive(pdf["requested_at"].iloc[0])
+        kept = pdf if last is None or t - last > DEDUP_WINDOW else pdf.iloc[0:0]
         last = t
-    state.update((pd.Timestamp(last).to_pydatetime(),))
-    state.setTimeoutTimestamp(int((pd.Timestamp(last) + DEDUP_WINDOW).timestamp() * 1000))
-    yield pdf[keep]
+    else:
+        pdf = pdf.sort_values("requested_at", kind="stable")
+        keep = []
+        for value in pdf["requested_at"]:
+            t = _as_utc_naive(value)
+            keep.append(last is None or t - last > DEDUP_WINDOW)
+            last = t
+        kept = pdf[keep]
+    state.update((last.to_pydatetime(),))
+    state.setTimeoutTimestamp(int((last + DEDUP_WINDOW).timestamp() * 1000))
+    if len(kept):
+        yield kept
 
 
 def deduplicated_requests(stream: DataFrame) -> DataFrame:
