@@ -642,6 +642,55 @@ SELECT * EXCLUDE (rn) FROM (
   FROM portal_requests) WHERE rn = 1
 """
 
+HSN_TAX_SUMMARY = f"""
+WITH ids AS (SELECT id AS invoice_id, any_value(date) AS date FROM sales_invoices GROUP BY id),
+l AS (
+  SELECT l.salesinvoiceid AS invoice_id,
+    coalesce(CASE WHEN itemid IS NOT NULL THEN hsnsac END, '') AS hsn, quantity,
+    CAST(coalesce(round(totalamount, 2), 0) AS DECIMAL(19,2)) AS net,
+    CAST(coalesce(round(taxpercent + advancetax1percent + advancetax2percent
+         + advancetax3percent + advancetax4percent + advancetax5percent, 1), 0)
+         AS DECIMAL(19,1)) AS tax_percentage
+  FROM invoice_lines l WHERE l.salesinvoiceid IN (SELECT invoice_id FROM ids)
+),
+t AS (
+  SELECT l.*, i.date,
+    CAST(CASE WHEN 100 + tax_percentage <> 0 THEN
+      round(CAST(net AS DECIMAL(38,10)) * 100 / (100 + tax_percentage), 2) END
+      AS DECIMAL(19,2)) AS taxable
+  FROM l JOIN ids i USING (invoice_id)
+)
+SELECT hsn, strftime(timezone('UTC', date), '%Y-%m') AS month, tax_percentage,
+       count(DISTINCT invoice_id) AS invoices, count(*) AS lines,
+       CAST(sum(coalesce(quantity, 0)) AS DECIMAL(29,4)) AS quantity,
+       CAST(sum(coalesce(taxable, 0)) AS DECIMAL(29,2)) AS taxable_value,
+       CAST(sum(coalesce(net - taxable, 0)) AS DECIMAL(29,2)) AS tax
+FROM t GROUP BY 1, 2, 3
+"""
+
+DELIVERY_FAILURE_RATES_BY_DAY = """
+WITH d AS (SELECT DISTINCT * FROM delivery_attempts)
+SELECT CAST(timezone('UTC', attempted_at) AS DATE) AS day, count(*) AS attempts,
+       count(*) FILTER (WHERE outcome = 'delivered') AS delivered,
+       count(*) FILTER (WHERE outcome = 'failed') AS failed,
+       count(*) FILTER (WHERE outcome = 'already_exists') AS already_exists,
+       count(*) FILTER (WHERE outcome = 'failed' AND error_class = 'api') AS api_failures,
+       count(*) FILTER (WHERE outcome = 'failed' AND error_class = 'network')
+         AS network_failures,
+       count(*) FILTER (WHERE outcome = 'failed' AND error_class = 'request')
+         AS request_failures,
+       (count(*) FILTER (WHERE outcome = 'failed'))::DOUBLE / count(*) AS failure_rate
+FROM d GROUP BY 1
+"""
+
+UNDELIVERED_BACKLOG_BY_STORE = f"""
+WITH {_REP}, {_FLAGS}
+SELECT split_part(receipt_no, '/', 1) AS store, count(*) AS receipts,
+       CAST(sum(coalesce(total_amount, 0)) AS DECIMAL(29,4)) AS total_amount,
+       min(receipt_ts) AS oldest_receipt_ts, max(receipt_ts) AS newest_receipt_ts
+FROM val WHERE reject_reason IS NULL GROUP BY 1
+"""
+
 # Every statement above, by the name of the query it states.
 BY_QUERY = {
     "representative_headers": REPRESENTATIVE_HEADERS,
@@ -688,4 +737,7 @@ BY_QUERY = {
     "requests_by_kind_day": REQUESTS_BY_KIND_DAY,
     "top_requesting_mobiles": TOP_REQUESTING_MOBILES,
     "request_resubmission_dedup": REQUEST_RESUBMISSION_DEDUP,
+    "hsn_tax_summary": HSN_TAX_SUMMARY,
+    "delivery_failure_rates_by_day": DELIVERY_FAILURE_RATES_BY_DAY,
+    "undelivered_backlog_by_store": UNDELIVERED_BACKLOG_BY_STORE,
 }

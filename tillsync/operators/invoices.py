@@ -326,3 +326,28 @@ def invoice_coupon_usage(src: Source) -> DataFrame:
                     F.sum(z("coupondiscount")).cast("decimal(29,4)").alias("coupon_discount"),
                     F.count_distinct(strip_edges("couponnumber")).alias("distinct_coupons"),
                     F.count_if(F.col("customername").isNull()).alias("anonymous")))
+
+
+@job
+def hsn_tax_summary(src: Source) -> DataFrame:
+    """Taxable value and tax per HSN code, UTC month and rate: the HSN table of a GST return.
+
+    Lines are those of invoices that have them; taxable value and tax follow
+    the invoice documents (tax included in the line total). Lines without an
+    item link report the empty HSN code.
+    """
+    lines = invoice_lines_inner(src)
+    rate = F.col("tax_percentage")
+    taxable = F.round(F.try_divide(F.col("item_total_amount") * F.lit(100),
+                                   F.lit(100) + rate), 2).cast("decimal(19,2)")
+    dates = distinct_invoices(src).select(F.col("id").alias("invoice_id"), "date")
+    j = (lines.withColumn("taxable", taxable)
+              .withColumn("tax", (F.col("item_total_amount") - F.col("taxable"))
+                          .cast("decimal(19,2)"))
+              .join(dates, "invoice_id"))
+    return (j.groupBy("hsn", utc_month("date").alias("month"), "tax_percentage")
+             .agg(F.count_distinct("invoice_id").alias("invoices"),
+                  F.count(F.lit(1)).alias("lines"),
+                  F.sum(z("quantity")).cast("decimal(29,4)").alias("quantity"),
+                  F.sum(z("taxable")).cast("decimal(29,2)").alias("taxable_value"),
+                  F.sum(z("tax")).cast("decimal(29,2)").alias("tax")))

@@ -215,3 +215,27 @@ def cursor_advance(src: Source) -> DataFrame:
     """Per series with a cursor: the stored cursor after a run over the new receipts."""
     extracted = voucher_after_cursor(src).where(F.col("status") == "new")
     return advance_cursors(destination_high_water(src), extracted)
+
+
+@job
+def delivery_failure_rates_by_day(src: Source) -> DataFrame:
+    """Daily delivery health: attempts by outcome and failures by error class.
+
+    Exact repeated log rows count once; the day is the UTC date of the
+    attempt. ``failure_rate`` is failed attempts over all attempts.
+    """
+    log = attempt_log_dedup(src)
+    failed = F.col("outcome") == "failed"
+    day = F.to_date(F.to_utc_timestamp("attempted_at", F.current_timezone()))
+    return (log.groupBy(day.alias("day"))
+               .agg(F.count(F.lit(1)).alias("attempts"),
+                    F.count_if(F.col("outcome") == "delivered").alias("delivered"),
+                    F.count_if(failed).alias("failed"),
+                    F.count_if(F.col("outcome") == "already_exists").alias("already_exists"),
+                    F.count_if(failed & (F.col("error_class") == "api")).alias("api_failures"),
+                    F.count_if(failed & (F.col("error_class") == "network"))
+                     .alias("network_failures"),
+                    F.count_if(failed & (F.col("error_class") == "request"))
+                     .alias("request_failures"))
+               .withColumn("failure_rate",
+                           (F.col("failed") / F.col("attempts")).cast("double")))

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillsync.functions.columns import blank_to_null, timestamp_literal, utc_date
+from tillsync.functions.columns import blank_to_null, store_of, timestamp_literal, utc_date
 from tillsync.job import job
 from tillsync.operators.extract import delivered_numbers
 from tillsync.operators.headers import receipts_with_parts, representative_headers
@@ -134,3 +134,15 @@ def receipt_rejections_by_store_day(src: Source) -> DataFrame:
              .agg(F.count(F.lit(1)).alias("receipts"),
                   F.sum(F.coalesce("total_amount", F.lit(0))).cast("decimal(29,4)")
                    .alias("amount")))
+
+
+@job
+def undelivered_backlog_by_store(src: Source) -> DataFrame:
+    """Per store: accepted receipts still waiting for delivery, their value and age span."""
+    acc = accepted_receipts(src)
+    return (acc.groupBy(store_of("receipt_no").alias("store"))
+               .agg(F.count(F.lit(1)).alias("receipts"),
+                    F.sum(F.coalesce("total_amount", F.lit(0))).cast("decimal(29,4)")
+                     .alias("total_amount"),
+                    F.min("receipt_ts").alias("oldest_receipt_ts"),
+                    F.max("receipt_ts").alias("newest_receipt_ts")))
