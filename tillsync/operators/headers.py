@@ -21,7 +21,11 @@ from tillsync.sources.tables import Source
 def _header_groups(src: Source) -> DataFrame:
     """Per trimmed receipt number: the representative header and header stats.
 
-    One shuffle on ``receipt_no``. The representative is chosen with
+    One shuffle on ``receipt_no``: the rows are hash-partitioned by number
+    first, which also satisfies the per-(number, header id) step of the exact
+    distinct count, so the count adds no second exchange. Copies of a header
+    are rare, so little is lost by not combining them before the shuffle.
+    The representative is chosen with
     ``max_by`` over (has time, time, header id), so a null time counts as
     oldest and ties go to the greatest id; no window or sort is needed and
     the choice never depends on file order. Copies of a header id are
@@ -38,7 +42,7 @@ def _header_groups(src: Source) -> DataFrame:
                          F.coalesce(F.col("dateinsert"), F.lit(0).cast("timestamp")),
                          F.col("qbguid"))
         rep = F.max_by(F.struct("qbguid", "dateinsert", "vchnetamount", "partyguid"), order)
-        return (rows.groupBy("receipt_no")
+        return (rows.repartition("receipt_no").groupBy("receipt_no")
                     .agg(rep.alias("rep"),
                          F.count_distinct("qbguid").alias("header_count"),
                          F.min("dateinsert").alias("first_ts"),

@@ -20,6 +20,12 @@ from tillsync.sources.tables import SCHEMAS, VOUCHER_TABLES, Source, read_table
 
 PARTITION_COLUMN = "receipt_date"
 
+# Files per landed date: rows of one date are spread over this many writers
+# by a hash of the header id (deterministic, so a retried task rewrites the
+# same rows), which bounds both the file count and the size of a busy date.
+WRITERS_PER_DATE = 4
+MAX_RECORDS_PER_FILE = 2_000_000
+
 
 def land_tables(src: Source, target_dir: str, tables=VOUCHER_TABLES) -> None:
     """Write each table with its declared schema; headers partitioned by receipt date."""
@@ -28,10 +34,14 @@ def land_tables(src: Source, target_dir: str, tables=VOUCHER_TABLES) -> None:
         path = f"{target_dir.rstrip('/')}/{name}"
         writer = df
         if name == "voucher_headers":
-            writer = df.withColumn(PARTITION_COLUMN, utc_date("dateinsert"))
-            writer.write.mode("overwrite").partitionBy(PARTITION_COLUMN).parquet(path)
+            dated = df.withColumn(PARTITION_COLUMN, utc_date("dateinsert"))
+            spread = F.pmod(F.xxhash64("qbguid"), F.lit(WRITERS_PER_DATE))
+            (dated.repartition(F.col(PARTITION_COLUMN), spread)
+                  .write.mode("overwrite").option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
+                  .partitionBy(PARTITION_COLUMN).parquet(path))
         else:
-            writer.write.mode("overwrite").parquet(path)
+            writer.write.mode("overwrite").option("maxRecordsPerFile", MAX_RECORDS_PER_FILE) \
+                  .parquet(path)
 
 
 def read_landed(spark, target_dir: str, name: str) -> DataFrame:
