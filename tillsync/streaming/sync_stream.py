@@ -5,7 +5,8 @@ late and backdated receipts are still delivered. Each micro-batch:
 
 1. appends its header rows to the stream's table of seen headers;
 2. takes the receipt numbers in the batch and picks, among all headers seen
-   so far for those numbers, the latest as representative;
+   so far for those numbers, the latest as representative; lines and
+   tenders are narrowed to those receipts before any aggregation;
 3. validates and assembles their documents against the other tables as they
    stand, writes the outcome rows, the outbox and the attempt rows keyed by
    batch id (a replayed batch replaces its own rows).
@@ -24,6 +25,7 @@ from tillsync.functions.columns import strip_edges
 from tillsync.job import job
 from tillsync.operators.documents import documents_for, payloads_for
 from tillsync.operators.headers import representative_headers
+from tillsync.operators.subset import receipt_subset
 from tillsync.operators.validate import DEFAULT_CUTOFF, DEFAULT_PREFIXES, validated
 from tillsync.session import fresh_folder
 from tillsync.sinks.delivery import deliver
@@ -48,7 +50,8 @@ def _batch_handler(src: Source, state_dir: str, transport, prefixes, cutoff):
         numbers = batch.select(strip_edges("voucherno").alias("n")).distinct()
         headers = seen.join(numbers, strip_edges(seen["voucherno"]) == numbers["n"],
                             "left_semi")
-        bsrc = src.with_tables(voucher_headers=headers)
+        hsrc = src.with_tables(voucher_headers=headers)
+        bsrc = receipt_subset(hsrc, representative_headers(hsrc))
         v = validated(bsrc, prefixes, cutoff)
         # No number cursor here, so an unparsable sequence is no reason to hold a receipt.
         v = v.select("receipt_no", "receipt_id", "series", "seq",
