@@ -94,8 +94,7 @@ def assert_same_rows(df, con, sql: str) -> None:
     names, expected = rows_of_duck(con, sql)
     assert df.columns == names, f"columns differ: {df.columns} vs {names}"
     got = rows_of_spark(df)
-    key = lambda r: repr(r)
-    got_sorted, exp_sorted = sorted(got, key=key), sorted(expected, key=key)
+    got_sorted, exp_sorted = sorted(got, key=repr), sorted(expected, key=repr)
     if got_sorted != exp_sorted:
         only_got = [r for r in got_sorted if r not in set(exp_sorted)][:5]
         only_exp = [r for r in exp_sorted if r not in set(got_sorted)][:5]

@@ -100,7 +100,9 @@ def invoice_measures(src: Source) -> DataFrame:
 @job
 def invoice_attributes(src: Source) -> DataFrame:
     """Invoice header attributes with null defaults; text passes through untouched."""
-    dec0 = lambda c: z(c).cast("decimal(19,4)")
+    def dec0(c):
+        return z(c).cast("decimal(19,4)")
+
     return distinct_invoices(src).select(
         F.col("id").alias("invoice_id"), F.col("invnumber").alias("bill_number"),
         F.col("date").alias("invoice_date"), "creator",
