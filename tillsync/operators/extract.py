@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillsync.functions.columns import seq_of, series_of, strip_edges, with_number_parts
+from tillsync.functions.columns import seq_of, strip_edges, with_number_parts
 from tillsync.job import job
 from tillsync.operators.headers import receipts_with_parts, representative_headers
 from tillsync.sources.tables import Source

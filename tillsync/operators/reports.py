@@ -16,7 +16,6 @@ from tillsync.functions.columns import (blank_to_null, is_ten_digit_mobile, stor
 from tillsync.job import job
 from tillsync.operators.documents import receipt_lines, tax_buckets
 from tillsync.operators.payments import payment_groups, tender_groups
-from tillsync.operators.extract import voucher_line_frame
 from tillsync.operators.headers import receipts_with_parts, representative_headers
 from tillsync.operators.validate import accepted_receipts
 from tillsync.sources.tables import Source

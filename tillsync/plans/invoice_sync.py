@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from tillsync.functions.columns import strip_edges, timestamp_literal
 from tillsync.job import job
 from tillsync.operators.extract import delivered_numbers
-from tillsync.operators.invoices import (distinct_invoices, invoice_document_frame,
-                                         invoice_payload_column)
+from tillsync.operators.invoices import invoice_document_frame, invoice_payload_column
 from tillsync.operators.validate import DEFAULT_CUTOFF
 from tillsync.plans.sync import _mark_finished, next_run_id
 from tillsync.session import fresh_folder

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tillsync.functions.columns import utc_date
 from tillsync.job import job
 from tillsync.session import fresh_folder
-from tillsync.sources.tables import SCHEMAS, VOUCHER_TABLES, Source, read_table
+from tillsync.sources.tables import SCHEMAS, VOUCHER_TABLES, Source
 
 PARTITION_COLUMN = "receipt_date"
 
