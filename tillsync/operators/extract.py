@@ -152,6 +152,23 @@ def _with_cursor(src: Source, cursors: DataFrame | None) -> DataFrame:
              .drop("c_series"))
 
 
+def headers_after_cursor(src: Source, cursors: DataFrame) -> DataFrame:
+    """Raw header rows whose number is new for its series' cursor (or has none).
+
+    The test depends only on the receipt number, so it is applied to header
+    rows before any grouping: the representative of a number is unchanged,
+    and only new receipts are shuffled. The cursor table has one row per
+    series, which the planner broadcasts when its measured size allows.
+    """
+    c = cursors.select(F.col("series").alias("c_series"), "cursor_seq")
+    h = src.voucher_headers
+    parts = with_number_parts(h.withColumn("receipt_no", strip_edges("voucherno")))
+    parts = parts.join(c, parts["series"] == c["c_series"], "left")
+    keep = (F.col("series").isNull() | F.col("c_series").isNull() | F.col("seq").isNull()
+            | (F.col("seq") > F.col("cursor_seq")))
+    return parts.where(keep).select(*h.columns)
+
+
 @job
 def voucher_after_cursor(src: Source, cursors: DataFrame | None = None) -> DataFrame:
     """Incremental extract: receipts above their own series' cursor.
@@ -159,14 +176,17 @@ def voucher_after_cursor(src: Source, cursors: DataFrame | None = None) -> DataF
     Series are matched exactly and sequences compared as numbers, so
     'X/S/25/1000' follows cursor 999. Receipts without a series or without a
     cursor are reported as 'no_cursor' and unparsable sequences as
-    'bad_sequence' rather than read or dropped silently.
+    'bad_sequence' rather than read or dropped silently. Header rows are
+    filtered by the cursor before the receipt model groups them.
     """
-    r = _with_cursor(src, cursors)
+    if cursors is None:
+        cursors = destination_high_water(src)
+    fresh = src.with_tables(voucher_headers=headers_after_cursor(src, cursors))
+    r = _with_cursor(fresh, cursors)
     status = (F.when(F.col("series").isNull() | ~F.col("has_cursor"), F.lit("no_cursor"))
                .when(F.col("seq").isNull(), F.lit("bad_sequence"))
                .otherwise(F.lit("new")))
     return (r.withColumn("status", status)
-             .where((F.col("status") != "new") | (F.col("seq") > F.col("cursor_seq")))
              .select("receipt_no", "receipt_id", "series", "seq",
                      F.when(F.col("has_cursor"), F.col("cursor_seq")).alias("cursor_seq"),
                      "status"))
