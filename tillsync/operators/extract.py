@@ -152,8 +152,12 @@ def _with_cursor(src: Source, cursors: DataFrame | None) -> DataFrame:
              .drop("c_series"))
 
 
-def headers_after_cursor(src: Source, cursors: DataFrame) -> DataFrame:
-    """Raw header rows whose number is new for its series' cursor (or has none).
+def headers_after_cursor(src: Source, cursors: DataFrame,
+                         include_uncovered: bool = True) -> DataFrame:
+    """Raw header rows whose number is new for its series' cursor.
+
+    Numbers of a series without a cursor (or without a series) are kept when
+    ``include_uncovered`` is true; an unparsable sequence is always kept.
 
     The test depends only on the receipt number, so it is applied to header
     rows before any grouping: the representative of a number is unchanged,
@@ -164,8 +168,9 @@ def headers_after_cursor(src: Source, cursors: DataFrame) -> DataFrame:
     h = src.voucher_headers
     parts = with_number_parts(h.withColumn("receipt_no", strip_edges("voucherno")))
     parts = parts.join(c, parts["series"] == c["c_series"], "left")
-    keep = (F.col("series").isNull() | F.col("c_series").isNull() | F.col("seq").isNull()
-            | (F.col("seq") > F.col("cursor_seq")))
+    covered = F.col("c_series").isNotNull()
+    keep = ((covered & (F.col("seq").isNull() | (F.col("seq") > F.col("cursor_seq"))))
+            | (~covered & F.lit(bool(include_uncovered))))
     return parts.where(keep).select(*h.columns)
 
 
