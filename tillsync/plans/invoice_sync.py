@@ -12,23 +12,33 @@ from tillsync.operators.invoices import invoice_document_frame, invoice_payload_
 from tillsync.operators.validate import DEFAULT_CUTOFF
 from tillsync.plans.sync import _mark_finished, next_run_id
 from tillsync.session import fresh_folder
-from tillsync.sinks.state_tables import write_run
+from tillsync.sinks.state_tables import read_state, write_run
 from tillsync.sources.tables import Source
 
 
 @job
 def invoice_sync_run(src: Source, since=None, state_dir: str | None = None,
-                     cutoff=DEFAULT_CUTOFF) -> DataFrame:
+                     cutoff=DEFAULT_CUTOFF, resume: bool = False) -> DataFrame:
     """Extract invoices after ``since`` (all when null), skip delivered numbers, build documents.
 
     Writes one JSON payload per accepted invoice to the outbox and stores the
-    latest (date, id) reached as the invoice cursor for the next run.
+    latest (date, id) reached as the invoice cursor. With ``resume`` and no
+    ``since``, the run continues after the stored cursor of ``state_dir``,
+    comparing (date, id) pairs so that invoices sharing a timestamp with the
+    last one are neither skipped nor read twice.
     """
     spark = src.spark
     state_dir = state_dir or fresh_folder(spark, "invoice_sync")
     inv = src.sales_invoices.where(F.col("invnumber").isNotNull())
     if since is not None:
         inv = inv.where(F.col("date") > timestamp_literal(since))
+    elif resume:
+        last = (read_state(spark, state_dir, "invoice_cursor")
+                .orderBy(F.col("run_id").desc()).limit(1).collect())
+        if last:
+            d, i = last[0]["last_date"], last[0]["last_id"]
+            after = (F.col("date") > F.lit(d)) | ((F.col("date") == F.lit(d)) & (F.col("id") > i))
+            inv = inv.where(after)
     inv = inv.dropDuplicates(["id"])
     held = delivered_numbers(src).select(F.col("receipt_no").alias("held"))
     j = inv.join(held, strip_edges("invnumber") == held["held"], "left")
