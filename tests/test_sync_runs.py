@@ -80,3 +80,13 @@ def test_backfill_reports_real_outcomes(spark, sf0001):
     assert got[good].status == "sent" and got[good].total_tax is not None
     assert got[held].status == "already_delivered"
     assert got["NOPE/1"].status == "not_found" and got["NOPE/1"].receipt_id is None
+
+
+def test_run_figures_are_recorded(spark, sf0001):
+    src = Source(spark, sf0001)
+    state = tempfile.mkdtemp(prefix="figures-")
+    rows, _, run_id = sync.voucher_sync(src, state)
+    run = read_state(spark, state, "runs").where(F.col("run_id") == run_id).first()
+    assert run.extracted == rows.count()
+    assert run.accepted == rows.where(F.col("status") == "accepted").count()
+    assert run.accepted + run.rejected == run.extracted

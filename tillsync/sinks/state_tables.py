@@ -39,7 +39,8 @@ STATE_SCHEMAS = {
     "results": _schema(("run_id", LONG), ("receipt_no", S), ("series", S), ("seq", LONG),
                        ("status", S), ("total_item", INT), ("total_tax", T.DecimalType(29, 2)),
                        ("loyalty_redemptions", T.DecimalType(19, 4))),
-    "runs": _schema(("run_id", LONG), ("kind", S), ("finished_at", TS)),
+    "runs": _schema(("run_id", LONG), ("kind", S), ("finished_at", TS), ("extracted", LONG),
+                    ("accepted", LONG), ("rejected", LONG)),
     "invoice_cursor": _schema(("run_id", LONG), ("last_date", TS), ("last_id", LONG)),
     "requests_quarantine": _schema(("run_id", LONG), ("request_id", S), ("requested_at", TS),
                                    ("kind", S), ("reason", S)),
