@@ -22,6 +22,8 @@ from tillsync.operators.headers import representative_headers
 from tillsync.operators.payments import TENDER, empty_array, payment_groups, tender_groups
 from tillsync.operators.validate import (DEFAULT_CUTOFF, DEFAULT_PREFIXES, party_info,
                                          validated)
+from tillsync.session import fresh_folder
+from tillsync.sinks.state_tables import write_run
 from tillsync.sources.tables import Source
 
 # Fixed document values of the receiving service.
@@ -321,7 +323,15 @@ def outbox_frame(src: Source, prefixes=DEFAULT_PREFIXES, cutoff=DEFAULT_CUTOFF)
 
 
 @job
-def receipt_json_outbox(src: Source, prefixes=DEFAULT_PREFIXES,
-                        cutoff=DEFAULT_CUTOFF) -> DataFrame:
-    """Each receipt document encoded as the JSON body the receiving service accepts."""
-    return outbox_frame(src, prefixes, cutoff).select("receipt_no", "payload")
+def receipt_json_outbox(src: Source, prefixes=DEFAULT_PREFIXES, cutoff=DEFAULT_CUTOFF,
+                        state_dir: str | None = None, run_id: int = 1) -> DataFrame:
+    """Each receipt document encoded as the JSON body the receiving service accepts.
+
+    The payloads are written to the outbox table of ``state_dir`` under
+    ``run_id`` (a rerun of the run replaces its earlier output) and returned
+    from there.
+    """
+    state_dir = state_dir or fresh_folder(src.spark, "outbox")
+    stored = write_run(outbox_frame(src, prefixes, cutoff).withColumn("attempt", F.lit(1)),
+                       state_dir, "outbox", run_id, phase="new")
+    return stored.select("receipt_no", "payload")

@@ -15,6 +15,8 @@ from tillsync.functions.columns import blank_to_null, is_ten_digit_mobile
 from tillsync.job import job
 from tillsync.operators.headers import representative_headers
 from tillsync.operators.invoices import distinct_invoices
+from tillsync.session import fresh_folder
+from tillsync.sinks.state_tables import write_run
 from tillsync.sources.tables import Source
 
 REQUEST_TEXT_FIELDS = ("request_id", "kind", "coupon_code", "mobile", "purchase_amount",
@@ -64,9 +66,18 @@ def screen(df: DataFrame) -> DataFrame:
 
 
 @job
-def request_screening(src: Source) -> DataFrame:
-    """Every request normalised, with the first rule it breaks (null when accepted)."""
-    return screen(src.portal_requests).select(*SCREENED_COLUMNS)
+def request_screening(src: Source, state_dir: str | None = None, run_id: int = 1) -> DataFrame:
+    """Every request normalised, with the first rule it breaks (null when accepted).
+
+    Rejected requests are written with their reason to the request
+    quarantine table of ``state_dir`` (run-keyed, so a rerun replaces them).
+    """
+    rows = screen(src.portal_requests).select(*SCREENED_COLUMNS)
+    state_dir = state_dir or fresh_folder(src.spark, "requests")
+    write_run(rows.where(~F.col("accepted")).select("request_id", "requested_at", "kind",
+                                                     "reason"),
+              state_dir, "requests_quarantine", run_id)
+    return rows
 
 
 def first_submissions(df: DataFrame) -> DataFrame:

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from tillsync.functions.columns import strip_edges, with_number_parts
 from tillsync.job import job
 from tillsync.operators.extract import destination_high_water, voucher_after_cursor
+from tillsync.session import fresh_folder
+from tillsync.sinks.state_tables import STATE_SCHEMAS, write_run
 from tillsync.sources.tables import Source
 
 # Attempts per receipt before it becomes a dead letter.
@@ -27,12 +29,26 @@ def attempt_log(src: Source) -> DataFrame:
     return src.delivery_attempts
 
 
-@job
-def attempt_log_dedup(src: Source) -> DataFrame:
-    """The attempt log without rows that a replayed write stored twice."""
+def distinct_attempts(src: Source) -> DataFrame:
+    """The attempt log without exact repeats (nulls compare equal)."""
     return attempt_log(src).select(*ATTEMPT_COLUMNS).distinct()
 
 
+@job
+def attempt_log_dedup(src: Source, target_dir: str | None = None) -> DataFrame:
+    """Rewrite the attempt log without rows that a replayed write stored twice.
+
+    The compacted log is written (partitioned by run id) to ``target_dir``,
+    replacing an earlier compaction there, and returned from it. The input
+    log is never modified.
+    """
+    target_dir = target_dir or fresh_folder(src.spark, "attempt_log")
+    path = f"{target_dir.rstrip('/')}/attempt_log"
+    (distinct_attempts(src).write.mode("overwrite").partitionBy("run_id").parquet(path))
+    stored = src.spark.read.schema(STATE_SCHEMAS["attempt_log"]).parquet(path)
+    return stored.select(*ATTEMPT_COLUMNS)
+
+
 def latest_attempts(src: Source, log: DataFrame | None = None) -> DataFrame:
     """Per receipt number, its latest attempt row by (attempted_at, attempt, run_id).
 
@@ -211,10 +227,19 @@ def advance_cursors(previous: DataFrame, extracted: DataFrame) -> DataFrame:
 
 
 @job
-def cursor_advance(src: Source) -> DataFrame:
-    """Per series with a cursor: the stored cursor after a run over the new receipts."""
+def cursor_advance(src: Source, state_dir: str | None = None, run_id: int = 1) -> DataFrame:
+    """Per series with a cursor: the stored cursor after a run over the new receipts.
+
+    The new cursors are written to the cursor table of ``state_dir`` under
+    ``run_id`` (an upsert by series: the latest run's row per series is the
+    stored cursor) and returned from there. Call it only after the run's
+    outcomes and rejections are written, as the sync run does.
+    """
     extracted = voucher_after_cursor(src).where(F.col("status") == "new")
-    return advance_cursors(destination_high_water(src), extracted)
+    advanced = advance_cursors(destination_high_water(src), extracted)
+    state_dir = state_dir or fresh_folder(src.spark, "cursors")
+    stored = write_run(advanced, state_dir, "cursors", run_id)
+    return stored.select("series", "previous_seq", "new_seq", "new_receipt_no", "moved")
 
 
 @job
@@ -224,7 +249,7 @@ def delivery_failure_rates_by_day(src: Source) -> DataFrame:
     Exact repeated log rows count once; the day is the UTC date of the
     attempt. ``failure_rate`` is failed attempts over all attempts.
     """
-    log = attempt_log_dedup(src)
+    log = distinct_attempts(src)
     failed = F.col("outcome") == "failed"
     day = F.to_date(F.to_utc_timestamp("attempted_at", F.current_timezone()))
     return (log.groupBy(day.alias("day"))

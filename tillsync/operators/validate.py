@@ -18,6 +18,8 @@ from tillsync.job import job
 from tillsync.operators.extract import delivered_numbers
 from tillsync.operators.headers import receipts_with_parts, representative_headers
 from tillsync.operators.payments import payment_groups
+from tillsync.session import fresh_folder
+from tillsync.sinks.state_tables import write_run
 from tillsync.sources.tables import Source
 
 # Store prefixes accepted for delivery (case-sensitive).
@@ -98,12 +100,28 @@ def accepted_receipts(src: Source, prefixes: Sequence[str] = DEFAULT_PREFIXES,
     return validated(src, prefixes, cutoff).where(F.col("accepted"))
 
 
+def validation_rows(src: Source, prefixes: Sequence[str] = DEFAULT_PREFIXES,
+                    cutoff=DEFAULT_CUTOFF) -> DataFrame:
+    return validated(src, prefixes, cutoff).select(
+        "receipt_no", "receipt_id", "receipt_ts", "accepted", "reject_reason", "series", "seq")
+
+
 @job
 def receipt_validation(src: Source, prefixes: Sequence[str] = DEFAULT_PREFIXES,
-                       cutoff=DEFAULT_CUTOFF) -> DataFrame:
-    """One row per receipt: accepted, or the first rule it breaks."""
-    return validated(src, prefixes, cutoff).select(
-        "receipt_no", "receipt_id", "receipt_ts", "accepted", "reject_reason")
+                       cutoff=DEFAULT_CUTOFF, state_dir: str | None = None,
+                       run_id: int = 1) -> DataFrame:
+    """One row per receipt: accepted, or the first rule it breaks.
+
+    Rejected receipts are written with their reason to the quarantine table
+    of ``state_dir`` (run-keyed, so a rerun replaces its own rows).
+    """
+    rows = validation_rows(src, prefixes, cutoff)
+    state_dir = state_dir or fresh_folder(src.spark, "validation")
+    write_run(rows.where(~F.col("accepted"))
+                  .select("receipt_no", "receipt_id", "series", "seq",
+                          F.col("reject_reason").alias("reason")),
+              state_dir, "quarantine", run_id)
+    return rows.drop("series", "seq")
 
 
 @job

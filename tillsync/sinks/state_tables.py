@@ -39,6 +39,9 @@ STATE_SCHEMAS = {
     "results": _schema(("run_id", LONG), ("receipt_no", S), ("series", S), ("seq", LONG),
                        ("status", S), ("total_item", INT), ("total_tax", T.DecimalType(29, 2)),
                        ("loyalty_redemptions", T.DecimalType(19, 4))),
+    "attempt_log": T.StructType([T.StructField("run_id", LONG, True)]
+                                + [f for f in SCHEMAS["delivery_attempts"].fields
+                                   if f.name != "run_id"]),
     "runs": _schema(("run_id", LONG), ("kind", S), ("finished_at", TS), ("extracted", LONG),
                     ("accepted", LONG), ("rejected", LONG)),
     "invoice_cursor": _schema(("run_id", LONG), ("last_date", TS), ("last_id", LONG)),
