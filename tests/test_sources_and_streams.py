@@ -68,3 +68,17 @@ def test_sync_stream_last_emissions_equal_batch_documents(spark, sf0001):
         "receipt_no", "total_item", "total_tax", "loyalty_redemptions")
     assert got.count() == docs.count()
     assert got.select(*docs.columns).exceptAll(docs).count() == 0
+
+
+def test_jobs_run_on_landed_copies(spark, sf0001):
+    src = Source(spark, sf0001)
+    target = tempfile.mkdtemp(prefix="landed-src-")
+    landing.landed_source_copy(src, target_dir=target).collect()
+    for name in ("sales_invoices", "invoice_lines", "delivered_receipts", "delivery_attempts",
+                 "portal_requests"):
+        src.table(name).write.parquet(f"{target}/{name}.parquet")
+    landed = Source(spark, target)
+    assert landed.voucher_headers.columns == src.voucher_headers.columns
+    a = documents.receipt_documents(landed)
+    b = documents.receipt_documents(src)
+    assert a.count() == b.count() and a.exceptAll(b).count() == 0

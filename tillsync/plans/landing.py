@@ -1,6 +1,8 @@
 """Landing the voucher source tables as typed, date-partitioned Parquet copies.
 
-Later runs read the landed copies instead of the live database. Headers are
+Later runs read the landed copies instead of the live database: each table
+lands as ``<target>/<table>.parquet``, the layout :class:`Source` reads, so
+``Source(spark, target)`` runs every job on the copies. Headers are
 partitioned by the UTC date of their insert time so that incremental reads
 prune by date; the other tables are small or keyed by header id and are
 written unpartitioned. A rerun replaces the copies.
@@ -16,7 +18,7 @@ from pyspark.sql import functions as F
 from tillsync.functions.columns import utc_date
 from tillsync.job import job
 from tillsync.session import fresh_folder
-from tillsync.sources.tables import SCHEMAS, VOUCHER_TABLES, Source
+from tillsync.sources.tables import SCHEMAS, VOUCHER_TABLES, Source, table_path
 
 PARTITION_COLUMN = "receipt_date"
 
@@ -31,7 +33,7 @@ def land_tables(src: Source, target_dir: str, tables=VOUCHER_TABLES) -> None:
     """Write each table with its declared schema; headers partitioned by receipt date."""
     for name in tables:
         df = src.table(name)
-        path = f"{target_dir.rstrip('/')}/{name}"
+        path = table_path(target_dir, name)
         writer = df
         if name == "voucher_headers":
             dated = df.withColumn(PARTITION_COLUMN, utc_date("dateinsert"))
@@ -46,8 +48,7 @@ def land_tables(src: Source, target_dir: str, tables=VOUCHER_TABLES) -> None:
 
 def read_landed(spark, target_dir: str, name: str) -> DataFrame:
     """A landed copy with its declared schema (the partition column dropped)."""
-    path = f"{target_dir.rstrip('/')}/{name}"
-    df = spark.read.parquet(path)
+    df = spark.read.parquet(table_path(target_dir, name))
     return df.select(*[F.col(f.name).cast(f.dataType) for f in SCHEMAS[name].fields])
 
 
@@ -59,8 +60,7 @@ def landed_source_copy(src: Source, target_dir: str | None = None) -> DataFrame:
     land_tables(src, target_dir)
     parts = []
     for name in VOUCHER_TABLES:
-        path = f"{target_dir.rstrip('/')}/{name}"
-        df = spark.read.parquet(path)
+        df = spark.read.parquet(table_path(target_dir, name))
         key = SCHEMAS[name].fields[0].name
         if name == "voucher_headers":
             partitions = (F.count_distinct(PARTITION_COLUMN)

@@ -77,8 +77,15 @@ def table_path(base_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read one landed table with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(base_dir, name))
+    """Read one landed table with its declared schema.
+
+    A table is a Parquet file or a folder of Parquet files; partition
+    columns of a partitioned folder are left out, only the declared columns
+    are returned.
+    """
+    schema = SCHEMAS[name]
+    df = spark.read.schema(schema).parquet(table_path(base_dir, name))
+    return df.select(*schema.fieldNames()) if len(df.columns) != len(schema) else df
 
 
 class Source:
