@@ -90,3 +90,26 @@ def test_run_figures_are_recorded(spark, sf0001):
     assert run.extracted == rows.count()
     assert run.accepted == rows.where(F.col("status") == "accepted").count()
     assert run.accepted + run.rejected == run.extracted
+
+
+def test_incremental_queue_equals_full_recomputation(spark, sf0001):
+    from tillsync.operators.state import ATTEMPT_COLUMNS, latest_attempts
+    src = Source(spark, sf0001)
+    docs = documents.receipt_documents(src).select("receipt_no").orderBy("receipt_no").limit(4)
+    failing = [r.receipt_no for r in docs.collect()]
+    # made-up outages: two receipts fail with a network error, two with a service error
+    answers = {n: ((None, "connect refused") if i % 2 else (503, '{"message": "busy"}'))
+               for i, n in enumerate(failing)}
+    state = tempfile.mkdtemp(prefix="queue-")
+    for _ in range(3):
+        _, _, last = sync.voucher_sync(Source(spark, sf0001), state,
+                                       transport=ScriptedTransport(answers))
+    log = src.delivery_attempts.select(*ATTEMPT_COLUMNS).unionByName(
+        read_state(spark, state, "attempts").select(*ATTEMPT_COLUMNS))
+    full = latest_attempts(src, log).where(F.col("outcome") == "failed").select(*ATTEMPT_COLUMNS)
+    snap = (read_state(spark, state, "queue").where(F.col("snapshot_run") == last)
+            .select(*ATTEMPT_COLUMNS))
+    assert snap.count() == full.count()
+    assert snap.exceptAll(full).count() == 0
+    classes = {r.error_class for r in snap.where(F.col("receipt_no").isin(failing)).collect()}
+    assert classes == {"network", "api"}

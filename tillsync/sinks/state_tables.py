@@ -42,6 +42,8 @@ STATE_SCHEMAS = {
     "attempt_log": T.StructType([T.StructField("run_id", LONG, True)]
                                 + [f for f in SCHEMAS["delivery_attempts"].fields
                                    if f.name != "run_id"]),
+    "queue": T.StructType(SCHEMAS["delivery_attempts"].fields
+                          + [T.StructField("snapshot_run", LONG, True)]),
     "runs": _schema(("run_id", LONG), ("kind", S), ("finished_at", TS), ("extracted", LONG),
                     ("accepted", LONG), ("rejected", LONG)),
     "invoice_cursor": _schema(("run_id", LONG), ("last_date", TS), ("last_id", LONG)),
