@@ -691,6 +691,24 @@ SELECT split_part(receipt_no, '/', 1) AS store, count(*) AS receipts,
 FROM val WHERE reject_reason IS NULL GROUP BY 1
 """
 
+RETURNS_BY_STORE_MONTH = f"""
+WITH {_REP},
+r AS (SELECT split_part(receipt_no, '/', 1) AS store,
+             strftime(timezone('UTC', receipt_ts), '%Y-%m') AS month,
+             split_part(receipt_no, '/', 2) AS kind, coalesce(total_amount, 0) AS amount
+      FROM rep WHERE receipt_ts IS NOT NULL),
+g AS (SELECT store, month, count(*) FILTER (WHERE kind = 'S') AS sale_receipts,
+             count(*) FILTER (WHERE kind = 'SR') AS return_receipts,
+             CAST(sum(CASE WHEN kind = 'S' THEN amount ELSE 0 END) AS DECIMAL(29,4))
+               AS sales_amount,
+             CAST(sum(CASE WHEN kind = 'SR' THEN amount ELSE 0 END) AS DECIMAL(29,4))
+               AS returns_amount
+      FROM r GROUP BY 1, 2)
+SELECT *, CASE WHEN sales_amount <> 0 THEN abs(returns_amount)::DOUBLE / abs(sales_amount)::DOUBLE
+          END AS return_share
+FROM g WHERE sale_receipts > 0 OR return_receipts > 0
+"""
+
 # Every statement above, by the name of the query it states.
 BY_QUERY = {
     "representative_headers": REPRESENTATIVE_HEADERS,
@@ -740,4 +758,5 @@ BY_QUERY = {
     "hsn_tax_summary": HSN_TAX_SUMMARY,
     "delivery_failure_rates_by_day": DELIVERY_FAILURE_RATES_BY_DAY,
     "undelivered_backlog_by_store": UNDELIVERED_BACKLOG_BY_STORE,
+    "returns_by_store_month": RETURNS_BY_STORE_MONTH,
 }

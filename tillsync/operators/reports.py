@@ -226,3 +226,29 @@ def delivery_lag_by_series(src: Source) -> DataFrame:
     return (delivery_lags(src).groupBy("series")
             .agg(F.count(F.lit(1)).alias("receipts"), F.avg("lag_seconds").alias("mean_lag"),
                  F.min("lag_seconds").alias("min_lag"), F.max("lag_seconds").alias("max_lag")))
+
+
+@job
+def returns_by_store_month(src: Source) -> DataFrame:
+    """Sales and sales returns per store and UTC month from header totals.
+
+    The document type is the second part of the receipt number: 'S' for a
+    sale, 'SR' for a sales return (negative amounts). ``return_share`` is the
+    returned value over the sold value, both taken as magnitudes; null when
+    nothing was sold.
+    """
+    kind = F.split(F.col("receipt_no"), "/").getItem(1)
+    r = (representative_headers(src).where(F.col("receipt_ts").isNotNull())
+         .select(store_of("receipt_no").alias("store"), utc_month("receipt_ts").alias("month"),
+                 kind.alias("kind"), F.coalesce("total_amount", F.lit(0)).alias("amount")))
+    sale, ret = F.col("kind") == "S", F.col("kind") == "SR"
+    out = (r.groupBy("store", "month")
+            .agg(F.count_if(sale).alias("sale_receipts"),
+                 F.count_if(ret).alias("return_receipts"),
+                 F.sum(F.when(sale, F.col("amount")).otherwise(F.lit(0))).cast(DEC29_4)
+                  .alias("sales_amount"),
+                 F.sum(F.when(ret, F.col("amount")).otherwise(F.lit(0))).cast(DEC29_4)
+                  .alias("returns_amount")))
+    share = F.try_divide(F.abs("returns_amount"), F.abs("sales_amount")).cast("double")
+    return (out.where((F.col("sale_receipts") > 0) | (F.col("return_receipts") > 0))
+               .withColumn("return_share", share))
