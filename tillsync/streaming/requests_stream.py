@@ -1,11 +1,19 @@
 """Continuous request screening with resubmission dedup bounded by a watermark.
 
-A request id resubmitted within ten minutes of an earlier submission is
-dropped. The dedup is a per-request-id state holding the last submission
-time; within a micro-batch a group's rows are taken in time order, so the
-earliest submission is the one kept. State expires once the event-time
-watermark passes the last submission plus the window, which bounds state by
-the traffic of the last ten minutes.
+A submission is dropped when the same request id was submitted at most ten
+minutes before it. Two interchangeable ways keep the per-id state:
+
+- ``batch_table`` (default, all in the JVM): each micro-batch finds every
+  submission's predecessor, the previous row of the same id in the batch
+  (a window in time order) or else the last time kept in a small state
+  table, and writes the state pruned to the last ten minutes of event time
+  as a new batch-keyed partition. A replayed batch rewrites its own output
+  and state partitions.
+- ``state_store``: ``applyInPandasWithState`` with an event-time timeout;
+  exact too, but it runs Python once per request id and batch.
+
+Either way the state holds only ids seen within the window of the newest
+event time.
 """
 
 from __future__ import annotations
@@ -15,7 +23,10 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tillsync.job import job
@@ -72,32 +83,79 @@ def deduplicated_requests(stream: DataFrame) -> DataFrame:
                                           GroupStateTimeout.EventTimeTimeout))
 
 
+WINDOW_SECONDS = int(DEDUP_WINDOW.total_seconds())
+DEDUP_STATE_SCHEMA = T.StructType([T.StructField("request_id", T.StringType()),
+                                   T.StructField("last_seen", T.TimestampType()),
+                                   T.StructField("batch_id", T.LongType())])
+
+
+def _batch_dedup(output_dir: str, state_dir: str):
+    """foreachBatch handler of the ``batch_table`` method."""
+    others = [c for c in SCHEMAS["portal_requests"].fieldNames() if c != "request_id"]
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        try:
+            previous = (spark.read.schema(DEDUP_STATE_SCHEMA).parquet(state_dir)
+                        .where(F.col("batch_id") == batch_id - 1)
+                        .select("request_id", "last_seen"))
+        except AnalysisException:
+            previous = spark.createDataFrame([], DEDUP_STATE_SCHEMA).drop("batch_id")
+        w = Window.partitionBy("request_id").orderBy(*others)
+        rows = (batch.withColumn("prev_ts", F.lag("requested_at").over(w))
+                     .join(previous, "request_id", "left"))
+        prior = F.coalesce("prev_ts", "last_seen")
+        gap = F.unix_micros("requested_at") - F.unix_micros(prior)
+        kept = rows.where(prior.isNull() | (gap > F.lit(WINDOW_SECONDS * 1_000_000)))
+        (screen(kept.select(*SCHEMAS["portal_requests"].fieldNames()))
+            .select(*SCREENED_COLUMNS).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            .partitionBy("batch_id").parquet(output_dir))
+        seen = (batch.groupBy("request_id").agg(F.max("requested_at").alias("last_seen"))
+                     .unionByName(previous)
+                     .groupBy("request_id").agg(F.max("last_seen").alias("last_seen")))
+        newest = seen.agg(F.max("last_seen")).first()[0]
+        if newest is not None:
+            seen = seen.where(F.col("last_seen") >= F.lit(newest) - F.expr(
+                f"INTERVAL {WINDOW_SECONDS} SECONDS"))
+        (seen.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("batch_id").parquet(state_dir))
+
+    return handle
+
+
 def start_request_screening(src: Source, output_dir: str, checkpoint_dir: str,
-                            trigger: dict | None = None):
+                            trigger: dict | None = None, dedup: str = "batch_table",
+                            state_dir: str | None = None,
+                            max_files_per_trigger: int | None = None):
     """Start the screening stream; returns the running ``StreamingQuery``."""
-    stream = read_table_stream(src.spark, src.base_dir, "portal_requests")
-    screened = screen(deduplicated_requests(stream)).select(*SCREENED_COLUMNS)
-    writer = (screened.writeStream.format("parquet").outputMode("append")
-              .option("path", output_dir).option("checkpointLocation", checkpoint_dir))
+    stream = read_table_stream(src.spark, src.base_dir, "portal_requests",
+                               max_files_per_trigger)
+    if dedup == "state_store":
+        screened = screen(deduplicated_requests(stream)).select(*SCREENED_COLUMNS)
+        writer = (screened.writeStream.format("parquet").outputMode("append")
+                  .option("path", output_dir))
+    else:
+        state_dir = state_dir or f"{checkpoint_dir.rstrip('/')}-dedup-state"
+        writer = stream.writeStream.foreachBatch(_batch_dedup(output_dir, state_dir))
+    writer = writer.option("checkpointLocation", checkpoint_dir)
     return writer.trigger(**(trigger or {"processingTime": "1 minute"})).start()
 
 
 @job
 def request_screening_stream(src: Source, output_dir: str | None = None,
-                             checkpoint_dir: str | None = None) -> DataFrame:
+                             checkpoint_dir: str | None = None,
+                             dedup: str = "batch_table") -> DataFrame:
     """Screen all requests available now as a stream and return the screened rows.
 
-    The checkpoint makes a restart resume where it stopped, neither
-    repeating nor losing requests; the file sink commits each batch once.
+    The checkpoint makes a restart resume where it stopped; outputs are
+    committed once per batch (batch-keyed partitions or the file sink's
+    log), so requests are neither repeated nor lost.
     """
     base = fresh_folder(src.spark, "request_stream")
     output_dir = output_dir or f"{base}/out"
     checkpoint_dir = checkpoint_dir or f"{base}/checkpoint"
-    q = start_request_screening(src, output_dir, checkpoint_dir, {"availableNow": True})
+    q = start_request_screening(src, output_dir, checkpoint_dir, {"availableNow": True}, dedup)
     q.awaitTermination()
-    return src.spark.read.schema(screened_schema(src)).parquet(output_dir)
-
-
-def screened_schema(src: Source):
-    empty = src.spark.createDataFrame([], SCHEMAS["portal_requests"])
-    return screen(empty).select(*SCREENED_COLUMNS).schema
+    return src.spark.read.parquet(output_dir).select(*SCREENED_COLUMNS)

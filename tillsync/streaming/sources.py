@@ -18,7 +18,7 @@ def _is_local_file(path: str) -> bool:
 
 def read_table_stream(spark: SparkSession, base_dir: str, name: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """A table as a file stream with its declared schema.
+    """A table as a file stream with its declared schema and columns.
 
     A table is either a folder of Parquet files (new files are new rows) or a
     single Parquet file inside the base folder, selected with a file-name
@@ -29,5 +29,8 @@ def read_table_stream(spark: SparkSession, base_dir: str, name: str,
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     path = table_path(base_dir, name)
     if _is_local_file(path):
-        return reader.option("pathGlobFilter", os.path.basename(path)).parquet(base_dir)
-    return reader.parquet(path)
+        df = reader.option("pathGlobFilter", os.path.basename(path)).parquet(base_dir)
+    else:
+        df = reader.parquet(path)
+    # partition folders of a table add columns; only the declared ones are returned
+    return df.select(*SCHEMAS[name].fieldNames())
