@@ -1,6 +1,6 @@
 """Run one job from the command line and write its result.
 
-    spark-submit --py-files tillsync.zip -m tillsync.cli receipt_documents \\
+    spark-submit --py-files tillsync.zip tillsync/cli.py receipt_documents \\
         --base s3://pos/landed --out s3://pos/reports/documents --format parquet
 
 Jobs that keep state take ``--state`` (default: under ``spark.checkpoint.dir``).
