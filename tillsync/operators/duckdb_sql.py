@@ -709,6 +709,153 @@ SELECT *, CASE WHEN sales_amount <> 0 THEN abs(returns_amount)::DOUBLE / abs(sal
 FROM g WHERE sale_receipts > 0 OR return_receipts > 0
 """
 
+_ACC_TENDERS = f"""
+{_REP}, {_FLAGS},
+acc AS (SELECT receipt_no, receipt_id, receipt_ts, series FROM val WHERE reject_reason IS NULL),
+acc_t AS (
+  SELECT a.receipt_no, a.receipt_id, a.receipt_ts, a.series, p.paymodename AS method,
+         t.receiptamt AS amount
+  FROM acc a JOIN tender_details t ON t.vchhdrguid = a.receipt_id
+  JOIN pay_modes p ON p.qbguid = t.paymodeguid
+)"""
+
+PAYMENT_MIX_BY_STORE_DAY = f"""
+WITH {_ACC_TENDERS}
+SELECT series, CAST(timezone('UTC', receipt_ts) AS DATE) AS day,
+       upper({_trim('method')}) AS method, count(*) AS tenders,
+       count(DISTINCT receipt_id) AS receipts,
+       CAST(sum(coalesce(amount, 0)) AS DECIMAL(29,4)) AS amount
+FROM acc_t GROUP BY 1, 2, 3
+"""
+
+TENDER_SPLIT_PATTERNS = f"""
+WITH {_ACC_TENDERS},
+per AS (
+  SELECT receipt_id,
+         array_to_string(list_sort(list_distinct(list(coalesce(upper({_trim('method')}), 'NULL')))),
+                         '+') AS pattern,
+         sum(coalesce(amount, 0)) AS amount,
+         bool_or(coalesce(amount = 0, false)) AS has_zero
+  FROM acc_t GROUP BY receipt_id
+)
+SELECT pattern, count(*) AS receipts, CAST(sum(amount) AS DECIMAL(29,4)) AS amount,
+       count(*) FILTER (WHERE has_zero) AS with_zero
+FROM per GROUP BY 1
+"""
+
+TOP_ITEMS_BY_STORE = f"""
+WITH {_REP}, {_FLAGS}, {_LINES},
+acc AS (SELECT receipt_no, receipt_id FROM val WHERE reject_reason IS NULL),
+per AS (
+  SELECT split_part(a.receipt_no, '/', 1) AS store, l.item_id,
+         CAST(sum(coalesce(l.net_amount, 0)) AS DECIMAL(29,4)) AS net_amount,
+         CAST(sum(coalesce(l.quantity, 0)) AS DECIMAL(29,4)) AS quantity, count(*) AS lines
+  FROM lines l JOIN acc a USING (receipt_id) GROUP BY 1, 2
+),
+item_rank AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY store ORDER BY net_amount DESC, item_id)
+                 AS INTEGER) AS rank
+  FROM per
+)
+SELECT store, rank, item_id, net_amount, quantity, lines FROM item_rank WHERE rank <= 10
+"""
+
+LOYALTY_REDEMPTION_BY_STORE_MONTH = f"""
+WITH {_REP}, {_TENDERS},
+firstpts AS (
+  SELECT receipt_no, amount, row_number() OVER (PARTITION BY receipt_no ORDER BY pos) AS k
+  FROM tord WHERE tender_count > 1 AND usable AND upper(method) = 'POINTS'
+),
+per AS (
+  SELECT c.receipt_no, f.amount AS points,
+         (SELECT bool_and(coalesce(upper(t.method) = 'POINTS', false)) FROM tend t
+          WHERE t.receipt_no = c.receipt_no) AS points_only
+  FROM tcount c LEFT JOIN firstpts f ON f.receipt_no = c.receipt_no AND f.k = 1
+)
+SELECT split_part(p.receipt_no, '/', 1) AS store,
+       strftime(timezone('UTC', r.receipt_ts), '%Y-%m') AS month,
+       count(*) FILTER (WHERE points IS NOT NULL) AS receipts,
+       CAST(sum(points) AS DECIMAL(29,4)) AS points,
+       count(*) FILTER (WHERE points_only) AS points_only_receipts
+FROM per p JOIN rep r USING (receipt_no)
+WHERE points IS NOT NULL OR points_only
+GROUP BY 1, 2
+"""
+
+RECEIPT_REJECTIONS_BY_STORE_DAY = f"""
+WITH {_REP}, {_FLAGS}
+SELECT series, CAST(timezone('UTC', receipt_ts) AS DATE) AS day, reject_reason,
+       count(*) AS receipts, CAST(sum(coalesce(total_amount, 0)) AS DECIMAL(29,4)) AS amount
+FROM val WHERE reject_reason IS NOT NULL GROUP BY 1, 2, 3
+"""
+
+PARTY_ADDRESS_FANOUT = f"""
+WITH c AS (SELECT linkguid AS party_id, count(*) AS address_count FROM mailing_addresses
+           GROUP BY 1 HAVING count(*) >= 2),
+m AS (SELECT linkguid AS party_id,
+             list_sort(list(DISTINCT {_trim('mobileno')})
+                       FILTER (WHERE {_trim('mobileno')} <> '')) AS mobiles
+      FROM mailing_addresses GROUP BY 1)
+SELECT c.party_id, c.address_count, coalesce(m.mobiles, []) AS mobiles,
+       coalesce(m.mobiles, [])[1] AS chosen_mobile
+FROM c JOIN (SELECT DISTINCT qbguid FROM ledgers) l ON l.qbguid = c.party_id
+LEFT JOIN m USING (party_id)
+"""
+
+INVOICE_ATTRIBUTES = f"""
+WITH {_INV}
+SELECT id AS invoice_id, invnumber AS bill_number, date AS invoice_date, creator,
+  salestype AS payment_type,
+  CAST(coalesce(discounttotal, 0) AS DECIMAL(19,4)) AS discount_total,
+  CAST(coalesce(grandtotal, 0) AS DECIMAL(19,4)) AS grand_total,
+  CAST(coalesce(invoiceleveltax, 0) AS DECIMAL(19,4)) AS invoice_level_tax,
+  CAST(coalesce(receivedamount, 0) AS DECIMAL(19,4)) AS received_amount,
+  CAST(coalesce(roundoffamount, 0) AS DECIMAL(19,4)) AS round_off_amount,
+  CAST(coalesce(earnedloyaltypoints, 0) AS DECIMAL(19,4)) AS points_earned,
+  CAST(coalesce(currentloyaltypoints, 0) AS DECIMAL(19,4)) AS current_points,
+  coalesce(couponnumber, '0') AS coupon_number,
+  CAST(coalesce(coupondiscount, 0) AS DECIMAL(19,4)) AS coupon_discount,
+  CAST(coalesce(storecreditused, 0) AS DECIMAL(19,4)) AS store_credit_used,
+  coalesce(taxdetailstring, '') AS tax_detail_string,
+  coalesce(paymentdetailstring, '') AS payment_detail_string,
+  freightamount AS delivery_charge, packingamount AS packaging_charge,
+  totalitemqty AS total_item_qty, numberofitems AS number_of_items,
+  locationname AS location_name, documentprefix AS document_prefix,
+  registernumber AS register_number, customername AS customer_name,
+  customermobile AS customer_mobile, loyaltyexpirydate AS expiry_date
+FROM inv
+"""
+
+UNIFIED_RECEIPTS = f"""
+WITH {_REP},
+pm AS (
+  SELECT linkguid AS party_id,
+         min(CASE WHEN {_trim('mobileno')} <> '' THEN {_trim('mobileno')} END) AS mobile_number
+  FROM mailing_addresses GROUP BY 1
+),
+v AS (
+  SELECT 'voucher' AS source, r.receipt_id, r.receipt_no, r.receipt_ts, r.total_amount,
+         CASE WHEN pm.party_id IS NOT NULL THEN l.ledgername END AS customer_name,
+         pm.mobile_number AS mobile
+  FROM rep r LEFT JOIN ledgers l ON l.qbguid = r.party_id
+  LEFT JOIN pm ON pm.party_id = l.qbguid
+),
+i AS (
+  SELECT DISTINCT 'invoice' AS source, CAST(id AS VARCHAR) AS receipt_id,
+         {_trim('invnumber')} AS receipt_no, date AS receipt_ts, grandtotal AS total_amount,
+         customername AS customer_name,
+         CASE WHEN {_trim('customermobile')} <> '' THEN {_trim('customermobile')} END AS mobile
+  FROM sales_invoices WHERE invnumber IS NOT NULL
+),
+u AS (SELECT * FROM v UNION ALL SELECT * FROM i)
+SELECT source, receipt_id, receipt_no,
+       CASE WHEN strpos(receipt_no, '/') > 0 THEN regexp_extract(receipt_no, '^(.*/)', 1) END
+         AS series,
+       {_seq("regexp_extract(receipt_no, '([^/]*)$', 1)")} AS seq,
+       receipt_ts, total_amount, customer_name, mobile
+FROM u
+"""
+
 # Every statement above, by the name of the query it states.
 BY_QUERY = {
     "representative_headers": REPRESENTATIVE_HEADERS,
@@ -759,4 +906,12 @@ BY_QUERY = {
     "delivery_failure_rates_by_day": DELIVERY_FAILURE_RATES_BY_DAY,
     "undelivered_backlog_by_store": UNDELIVERED_BACKLOG_BY_STORE,
     "returns_by_store_month": RETURNS_BY_STORE_MONTH,
+    "payment_mix_by_store_day": PAYMENT_MIX_BY_STORE_DAY,
+    "tender_split_patterns": TENDER_SPLIT_PATTERNS,
+    "top_items_by_store": TOP_ITEMS_BY_STORE,
+    "loyalty_redemption_by_store_month": LOYALTY_REDEMPTION_BY_STORE_MONTH,
+    "receipt_rejections_by_store_day": RECEIPT_REJECTIONS_BY_STORE_DAY,
+    "party_address_fanout": PARTY_ADDRESS_FANOUT,
+    "invoice_attributes": INVOICE_ATTRIBUTES,
+    "unified_receipts": UNIFIED_RECEIPTS,
 }
