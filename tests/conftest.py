@@ -59,6 +59,8 @@ def duck_for(folder: str) -> duckdb.DuckDBPyConnection:
 def _norm(value):
     if value is None:
         return None
+    if hasattr(value, "asDict"):
+        value = value.asDict()
     if isinstance(value, float) and math.isnan(value):
         return None
     if isinstance(value, decimal.Decimal):

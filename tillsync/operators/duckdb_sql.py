@@ -856,6 +856,92 @@ SELECT source, receipt_id, receipt_no,
 FROM u
 """
 
+RECEIPT_TENDERS = f"""
+WITH {_REP}, {_TENDERS}
+SELECT receipt_no, CAST(max(tender_count) AS INTEGER) AS tender_count,
+       list({{'method': method, 'amount': amount}} ORDER BY pos) AS tenders
+FROM tord GROUP BY receipt_no
+"""
+
+SPLIT_PAYMENTS = f"""
+WITH {_REP}, {_TENDERS},
+g AS (
+  SELECT receipt_no, max(tender_count) AS tender_count,
+         coalesce(list({{'method': method, 'amount': amount}} ORDER BY pos)
+                  FILTER (WHERE usable AND tender_count > 1), []) AS split_payments,
+         arg_min(method, pos) AS first_method
+  FROM tord GROUP BY receipt_no
+)
+SELECT receipt_no, CAST(tender_count AS INTEGER) AS tender_count, split_payments,
+       CASE WHEN len(split_payments) = 0 THEN first_method END AS mode
+FROM g
+"""
+
+VOUCHER_BY_NUMBER = f"""
+WITH k AS (SELECT DISTINCT trim(x, {_WS}) AS key
+           FROM (SELECT unnest(['FYR/S/25/1000', 'RRG/S/25/700', 'DJV/S/25/681A', 'NOPE/1']) AS x)
+           WHERE trim(x, {_WS}) <> ''),
+v AS ({VOUCHER_ROWS})
+SELECT k.key, v.receipt_id, v.receipt_no, v.receipt_ts, v.total_amount, v.full_name, v.mobile,
+       v.method, v.amount
+FROM v JOIN k ON v.receipt_no = k.key
+"""
+
+INVOICE_DETAIL_FULL = f"""
+WITH {_INV},
+o AS ({INVOICE_LINES_OUTER}),
+h AS (
+  SELECT id AS invoice_id, invnumber AS bill_number,
+         CAST(coalesce(grandtotal, 0) AS DECIMAL(19,4)) AS grand_total,
+         CAST(coalesce(round(taxgrandtotal, 2), 0) AS DECIMAL(19,2)) AS tax_grand_total,
+         CAST(coalesce(receivedamount - grandtotal, 0) AS DECIMAL(19,4)) AS change_due,
+         CAST(CASE WHEN grandtotal + discounttotal IS NULL OR grandtotal + discounttotal = 0
+              THEN 0 ELSE round(CAST(discounttotal * 1000000 AS HUGEINT) * 100
+                   / CAST((grandtotal + discounttotal) * 1000000 AS HUGEINT), 2)
+              END AS DECIMAL(19,2)) AS discount_total_per
+  FROM inv
+)
+SELECT o.invoice_id, o.serial_number, h.bill_number, h.grand_total, h.tax_grand_total,
+       h.change_due, h.discount_total_per,
+       CAST(count(*) OVER (PARTITION BY o.invoice_id) AS INTEGER) AS item_count,
+       o.item_name, o.quantity, o.barcode, o.hsn, o.mrp, o.final_price, o.discounted_amount,
+       o.item_total_amount, o.tax_percentage
+FROM o JOIN h USING (invoice_id)
+"""
+
+CURSOR_ADVANCE = f"""
+WITH ac AS ({VOUCHER_AFTER_CURSOR}),
+{_DHW.strip()},
+top AS (
+  SELECT series, max(seq) AS seq FROM ac WHERE status = 'new' GROUP BY series
+),
+topno AS (
+  SELECT a.series, min(a.receipt_no) AS receipt_no FROM ac a JOIN top t
+    ON a.series = t.series AND a.seq = t.seq WHERE a.status = 'new' GROUP BY a.series
+)
+SELECT d.series, d.cursor_seq AS previous_seq,
+       greatest(d.cursor_seq, coalesce(t.seq, d.cursor_seq)) AS new_seq,
+       CASE WHEN t.seq > d.cursor_seq THEN n.receipt_no ELSE d.cursor_receipt_no END
+         AS new_receipt_no,
+       coalesce(t.seq > d.cursor_seq, false) AS moved
+FROM dhw d LEFT JOIN top t USING (series) LEFT JOIN topno n USING (series)
+"""
+
+SYNC_STATISTICS = f"""
+WITH ro AS ({RUN_OUTCOMES}),
+{_LATEST.strip()},
+ls AS ({LAST_SYNCED_RECEIPT})
+SELECT CAST(coalesce((SELECT sum(succeeded) FROM ro), 0) AS BIGINT) AS total_synced,
+       CAST(coalesce((SELECT sum(failed) FROM ro), 0) AS BIGINT) AS total_failed,
+       CAST(coalesce((SELECT sum(recovered) FROM ro), 0) AS BIGINT) AS total_recovered,
+       (SELECT count(*) FROM latest WHERE outcome = 'failed') AS queue_size,
+       (SELECT count(*) FROM latest WHERE outcome = 'failed' AND attempt >= 3) AS dead_letters,
+       (SELECT error FROM delivery_attempts WHERE outcome = 'failed'
+        ORDER BY attempted_at DESC, run_id DESC, receipt_no DESC LIMIT 1) AS last_error,
+       (SELECT max(attempted_at) FROM delivery_attempts) AS last_run_at,
+       (SELECT last_receipt_no FROM ls) AS last_synced_receipt_no
+"""
+
 # Every statement above, by the name of the query it states.
 BY_QUERY = {
     "representative_headers": REPRESENTATIVE_HEADERS,
@@ -914,4 +1000,10 @@ BY_QUERY = {
     "party_address_fanout": PARTY_ADDRESS_FANOUT,
     "invoice_attributes": INVOICE_ATTRIBUTES,
     "unified_receipts": UNIFIED_RECEIPTS,
+    "receipt_tenders": RECEIPT_TENDERS,
+    "split_payments": SPLIT_PAYMENTS,
+    "voucher_by_number": VOUCHER_BY_NUMBER,
+    "invoice_detail_full": INVOICE_DETAIL_FULL,
+    "cursor_advance": CURSOR_ADVANCE,
+    "sync_statistics": SYNC_STATISTICS,
 }
