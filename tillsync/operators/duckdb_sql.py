@@ -942,6 +942,102 @@ SELECT CAST(coalesce((SELECT sum(succeeded) FROM ro), 0) AS BIGINT) AS total_syn
        (SELECT last_receipt_no FROM ls) AS last_synced_receipt_no
 """
 
+_ISO = "strftime(timezone('UTC', {ts}), '%Y-%m-%dT%H:%M:%S.%g') || 'Z'"
+
+RECEIPT_DOCUMENTS = f"""
+WITH {_REP}, {_FLAGS}, {_BUCKETS}, {_TENDERS.strip()},
+acc AS (SELECT * FROM val WHERE reject_reason IS NULL),
+tot AS (
+  SELECT receipt_no, sum(n) AS n, sum(qty) AS qty, sum(price) AS price, sum(round(t, 2)) AS tax,
+         list({{'percentage': percentage,
+                'cgst': CAST(round(t * 0.5, 2) AS DECIMAL(19,2)),
+                'sgst': CAST(round(t * 0.5, 2) AS DECIMAL(19,2)),
+                'gst': CAST(round(t, 2) AS DECIMAL(19,2)),
+                'taxableAmount': CAST(round(b, 2) AS DECIMAL(19,2))}} ORDER BY percentage)
+           AS gst_details
+  FROM buckets GROUP BY 1
+),
+pay AS (
+  SELECT receipt_no,
+         coalesce(list({{'method': method, 'amount': amount}} ORDER BY pos)
+                  FILTER (WHERE usable AND tender_count > 1), []) AS split_payments,
+         arg_min(method, pos) AS first_method,
+         (list(amount ORDER BY pos) FILTER (WHERE usable AND tender_count > 1
+                                            AND upper(method) = 'POINTS'))[1] AS points
+  FROM tord GROUP BY receipt_no
+),
+pm AS (
+  SELECT linkguid AS party_id,
+         min(CASE WHEN {_trim('mobileno')} <> '' THEN {_trim('mobileno')} END) AS mobile_number
+  FROM mailing_addresses GROUP BY 1
+)
+SELECT a.receipt_no, {_ISO.format(ts='a.receipt_ts')} AS date, 'In-Store' AS type_of_order,
+       'Sales' AS invoice_type, 'INR' AS currency, true AS is_gst_included, a.total_amount,
+       CAST(coalesce(tot.n, 0) AS INTEGER) AS total_item,
+       CAST(coalesce(tot.qty, 0) AS DECIMAL(29,4)) AS total_quantity,
+       CAST(coalesce(tot.price, 0) AS DECIMAL(29,4)) AS pre_discount_total,
+       CAST(coalesce(tot.tax, 0) AS DECIMAL(29,2)) AS total_tax,
+       pay.points AS loyalty_redemptions,
+       CASE WHEN len(pay.split_payments) = 0 THEN pay.first_method END AS mode,
+       pay.split_payments, coalesce(tot.gst_details, []) AS gst_details,
+       l.ledgername AS customer_name, pm.mobile_number,
+       pm.mobile_number IS NOT NULL AS whatsapp_opt_in
+FROM acc a LEFT JOIN tot USING (receipt_no) LEFT JOIN pay USING (receipt_no)
+LEFT JOIN ledgers l ON l.qbguid = a.party_id LEFT JOIN pm ON pm.party_id = a.party_id
+"""
+
+INVOICE_DOCUMENTS = f"""
+WITH {_INV},
+il AS ({INVOICE_LINES_INNER}),
+lt AS (
+  SELECT invoice_id, tax_percentage, quantity, final_price, item_total_amount,
+         CAST(CASE WHEN 100 + tax_percentage <> 0 THEN
+           round(CAST(item_total_amount AS DECIMAL(38,10)) * 100 / (100 + tax_percentage), 2)
+           END AS DECIMAL(19,2)) AS taxable
+  FROM il
+),
+b AS (
+  SELECT invoice_id, tax_percentage AS percentage,
+         sum(coalesce(item_total_amount - taxable, 0)) AS t, sum(coalesce(taxable, 0)) AS bb,
+         count(*) AS n, sum(coalesce(quantity, 0)) AS qty, sum(coalesce(final_price, 0)) AS price
+  FROM lt GROUP BY 1, 2
+),
+tot AS (
+  SELECT invoice_id, sum(n) AS n, sum(qty) AS qty, sum(price) AS price,
+         sum(round(t, 2)) AS tax,
+         list({{'percentage': percentage,
+                'cgst': CAST(round(t * 0.5, 2) AS DECIMAL(19,2)),
+                'sgst': CAST(round(t * 0.5, 2) AS DECIMAL(19,2)),
+                'gst': CAST(round(t, 2) AS DECIMAL(19,2)),
+                'taxableAmount': CAST(round(bb, 2) AS DECIMAL(19,2))}} ORDER BY percentage)
+           AS gst_details
+  FROM b GROUP BY 1
+)
+SELECT i.invnumber AS receipt_no, i.id AS invoice_id, {_ISO.format(ts='i.date')} AS date,
+       i.grandtotal AS total_amount, CAST(coalesce(tot.n, 0) AS INTEGER) AS total_item,
+       CAST(coalesce(tot.qty, 0) AS DECIMAL(29,4)) AS total_quantity,
+       CAST(coalesce(tot.price, 0) AS DECIMAL(29,2)) AS pre_discount_total,
+       CAST(coalesce(tot.tax, 0) AS DECIMAL(29,2)) AS total_tax, i.salestype AS mode,
+       coalesce(tot.gst_details, []) AS gst_details,
+       CAST(coalesce(i.roundoffamount, 0) AS DECIMAL(19,4)) AS adjustment,
+       CAST(coalesce(i.discounttotal, 0) AS DECIMAL(19,4)) AS discount,
+       CAST(coalesce(i.receivedamount, 0) AS DECIMAL(19,4)) AS received,
+       CAST(coalesce(i.receivedamount - i.grandtotal, 0) AS DECIMAL(19,4)) AS balance,
+       i.customername AS customer_name,
+       CASE WHEN {_trim('i.customermobile')} <> '' THEN {_trim('i.customermobile')} END
+         AS mobile_number
+FROM inv i LEFT JOIN tot ON tot.invoice_id = i.id WHERE i.invnumber IS NOT NULL
+"""
+
+VOUCHER_TEXT_CURSOR = f"""
+WITH {_REP}
+SELECT receipt_no, receipt_id,
+       CASE WHEN seq IS NULL THEN 'bad_sequence' ELSE 'new' END AS status
+FROM rep
+WHERE receipt_no > 'FYR/S/25/999' AND starts_with(receipt_no, 'FYR/S/25/')
+  AND strpos(receipt_no, '/') > 0 AND (seq IS NULL OR seq > 999)
+"""
+
 # Every statement above, by the name of the query it states.
 BY_QUERY = {
     "representative_headers": REPRESENTATIVE_HEADERS,
@@ -1006,4 +1102,7 @@ BY_QUERY = {
     "invoice_detail_full": INVOICE_DETAIL_FULL,
     "cursor_advance": CURSOR_ADVANCE,
     "sync_statistics": SYNC_STATISTICS,
+    "receipt_documents": RECEIPT_DOCUMENTS,
+    "invoice_documents": INVOICE_DOCUMENTS,
+    "voucher_text_cursor": VOUCHER_TEXT_CURSOR,
 }
