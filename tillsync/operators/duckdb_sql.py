@@ -1038,6 +1038,116 @@ WHERE receipt_no > 'FYR/S/25/999' AND starts_with(receipt_no, 'FYR/S/25/')
   AND strpos(receipt_no, '/') > 0 AND (seq IS NULL OR seq > 999)
 """
 
+REQUEST_SCREENING_STREAM = f"""
+WITH ordered AS (
+  SELECT *, lag(requested_at) OVER (PARTITION BY request_id ORDER BY requested_at NULLS FIRST,
+           kind NULLS FIRST, coupon_code NULLS FIRST, mobile NULLS FIRST,
+           purchase_amount NULLS FIRST, receipt_no NULLS FIRST, points NULLS FIRST,
+           otp NULLS FIRST, reference_number NULLS FIRST) AS prev_ts
+  FROM portal_requests
+),
+kept AS (
+  SELECT * EXCLUDE (prev_ts) FROM ordered
+  WHERE prev_ts IS NULL OR epoch_us(requested_at) - epoch_us(prev_ts) > 600000000
+),
+{_REQ.strip().replace("FROM portal_requests", "FROM kept")}
+SELECT request_id, requested_at, kind, coupon_code, mobile, purchase_amount,
+       reason IS NULL AS accepted, reason
+FROM scr
+"""
+
+VOUCHER_HEADER_STREAM_DEDUP = "SELECT DISTINCT * FROM voucher_headers"
+
+VOUCHER_SYNC_STREAM = f"""
+WITH d AS ({RECEIPT_DOCUMENTS}),
+p AS ({RECEIPT_NUMBER_PARTS})
+SELECT d.receipt_no, p.series, p.seq, 'accepted' AS status, d.total_item, d.total_tax,
+       d.loyalty_redemptions
+FROM d JOIN p USING (receipt_no)
+"""
+
+INVOICE_DETAIL_REDUCED = f"""
+WITH {_INV},
+il AS ({INVOICE_LINES_INNER}),
+h AS (
+  SELECT id AS invoice_id, invnumber AS bill_number,
+         CAST(coalesce(grandtotal, 0) AS DECIMAL(19,4)) AS grand_total,
+         CAST(coalesce(round(taxgrandtotal, 2), 0) AS DECIMAL(19,2)) AS tax_grand_total,
+         CAST(coalesce(receivedamount - grandtotal, 0) AS DECIMAL(19,4)) AS change_due,
+         CAST(CASE WHEN grandtotal + discounttotal IS NULL OR grandtotal + discounttotal = 0
+              THEN 0 ELSE round(CAST(discounttotal * 1000000 AS HUGEINT) * 100
+                   / CAST((grandtotal + discounttotal) * 1000000 AS HUGEINT), 2)
+              END AS DECIMAL(19,2)) AS discount_total_per
+  FROM inv
+),
+c AS (SELECT invoice_id, CAST(count(*) AS INTEGER) AS item_count FROM il GROUP BY 1)
+SELECT h.invoice_id, il.serial_number, h.bill_number, h.grand_total, h.tax_grand_total,
+       h.change_due, h.discount_total_per, c.item_count, il.item_name, il.quantity, il.barcode,
+       il.hsn, il.mrp, il.final_price, il.basic_price, il.price_from_db, il.discounted_amount,
+       il.item_total_amount, il.tax_percentage
+FROM h JOIN c USING (invoice_id) JOIN il USING (invoice_id)
+UNION ALL
+SELECT h.invoice_id, 0, h.bill_number, h.grand_total, h.tax_grand_total, h.change_due,
+       h.discount_total_per, 0, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL
+FROM h WHERE h.invoice_id NOT IN (SELECT invoice_id FROM c)
+"""
+
+LANDED_SOURCE_COPY = """
+SELECT 'voucher_headers' AS table_name, count(*) AS row_count,
+       count(*) FILTER (WHERE qbguid IS NULL) AS null_key_rows,
+       count(DISTINCT CAST(timezone('UTC', dateinsert) AS DATE))
+         + max(CASE WHEN dateinsert IS NULL THEN 1 ELSE 0 END) AS partitions
+FROM voucher_headers
+UNION ALL SELECT 'ledgers', count(*), count(*) FILTER (WHERE qbguid IS NULL), 1 FROM ledgers
+UNION ALL SELECT 'mailing_addresses', count(*), count(*) FILTER (WHERE qbguid IS NULL), 1
+  FROM mailing_addresses
+UNION ALL SELECT 'tender_details', count(*), count(*) FILTER (WHERE vchhdrguid IS NULL), 1
+  FROM tender_details
+UNION ALL SELECT 'pay_modes', count(*), count(*) FILTER (WHERE qbguid IS NULL), 1 FROM pay_modes
+UNION ALL SELECT 'voucher_items', count(*), count(*) FILTER (WHERE vchhdrguid IS NULL), 1
+  FROM voucher_items
+UNION ALL SELECT 'item_master', count(*), count(*) FILTER (WHERE qbguid IS NULL), 1
+  FROM item_master
+"""
+
+INVOICE_SYNC_RUN = f"""
+WITH {_INV},
+d AS ({INVOICE_DOCUMENTS}),
+held AS (SELECT DISTINCT {_trim('receipt_no')} AS n FROM delivered_receipts),
+st AS (
+  SELECT i.id AS invoice_id, i.invnumber AS receipt_no,
+         CASE WHEN {_trim('i.invnumber')} IN (SELECT n FROM held) THEN 'already_delivered'
+              WHEN i.date IS NULL OR i.date < TIMESTAMPTZ '2026-01-01 00:00:00+00'
+                THEN 'before_cutoff'
+              ELSE 'accepted' END AS status
+  FROM inv i WHERE i.invnumber IS NOT NULL
+)
+SELECT st.invoice_id, st.receipt_no, st.status,
+       CASE WHEN st.status = 'accepted' THEN d.total_item END AS total_item,
+       CASE WHEN st.status = 'accepted' THEN d.total_tax END AS total_tax,
+       CASE WHEN st.status = 'accepted' THEN d.mode END AS mode
+FROM st LEFT JOIN d USING (invoice_id)
+"""
+
+RECEIPT_BACKFILL = f"""
+WITH {_REP}, {_FLAGS},
+k AS (SELECT DISTINCT trim(x, {_WS}) AS key
+      FROM (SELECT unnest(['FYR/S/25/1000', 'RRG/S/25/700', 'DJV/S/25/681A', 'NOPE/1']) AS x)
+      WHERE trim(x, {_WS}) <> ''),
+docs AS ({RECEIPT_DOCUMENTS}),
+s AS (
+  SELECT k.key,
+         CASE WHEN k.key IN (SELECT receipt_no FROM delivered) THEN 'already_delivered'
+              WHEN v.receipt_id IS NULL THEN 'not_found'
+              ELSE coalesce(v.reject_reason, 'sent') END AS status,
+         v.receipt_id
+  FROM k LEFT JOIN val v ON v.receipt_no = k.key
+)
+SELECT s.key, s.status, s.receipt_id,
+       CASE WHEN s.status = 'sent' THEN d.total_tax END AS total_tax
+FROM s LEFT JOIN docs d ON d.receipt_no = s.key
+"""
+
 # Every statement above, by the name of the query it states.
 BY_QUERY = {
     "representative_headers": REPRESENTATIVE_HEADERS,
@@ -1105,4 +1215,11 @@ BY_QUERY = {
     "receipt_documents": RECEIPT_DOCUMENTS,
     "invoice_documents": INVOICE_DOCUMENTS,
     "voucher_text_cursor": VOUCHER_TEXT_CURSOR,
+    "request_screening_stream": REQUEST_SCREENING_STREAM,
+    "voucher_header_stream_dedup": VOUCHER_HEADER_STREAM_DEDUP,
+    "voucher_sync_stream": VOUCHER_SYNC_STREAM,
+    "invoice_detail_reduced": INVOICE_DETAIL_REDUCED,
+    "landed_source_copy": LANDED_SOURCE_COPY,
+    "invoice_sync_run": INVOICE_SYNC_RUN,
+    "receipt_backfill": RECEIPT_BACKFILL,
 }
