@@ -1148,6 +1148,48 @@ SELECT s.key, s.status, s.receipt_id,
 FROM s LEFT JOIN docs d ON d.receipt_no = s.key
 """
 
+_SYNC_EXTRACT = f"""
+cr AS ({CURSOR_RESOLUTION}),
+ext AS (
+  SELECT v.receipt_no, v.receipt_id, v.series, v.seq,
+         CASE WHEN v.seq IS NULL THEN 'bad_sequence'
+              ELSE coalesce(v.reject_reason, 'accepted') END AS status
+  FROM val v LEFT JOIN cr ON cr.series = v.series
+  WHERE (cr.series IS NOT NULL AND (v.seq IS NULL OR v.seq > cr.cursor_seq))
+     OR cr.series IS NULL
+)"""
+
+VOUCHER_SYNC_RUN = f"""
+WITH {_REP}, {_FLAGS}, {_SYNC_EXTRACT},
+d AS ({RECEIPT_DOCUMENTS})
+SELECT e.receipt_no, e.series, e.seq, e.status,
+       CASE WHEN e.status = 'accepted' THEN d.total_item END AS total_item,
+       CASE WHEN e.status = 'accepted' THEN d.total_tax END AS total_tax,
+       CASE WHEN e.status = 'accepted' THEN d.loyalty_redemptions END AS loyalty_redemptions
+FROM ext e LEFT JOIN d USING (receipt_no)
+"""
+
+VOUCHER_SYNC_RESTART = f"""
+WITH {_REP}, {_FLAGS}, {_SYNC_EXTRACT},
+top AS (SELECT series, max(seq) AS seq FROM ext WHERE series IS NOT NULL GROUP BY 1),
+cur AS (
+  SELECT coalesce(cr.series, top.series) AS series,
+         greatest(cr.stored_seq, top.seq) AS cursor_seq
+  FROM cr FULL OUTER JOIN top ON cr.series = top.series
+)
+SELECT e.receipt_no, CAST(1 AS BIGINT) AS outbox_rows, CAST(1 AS BIGINT) AS attempt_rows,
+       cur.cursor_seq
+FROM ext e LEFT JOIN cur ON cur.series = e.series WHERE e.status = 'accepted'
+"""
+
+FAILED_RECEIPT_RETRY_RUN = f"""
+WITH q AS ({RETRY_QUEUE}),
+t AS ({RECEIPT_TOTALS})
+SELECT q.receipt_no, q.next_attempt, t.receipt_no IS NOT NULL AS found, t.total_item,
+       t.total_tax
+FROM q LEFT JOIN t USING (receipt_no)
+"""
+
 # Every statement above, by the name of the query it states.
 BY_QUERY = {
     "representative_headers": REPRESENTATIVE_HEADERS,
@@ -1222,4 +1264,8 @@ BY_QUERY = {
     "landed_source_copy": LANDED_SOURCE_COPY,
     "invoice_sync_run": INVOICE_SYNC_RUN,
     "receipt_backfill": RECEIPT_BACKFILL,
+    "voucher_sync_run": VOUCHER_SYNC_RUN,
+    "voucher_catchup_once": VOUCHER_SYNC_RUN,
+    "voucher_sync_restart": VOUCHER_SYNC_RESTART,
+    "failed_receipt_retry_run": FAILED_RECEIPT_RETRY_RUN,
 }
