@@ -1,12 +1,8 @@
 """Customer clusters: parties linked through shared mobile numbers.
 
-Connected components of the party-mobile graph by alternating min-label
-propagation. Each round is two aggregations (mobile takes the smallest label
-of its parties; party takes the smallest label of its mobiles), so a mobile
-shared by thousands of parties is still one partially aggregated key. The
-loop stops when no label changes; lineage is cut with reliable checkpoints
-so long chains neither grow the plan nor restart from scratch after an
-executor loss.
+Every mobile links its parties to the smallest of them, so a mobile shared by
+thousands of parties is one partially aggregated key, and the clusters are the
+connected components of those links.
 """
 
 from __future__ import annotations
@@ -16,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillsync.functions.columns import blank_to_null, is_ten_digit_mobile
 from tillsync.job import job
-from tillsync.session import state_root
+from tillsync.operators.components import connected_components
 from tillsync.sources.tables import Source
 
 # A placeholder number some stores type instead of a real mobile.
@@ -32,32 +28,20 @@ def party_mobile_edges(src: Source) -> DataFrame:
     return a.join(known, "party_id", "left_semi").distinct()
 
 
-def connected_labels(edges: DataFrame, max_rounds: int = 100,
-                     checkpoint_every: int = 2) -> DataFrame:
+def connected_labels(edges: DataFrame) -> DataFrame:
     """Per party, the smallest party id reachable through shared mobiles."""
-    state_root(edges.sparkSession)
-    edges = edges.checkpoint()
-    labels = edges.select("party_id").distinct().withColumn("label", F.col("party_id"))
-    for i in range(max_rounds):
-        mob = (edges.join(labels, "party_id")
-                    .groupBy("mobile").agg(F.min("label").alias("mlabel")))
-        new = (edges.join(mob, "mobile")
-                    .groupBy("party_id").agg(F.min("mlabel").alias("label")))
-        if (i + 1) % checkpoint_every == 0:
-            new = new.checkpoint()
-        changed = (new.join(labels.withColumnRenamed("label", "old"), "party_id")
-                      .where(F.col("label") != F.col("old")).limit(1).count())
-        labels = new
-        if changed == 0:
-            break
-    return labels
+    first = edges.groupBy("mobile").agg(F.min("party_id").alias("first_party"))
+    found = connected_components(edges.join(first, "mobile").select("party_id", "first_party"))
+    return (edges.select("party_id").distinct()
+                 .join(found, F.col("party_id") == F.col("node"), "left")
+                 .select("party_id", F.coalesce("component", "party_id").alias("label")))
 
 
 @job
 def party_mobile_clusters(src: Source) -> DataFrame:
     """Per party with a usable mobile: its cluster id, cluster size and cluster mobiles."""
     edges = party_mobile_edges(src)
-    labels = connected_labels(edges)
+    labels = connected_labels(edges).checkpoint()
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
     mobiles = (edges.join(labels, "party_id").select("label", "mobile").distinct()
                     .groupBy("label").agg(F.count(F.lit(1)).alias("mobiles")))
