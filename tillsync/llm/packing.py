@@ -30,12 +30,12 @@ from tillsync.llm.tokens import encoder, tokenizer_file
 GROUP_PIECES, GROUP_TOKENS, ENCODE_ROWS = 2048, 8_000_000, 1000
 
 
-def difference(sizes: np.ndarray, n_windows: int) -> list[list[int]]:
-    """Split pieces into ``n_windows`` lists with near-equal sums by multiway differencing."""
-    # A partition: its filled windows by falling sum, and the pieces in each. The rest are empty.
-    heap = [(-int(s), i, np.array([s]), [[i]]) for i, s in enumerate(sizes)]
+def difference(sizes: np.ndarray, n_windows: int) -> np.ndarray:
+    """The window of each piece, of ``n_windows`` with near-equal sums, by multiway differencing."""
+    # A partition: its filled windows' sums, falling, and their numbers. The rest are empty.
+    heap = [(-int(s), i, np.array([s]), np.array([i])) for i, s in enumerate(sizes)]
     heapq.heapify(heap)
-    made = len(heap)
+    made, joined, count = len(heap), [], len(sizes)
     while len(heap) > 1:
         _, _, a, in_a = heapq.heappop(heap)
         _, _, b, in_b = heapq.heappop(heap)
@@ -43,24 +43,35 @@ def difference(sizes: np.ndarray, n_windows: int) -> list[list[int]]:
         shared = max(0, len(a) + len(b) - n_windows)
         met, rest = len(a) - shared, len(b) - shared
         sums = np.concatenate((a[:met], a[met:] + b[rest:][::-1], b[:rest]))
-        pieces = in_a[:met] + [x + y for x, y in zip(in_a[met:], in_b[rest:][::-1], strict=True)]
-        pieces += in_b[:rest]
+        both = np.arange(count, count + shared)
+        joined.append((both, in_a[met:], in_b[rest:][::-1]))
+        count += shared
         order = np.argsort(-sums, kind="stable")
-        sums = sums[order]
+        sums, windows = sums[order], np.concatenate((in_a[:met], both, in_b[:rest]))[order]
         spread = int(sums[0] - (sums[-1] if len(sums) == n_windows else 0))
-        heapq.heappush(heap, (-spread, made, sums, [pieces[i] for i in order]))
+        heapq.heappush(heap, (-spread, made, sums, windows))
         made += 1
-    return heap[0][3] if heap else []
+    window = np.zeros(count, np.int64)
+    if heap:
+        window[heap[0][3]] = np.arange(len(heap[0][3]))
+    for both, left, right in reversed(joined):  # from merged windows down to the pieces
+        window[left] = window[right] = window[both]
+    return window[:len(sizes)]
 
 
-def pack(sizes: np.ndarray, capacity: int) -> list[list[int]]:
+def pack(sizes: np.ndarray, capacity: int) -> list[np.ndarray]:
     """Near-equal windows within the capacity, as few as differencing finds."""
-    n_windows = max(1, -(-int(sizes.sum()) // capacity))
+    total = int(sizes.sum())
+    n_windows = max(1, -(-total // capacity))
     while True:
-        windows = difference(sizes, n_windows)
-        if all(sizes[w].sum() <= capacity for w in windows):
-            return windows
-        n_windows += 1
+        window = difference(sizes, n_windows)
+        fullest = int(np.bincount(window, sizes).max())
+        if fullest <= capacity:
+            order = np.argsort(window, kind="stable")
+            return np.split(order, np.flatnonzero(np.diff(window[order])) + 1)
+        # Room for the fullest window's surplus over the mean in every window.
+        room = capacity - (fullest - total // n_windows)
+        n_windows = max(n_windows + 1, -(-total // room) if room > 0 else 0)
 
 
 def _packed(pieces: list[tuple], capacity: int, first: int) -> tuple[list[tuple], int]:
