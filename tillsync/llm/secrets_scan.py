@@ -294,10 +294,12 @@ def secrets_report(spark: SparkSession, base_dir: str) -> DataFrame:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(
             ":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
 
+    def number(kind):
+        return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long")
+
     base = F.filter("secrets", lambda s: s["kind"].isin(*BASE))
     return find_secrets(table(spark, base_dir, "documents")).select(
         "doc_id",
-        *[F.size(F.filter("secrets", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}")
-          for k in BASE],
+        *[number(k).alias(f"n_{k}") for k in BASE],
         F.sha2(joined(base).cast("binary"), 256).alias("base_sha256"),
         joined(F.col("secrets")).alias("spans"))
