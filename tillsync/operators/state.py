@@ -44,7 +44,9 @@ def attempt_log_dedup(src: Source, target_dir: str | None = None) -> DataFrame:
     """
     target_dir = target_dir or fresh_folder(src.spark, "attempt_log")
     path = f"{target_dir.rstrip('/')}/attempt_log"
-    (distinct_attempts(src).write.mode("overwrite").partitionBy("run_id").parquet(path))
+    (distinct_attempts(src).repartition("run_id")  # one file a run
+        .write.mode("overwrite").option("partitionOverwriteMode", "static")
+        .partitionBy("run_id").parquet(path))
     stored = src.spark.read.schema(STATE_SCHEMAS["attempt_log"]).parquet(path)
     return stored.select(*ATTEMPT_COLUMNS)
 

@@ -40,6 +40,8 @@ def land_tables(src: Source, target_dir: str, tables=VOUCHER_TABLES) -> None:
             spread = F.pmod(F.xxhash64("qbguid"), F.lit(WRITERS_PER_DATE))
             (dated.repartition(F.col(PARTITION_COLUMN), spread)
                   .write.mode("overwrite").option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
+                  # Dates that the source no longer has must go as well.
+                  .option("partitionOverwriteMode", "static")
                   .partitionBy(PARTITION_COLUMN).parquet(path))
         else:
             writer.write.mode("overwrite").option("maxRecordsPerFile", MAX_RECORDS_PER_FILE) \

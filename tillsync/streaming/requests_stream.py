@@ -99,14 +99,17 @@ def _batch_dedup(output_dir: str, state_dir: str):
             previous = (spark.read.schema(DEDUP_STATE_SCHEMA).parquet(state_dir)
                         .where(F.col("batch_id") == batch_id - 1)
                         .select("request_id", "last_seen"))
-        except AnalysisException:
+        except AnalysisException as missing:
+            if missing.getCondition() != "PATH_NOT_FOUND":
+                raise
             previous = spark.createDataFrame([], DEDUP_STATE_SCHEMA).drop("batch_id")
         w = Window.partitionBy("request_id").orderBy(*others)
         rows = (batch.withColumn("prev_ts", F.lag("requested_at").over(w))
                      .join(previous, "request_id", "left"))
         prior = F.coalesce("prev_ts", "last_seen")
         gap = F.unix_micros("requested_at") - F.unix_micros(prior)
-        kept = rows.where(prior.isNull() | (gap > F.lit(WINDOW_SECONDS * 1_000_000)))
+        # A submission older than the last one seen came late and repeats nothing.
+        kept = rows.where(prior.isNull() | (gap < 0) | (gap > F.lit(WINDOW_SECONDS * 1_000_000)))
         (screen(kept.select(*SCHEMAS["portal_requests"].fieldNames()))
             .select(*SCREENED_COLUMNS).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
