@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import contextlib
 import io
+import re
 
 import pytest
 
-from tillsync.operators import documents, headers, reports, validate
+from tillsync.operators import documents, extract, headers, reports, validate
 from tillsync.sources.tables import Source
 
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython",
@@ -42,3 +43,29 @@ def test_receipt_model_is_computed_once_per_document_plan(spark, sf001):
     # the representative-header aggregate is one partial and one final step
     body = plan.split("===== Subqueries =====")[0]
     assert body.count("partial_max_by(") == 1
+
+
+def _steps_above(df, column: str) -> list[str]:
+    """Joins and aggregations between the scan of a column and the result, from the scan up."""
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    nodes = [(m.end(), m.string[m.end():]) for line in plan.splitlines()
+             if (m := re.match(r"[ :]*[+:]- ", line))]
+    at = next(i for i, (_, n) in enumerate(nodes) if n.startswith("Relation") and column in n)
+    depth, steps = nodes[at][0], []
+    for indent, node in reversed(nodes[:at]):
+        if indent < depth:
+            depth = indent
+            steps += re.findall(r"^(Join \w+|Aggregate)", node)
+    return steps
+
+
+def test_lines_are_narrowed_before_they_are_aggregated(spark, sf001):
+    docs = documents.receipt_documents(Source(spark, sf001))
+    for column in ("itembasevalue", "receiptamt"):
+        steps = _steps_above(docs, column)
+        assert steps.index("Join LeftSemi") < steps.index("Aggregate")
+
+
+def test_headers_are_narrowed_to_the_keys_before_other_joins(spark, sf001):
+    rows = extract.voucher_by_number(Source(spark, sf001))
+    assert _steps_above(rows, "voucherno")[0] == "Join LeftSemi"

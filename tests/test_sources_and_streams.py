@@ -7,7 +7,10 @@ import tempfile
 from pyspark.sql import functions as F
 
 from tillsync.operators import documents, requests
+from tillsync.operators.validate import DEFAULT_CUTOFF, DEFAULT_PREFIXES
 from tillsync.plans import landing
+from tillsync.sinks.delivery import ScriptedTransport
+from tillsync.sinks.state_tables import read_state
 from tillsync.sources.jdbc import read_jdbc
 from tillsync.sources.tables import VOUCHER_TABLES, Source, read_table
 from tillsync.streaming import headers_stream, requests_stream, sync_stream
@@ -82,3 +85,17 @@ def test_jobs_run_on_landed_copies(spark, sf0001):
     a = documents.receipt_documents(landed)
     b = documents.receipt_documents(src)
     assert a.count() == b.count() and a.exceptAll(b).count() == 0
+
+
+def test_stream_sends_failed_receipts_again_up_to_three_times(spark, sf0001):
+    source = Source(spark, sf0001)
+    one = documents.receipt_documents(source).select("receipt_no").orderBy("receipt_no").first()[0]
+    transport = ScriptedTransport({one: (None, "made-up outage")})
+    state = tempfile.mkdtemp(prefix="stream-")
+    handle = sync_stream._batch_handler(source, state, transport, DEFAULT_PREFIXES, DEFAULT_CUTOFF, 3)
+    headers = source.voucher_headers
+    handle(headers.where(headers.voucherno.contains(one)), 0)
+    for batch_id in range(1, 4):
+        handle(headers.limit(0), batch_id)
+    sent = read_state(spark, state, "attempts").where(F.col("receipt_no") == one)
+    assert sorted((r.run_id, r.attempt) for r in sent.collect()) == [(0, 1), (1, 2), (2, 3)]

@@ -113,3 +113,35 @@ def test_incremental_queue_equals_full_recomputation(spark, sf0001):
     assert snap.exceptAll(full).count() == 0
     classes = {r.error_class for r in snap.where(F.col("receipt_no").isin(failing)).collect()}
     assert classes == {"network", "api"}
+
+
+def test_newest_receipts_of_a_series_get_three_attempts_in_an_outage(spark, sf0001):
+    src = Source(spark, sf0001)
+    newest = (documents.receipt_documents(src).select("receipt_no")
+              .orderBy(F.length("receipt_no").desc(), F.col("receipt_no").desc()).limit(2))
+    failing = [r.receipt_no for r in newest.collect()]
+    # a made-up service error, so that the destination's mark stays below both receipts
+    transport = ScriptedTransport({n: (500, '{"message": "boom"}') for n in failing})
+    state = tempfile.mkdtemp(prefix="outage-")
+    for _ in range(5):
+        sync.voucher_sync(Source(spark, sf0001), state, transport=transport)
+    mine = read_state(spark, state, "attempts").where(F.col("receipt_no").isin(failing))
+    assert sorted((r.receipt_no, r.attempt) for r in mine.collect()) == sorted(
+        (n, a) for n in failing for a in (1, 2, 3))
+
+
+def test_queued_receipt_above_its_cursor_is_sent_once(spark, sf0001):
+    src = Source(spark, sf0001)
+    new = documents.receipt_documents(src).select("receipt_no")
+    one = new.orderBy(F.length("receipt_no").desc(), F.col("receipt_no").desc()).first()[0]
+    log = src.delivery_attempts
+    # a made-up earlier failure of a receipt that the run also extracts
+    failed = spark.sql("SELECT timestamp'2026-01-02' t").select(
+        F.lit(1).alias("run_id"), F.lit(one).alias("receipt_no"), F.col("t").alias("receipt_ts"),
+        F.lit(1).alias("attempt"), F.col("t").alias("attempted_at"),
+        F.lit("failed").alias("outcome"), F.lit("api").alias("error_class"),
+        F.lit("boom").alias("error"), F.lit(None).cast("string").alias("record_id"))
+    queued = src.with_tables(delivery_attempts=log.unionByName(failed))
+    rows = sync.voucher_sync_restart(queued)
+    row = rows.where(F.col("receipt_no") == one).first()
+    assert (row.outbox_rows, row.attempt_rows) == (1, 1)

@@ -20,8 +20,8 @@ from tillsync.job import job
 from tillsync.operators.extract import voucher_line_frame
 from tillsync.operators.headers import representative_headers
 from tillsync.operators.payments import TENDER, empty_array, payment_groups, tender_groups
-from tillsync.operators.validate import (DEFAULT_CUTOFF, DEFAULT_PREFIXES, party_info,
-                                         validated)
+from tillsync.operators.validate import (DEFAULT_CUTOFF, DEFAULT_PREFIXES, acceptable,
+                                         accepted_receipts, party_info)
 from tillsync.session import fresh_folder
 from tillsync.sinks.state_tables import write_run
 from tillsync.sources.tables import Source
@@ -264,7 +264,8 @@ def document_frame(src: Source, prefixes=DEFAULT_PREFIXES, cutoff=DEFAULT_CUTOFF
     added here, on the same header-id key.
     """
     def build():
-        return document_rows(src, validated(src, prefixes, cutoff).where(F.col("accepted")))
+        sub = acceptable(src, prefixes, cutoff)
+        return document_rows(sub, accepted_receipts(sub, prefixes, cutoff))
     return src.derived(f"document_frame:{tuple(prefixes)}:{cutoff}", build)
 
 
@@ -319,7 +320,7 @@ def payloads_for(src: Source, docs: DataFrame) -> DataFrame:
 
 def outbox_frame(src: Source, prefixes=DEFAULT_PREFIXES, cutoff=DEFAULT_CUTOFF) -> DataFrame:
     """Accepted documents with their JSON payload, keyed by ``receipt_id``."""
-    return payloads_for(src, document_frame(src, prefixes, cutoff))
+    return payloads_for(acceptable(src, prefixes, cutoff), document_frame(src, prefixes, cutoff))
 
 
 @job

@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from tillsync.functions.columns import seq_of, strip_edges, with_number_parts
 from tillsync.job import job
 from tillsync.operators.headers import receipts_with_parts, representative_headers
+from tillsync.operators.subset import with_numbers
 from tillsync.sources.tables import Source
 
 # Keys of the keyed extract and the manual backfill when none are given.
@@ -232,11 +233,10 @@ def key_frame(src: Source, keys: Iterable[str] | None) -> DataFrame:
 @job
 def voucher_by_number(src: Source, keys: Iterable[str] | None = DEFAULT_KEYS) -> DataFrame:
     """Keyed extract: the flat voucher rows of the given receipt numbers."""
-    k = key_frame(src, keys)
-    rows = voucher_rows(src)
-    return (rows.join(k, rows["receipt_no"] == k["key"], "inner")
-                .select("key", "receipt_id", "receipt_no", "receipt_ts", "total_amount",
-                        "full_name", "mobile", "method", "amount"))
+    wanted = key_frame(src, keys).withColumnRenamed("key", "receipt_no")
+    return voucher_rows(with_numbers(src, wanted)).select(
+        F.col("receipt_no").alias("key"), "receipt_id", "receipt_no", "receipt_ts",
+        "total_amount", "full_name", "mobile", "method", "amount")
 
 
 @job

@@ -17,7 +17,7 @@ from tillsync.job import job
 from tillsync.operators.documents import receipt_lines, tax_buckets
 from tillsync.operators.payments import payment_groups, tender_groups
 from tillsync.operators.headers import receipts_with_parts, representative_headers
-from tillsync.operators.validate import accepted_receipts
+from tillsync.operators.validate import acceptable, accepted_receipts
 from tillsync.sources.tables import Source
 
 DEC29_4 = "decimal(29,4)"
@@ -35,6 +35,7 @@ def gst_summary_by_store_month(src: Source) -> DataFrame:
     Sums the already rounded per-receipt bucket values, so the totals equal
     what the delivered documents state.
     """
+    src = acceptable(src)
     acc = accepted_receipts(src).select("receipt_id", "receipt_no", "receipt_ts")
     b = tax_buckets(src).join(acc, "receipt_id")
     return (b.groupBy(store_of("receipt_no").alias("store"),
@@ -75,6 +76,7 @@ def top_items_by_store(src: Source, top: int = 10) -> DataFrame:
     Sales are first aggregated to (store, item), whose size is bounded by the
     item catalogue per store, and only then ranked per store.
     """
+    src = acceptable(src)
     acc = accepted_receipts(src).select("receipt_id")
     lines = receipt_lines(src).join(acc, "receipt_id")
     per_item = (lines.groupBy(store_of("receipt_no").alias("store"), "item_id")
@@ -101,6 +103,7 @@ def item_sales_by_category(src: Source) -> DataFrame:
 
 
 def _accepted_tenders(src: Source) -> DataFrame:
+    src = acceptable(src)
     acc = accepted_receipts(src).select("receipt_id", "receipt_ts", "series")
     return tender_groups(src).join(acc, "receipt_id")
 

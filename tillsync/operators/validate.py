@@ -9,11 +9,14 @@ partition the receipt model; rejected ones are kept with their reason
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillsync.functions.columns import blank_to_null, store_of, timestamp_literal, utc_date
+from tillsync.functions.columns import (blank_to_null, store_of, strip_edges,
+                                        timestamp_literal, utc_date)
 from tillsync.job import job
 from tillsync.operators.extract import delivered_numbers
 from tillsync.operators.headers import receipts_with_parts, representative_headers
@@ -78,9 +81,8 @@ def validated(src: Source, prefixes: Sequence[str] = DEFAULT_PREFIXES,
     """Receipt facts with ``accepted`` and ``reject_reason`` (first failed rule)."""
     def build():
         r = receipt_facts(src)
-        prefix_ok = F.lit(False)
-        for p in prefixes:
-            prefix_ok = prefix_ok | F.col("receipt_no").startswith(p)
+        prefix_ok = reduce(or_, [F.col("receipt_no").startswith(p) for p in prefixes],
+                           F.lit(False))
         cut = timestamp_literal(cutoff)
         reason = (F.when(~prefix_ok, F.lit("bad_prefix"))
                    .when(F.col("receipt_ts").isNull() | (F.col("receipt_ts") < cut),
@@ -94,6 +96,33 @@ def validated(src: Source, prefixes: Sequence[str] = DEFAULT_PREFIXES,
     return src.derived(key, build)
 
 
+def acceptable(src: Source, prefixes: Sequence[str] = DEFAULT_PREFIXES,
+               cutoff=DEFAULT_CUTOFF) -> Source:
+    """``src`` without the receipts that their number or date alone rules out.
+
+    Prefix, cutoff and delivered numbers are tested on raw header rows, and
+    lines and tenders are narrowed to the headers left, so that aggregations
+    touch open receipts only. A header older than the cutoff can't represent
+    an accepted receipt, because the latest header of a number represents it.
+    """
+    def build():
+        h = src.voucher_headers
+        number = strip_edges("voucherno")
+        known = reduce(or_, [number.startswith(p) for p in prefixes], F.lit(False))
+        held = delivered_numbers(src)
+        h = (h.where((F.col("dateinsert") >= timestamp_literal(cutoff)) & known)
+              .join(held, number == held["receipt_no"], "left_anti"))
+        ids = h.select(F.col("qbguid").alias("__id"))
+        items, tenders = src.voucher_items, src.tender_details
+        return src.with_tables(
+            voucher_headers=h,
+            voucher_items=items.join(ids, items["vchhdrguid"] == ids["__id"], "left_semi"),
+            tender_details=tenders.join(ids, tenders["vchhdrguid"] == ids["__id"], "left_semi"),
+            # None of the receipts left is delivered.
+            delivered_receipts=src.delivered_receipts.where(F.lit(False)))
+    return src.derived(f"acceptable:{tuple(prefixes)}:{cutoff}", build)
+
+
 def accepted_receipts(src: Source, prefixes: Sequence[str] = DEFAULT_PREFIXES,
                       cutoff=DEFAULT_CUTOFF) -> DataFrame:
     """Accepted receipts of the receipt model (all its columns)."""
@@ -157,7 +186,7 @@ def receipt_rejections_by_store_day(src: Source) -> DataFrame:
 @job
 def undelivered_backlog_by_store(src: Source) -> DataFrame:
     """Per store: accepted receipts still waiting for delivery, their value and age span."""
-    acc = accepted_receipts(src)
+    acc = accepted_receipts(acceptable(src))
     return (acc.groupBy(store_of("receipt_no").alias("store"))
                .agg(F.count(F.lit(1)).alias("receipts"),
                     F.sum(F.coalesce("total_amount", F.lit(0))).cast("decimal(29,4)")

@@ -11,7 +11,7 @@ from tillsync.job import job
 from tillsync.operators.documents import documents_for, outbox_frame, payloads_for
 from tillsync.operators.extract import DEFAULT_KEYS, delivered_numbers, key_frame
 from tillsync.operators.headers import representative_headers
-from tillsync.operators.subset import receipt_subset
+from tillsync.operators.subset import receipt_subset, with_numbers
 from tillsync.operators.validate import validated
 from tillsync.plans.sync import _mark_finished, next_run_id
 from tillsync.session import fresh_folder
@@ -33,7 +33,10 @@ def receipt_backfill(src: Source, keys: Iterable[str] | None = DEFAULT_KEYS,
     state_dir = state_dir or fresh_folder(spark, "backfill")
     k = key_frame(src, keys)
     held = delivered_numbers(src).select(F.col("receipt_no").alias("held"))
-    v = validated(src).select("receipt_no", "receipt_id", "reject_reason")
+    # Only the wanted receipts' headers, lines and tenders are validated.
+    wanted = with_numbers(src, k.select(F.col("key").alias("receipt_no")))
+    wanted = receipt_subset(wanted, representative_headers(wanted))
+    v = validated(wanted).select("receipt_no", "receipt_id", "reject_reason")
     j = (k.join(held, k["key"] == held["held"], "left")
           .join(v, k["key"] == v["receipt_no"], "left"))
     status = (F.when(F.col("held").isNotNull(), F.lit("already_delivered"))
@@ -41,7 +44,7 @@ def receipt_backfill(src: Source, keys: Iterable[str] | None = DEFAULT_KEYS,
                .otherwise(F.coalesce("reject_reason", F.lit("sent"))))
     rows = j.select("key", status.alias("status"), "receipt_id")
     sent = rows.where(F.col("status") == "sent").select("receipt_id", F.col("key").alias("receipt_no"))
-    sub = receipt_subset(src, sent)
+    sub = receipt_subset(wanted, sent)
     docs = documents_for(sub, representative_headers(sub))
     run_id = next_run_id(src, state_dir)
     outbox = write_run(payloads_for(sub, docs).withColumn("attempt", F.lit(1)),

@@ -48,10 +48,15 @@ def invoice_sync_run(src: Source, since=None, state_dir: str | None = None,
                .otherwise(F.lit("accepted")))
     rows = j.select(F.col("id").alias("invoice_id"), F.col("invnumber").alias("receipt_no"),
                     "date", status.alias("status"))
-    docs = invoice_document_frame(src)
     run_id = next_run_id(src, state_dir)
-    accepted = rows.where(F.col("status") == "accepted").select("invoice_id")
-    payload = (docs.join(accepted, "invoice_id", "left_semi")
+    # Lines are narrowed to the accepted invoices before they are aggregated.
+    accepted = rows.where(F.col("status") == "accepted").select(F.col("invoice_id").alias("__id"))
+    invoices, lines = src.sales_invoices, src.invoice_lines
+    docs = invoice_document_frame(src.with_tables(
+        sales_invoices=invoices.join(accepted, invoices["id"] == accepted["__id"], "left_semi"),
+        invoice_lines=lines.join(accepted, lines["salesinvoiceid"] == accepted["__id"],
+                                 "left_semi")))
+    payload = (docs
                .select("receipt_no", F.col("invoice_id").cast("string").alias("receipt_id"),
                        F.col("invoice_ts").alias("receipt_ts"), F.lit(1).alias("attempt"),
                        invoice_payload_column().alias("payload")))

@@ -58,11 +58,15 @@ def table_dir(state_dir: str, name: str) -> str:
     return f"{state_dir.rstrip('/')}/{name}"
 
 
-def read_state(spark: SparkSession, state_dir: str, name: str) -> DataFrame:
-    """The whole state table, or an empty frame when nothing was written yet."""
-    schema = STATE_SCHEMAS[name]
+def read_state(spark: SparkSession, state_dir: str, name: str, part: str = "") -> DataFrame:
+    """A state table, or an empty frame when nothing was written yet.
+
+    ``part`` names one partition folder (``run_id=7``): only that folder is
+    listed and read, however many runs the table holds.
+    """
+    schema, path = STATE_SCHEMAS[name], table_dir(state_dir, name)
     try:
-        return spark.read.schema(schema).parquet(table_dir(state_dir, name))
+        return spark.read.schema(schema).option("basePath", path).parquet(f"{path}/{part}")
     except AnalysisException as err:
         if "PATH_NOT_FOUND" not in str(err) and "Path does not exist" not in str(err):
             raise
@@ -80,7 +84,20 @@ def write_run(df: DataFrame, state_dir: str, name: str, run_id: int,
     parts = PARTITIONS.get(name, ("run_id",))
     (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .partitionBy(*parts).parquet(table_dir(state_dir, name)))
-    stored = read_state(df.sparkSession, state_dir, name).where(F.col("run_id") == run_id)
+    part = f"run_id={run_id}"
     if phase is not None and "phase" in schema.fieldNames():
-        stored = stored.where(F.col("phase") == phase)
-    return stored
+        part = f"{part}/phase={phase}"
+    return read_state(df.sparkSession, state_dir, name, part)
+
+
+def write_queue(failing: DataFrame, state_dir: str, run_id: int) -> None:
+    """Store the receipts still failing after a run, one attempt row each."""
+    rows = failing.withColumn("snapshot_run", F.lit(run_id).cast("bigint"))
+    (rows.select(*STATE_SCHEMAS["queue"].fieldNames())
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("snapshot_run").parquet(table_dir(state_dir, "queue")))
+
+
+def read_queue(spark: SparkSession, state_dir: str, run_id: int) -> DataFrame:
+    """The receipts that were still failing after a run."""
+    return read_state(spark, state_dir, "queue", f"snapshot_run={run_id}").drop("snapshot_run")

@@ -4,12 +4,14 @@ The stream's own progress (its checkpoint) replaces the number cursor, so
 late and backdated receipts are still delivered. Each micro-batch:
 
 1. appends its header rows to the stream's table of seen headers;
-2. takes the receipt numbers in the batch and picks, among all headers seen
-   so far for those numbers, the latest as representative; lines and
+2. takes the receipt numbers in the batch and those that earlier batches
+   failed to deliver, up to three attempts each, and picks, among all headers
+   seen so far for those numbers, the latest as representative; lines and
    tenders are narrowed to those receipts before any aggregation;
 3. validates and assembles their documents against the other tables as they
    stand, writes the outcome rows, the outbox and the attempt rows keyed by
-   batch id (a replayed batch replaces its own rows).
+   batch id (a replayed batch replaces its own rows);
+4. stores the receipts still failing, for the next batch to send again.
 
 A receipt saved again under a newer header is emitted again; readers take
 its last emission (:func:`latest_emissions`).
@@ -25,11 +27,12 @@ from tillsync.functions.columns import strip_edges
 from tillsync.job import job
 from tillsync.operators.documents import documents_for, payloads_for
 from tillsync.operators.headers import representative_headers
-from tillsync.operators.subset import receipt_subset
+from tillsync.operators.state import MAX_ATTEMPTS
+from tillsync.operators.subset import receipt_subset, with_numbers
 from tillsync.operators.validate import DEFAULT_CUTOFF, DEFAULT_PREFIXES, validated
 from tillsync.session import fresh_folder
 from tillsync.sinks.delivery import deliver
-from tillsync.sinks.state_tables import read_state, write_run
+from tillsync.sinks.state_tables import read_queue, read_state, write_queue, write_run
 from tillsync.sources.tables import SCHEMAS, Source
 from tillsync.streaming.sources import read_table_stream
 
@@ -37,7 +40,7 @@ RESULT_COLUMNS = ("receipt_no", "series", "seq", "status", "total_item", "total_
                   "loyalty_redemptions")
 
 
-def _batch_handler(src: Source, state_dir: str, transport, prefixes, cutoff):
+def _batch_handler(src: Source, state_dir: str, transport, prefixes, cutoff, max_attempts):
     seen_dir = f"{state_dir}/seen_headers"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -47,10 +50,10 @@ def _batch_handler(src: Source, state_dir: str, transport, prefixes, cutoff):
               .partitionBy("batch_id").parquet(seen_dir))
         seen = (spark.read.parquet(seen_dir).where(F.col("batch_id") <= batch_id)
                 .select(*SCHEMAS["voucher_headers"].fieldNames()))
-        numbers = batch.select(strip_edges("voucherno").alias("n")).distinct()
-        headers = seen.join(numbers, strip_edges(seen["voucherno"]) == numbers["n"],
-                            "left_semi")
-        hsrc = src.with_tables(voucher_headers=headers)
+        failing = read_queue(spark, state_dir, batch_id - 1)
+        numbers = batch.select(strip_edges("voucherno").alias("receipt_no")).unionByName(
+            failing.where(F.col("attempt") < max_attempts).select("receipt_no"))
+        hsrc = with_numbers(src.with_tables(voucher_headers=seen), numbers)
         bsrc = receipt_subset(hsrc, representative_headers(hsrc))
         v = validated(bsrc, prefixes, cutoff)
         # No number cursor here, so an unparsable sequence is no reason to hold a receipt.
@@ -59,10 +62,17 @@ def _batch_handler(src: Source, state_dir: str, transport, prefixes, cutoff):
         accepted = v.where(F.col("status") == "accepted").select("receipt_id")
         docs = documents_for(bsrc, representative_headers(bsrc)
                              .join(accepted, "receipt_id", "left_semi"))
-        outbox = write_run(payloads_for(bsrc, docs).withColumn("attempt", F.lit(1)),
-                           state_dir, "outbox", batch_id, phase="stream")
-        write_run(deliver(outbox, transport, batch_id, "stream"), state_dir, "attempts",
-                  batch_id, phase="stream")
+        due = (payloads_for(bsrc, docs)
+               .join(failing.select("receipt_no", F.col("attempt").alias("made")),
+                     "receipt_no", "left")
+               .withColumn("attempt", F.coalesce("made", F.lit(0)) + 1)
+               .where(F.col("attempt") <= max_attempts))
+        outbox = write_run(due, state_dir, "outbox", batch_id, phase="stream")
+        sent = write_run(deliver(outbox, transport, batch_id, "stream"), state_dir, "attempts",
+                         batch_id, phase="stream")
+        untouched = failing.join(sent, "receipt_no", "left_anti")
+        write_queue(untouched.unionByName(sent.where(F.col("outcome") == "failed").drop("phase")),
+                    state_dir, batch_id)
         ok = F.col("status") == "accepted"
         stats = docs.select("receipt_id", "total_item", "total_tax", "loyalty_redemptions")
         results = (v.join(stats, "receipt_id", "left")
@@ -79,12 +89,17 @@ def _batch_handler(src: Source, state_dir: str, transport, prefixes, cutoff):
 def start_voucher_sync_stream(src: Source, state_dir: str, checkpoint_dir: str,
                               transport=None, trigger: dict | None = None,
                               prefixes=DEFAULT_PREFIXES, cutoff=DEFAULT_CUTOFF,
-                              max_files_per_trigger: int | None = None):
-    """Start the stream; by default a micro-batch every five minutes."""
+                              max_files_per_trigger: int | None = None,
+                              max_attempts: int = MAX_ATTEMPTS):
+    """Start the stream; by default a micro-batch every five minutes.
+
+    Failed deliveries are sent again with the next batch that has new headers.
+    """
     stream = read_table_stream(src.spark, src.base_dir, "voucher_headers",
                                max_files_per_trigger)
     writer = (stream.writeStream
-              .foreachBatch(_batch_handler(src, state_dir, transport, prefixes, cutoff))
+              .foreachBatch(_batch_handler(src, state_dir, transport, prefixes, cutoff,
+                                           max_attempts))
               .option("checkpointLocation", checkpoint_dir))
     return writer.trigger(**(trigger or {"processingTime": "5 minutes"})).start()
 
