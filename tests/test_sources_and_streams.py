@@ -87,15 +87,16 @@ def test_jobs_run_on_landed_copies(spark, sf0001):
     assert a.count() == b.count() and a.exceptAll(b).count() == 0
 
 
-def test_stream_sends_failed_receipts_again_up_to_three_times(spark, sf0001):
+def test_stream_sends_failed_receipts_again_up_to_the_limit(spark, sf0001):
     source = Source(spark, sf0001)
     one = documents.receipt_documents(source).select("receipt_no").orderBy("receipt_no").first()[0]
     transport = ScriptedTransport({one: (None, "made-up outage")})
     state = tempfile.mkdtemp(prefix="stream-")
-    handle = sync_stream._batch_handler(source, state, transport, DEFAULT_PREFIXES, DEFAULT_CUTOFF, 3)
+    handle = sync_stream._batch_handler(source, state, transport, DEFAULT_PREFIXES,
+                                        DEFAULT_CUTOFF, 2)
     headers = source.voucher_headers
     handle(headers.where(headers.voucherno.contains(one)), 0)
-    for batch_id in range(1, 4):
+    for batch_id in (1, 2):
         handle(headers.limit(0), batch_id)
     sent = read_state(spark, state, "attempts").where(F.col("receipt_no") == one)
-    assert sorted((r.run_id, r.attempt) for r in sent.collect()) == [(0, 1), (1, 2), (2, 3)]
+    assert sorted((r.run_id, r.attempt) for r in sent.collect()) == [(0, 1), (1, 2)]
