@@ -1190,6 +1190,83 @@ SELECT q.receipt_no, q.next_attempt, t.receipt_no IS NOT NULL AS found, t.total_
 FROM q LEFT JOIN t USING (receipt_no)
 """
 
+CUSTOMER_PROFILE_BUILD = f"""
+WITH u AS (
+  SELECT *, CASE WHEN source = 'invoice' THEN CAST(receipt_id AS BIGINT) END AS invoice_id
+  FROM ({UNIFIED_RECEIPTS}) WHERE regexp_full_match(mobile, '[0-9]{{10}}')
+),
+named AS (
+  SELECT mobile, customer_name, row_number() OVER (
+           PARTITION BY mobile ORDER BY receipt_ts DESC NULLS LAST, source DESC,
+           invoice_id DESC, receipt_id DESC) AS n
+  FROM u WHERE customer_name <> ''
+),
+points AS (
+  SELECT {_trim('customermobile')} AS mobile, currentloyaltypoints AS points,
+         row_number() OVER (PARTITION BY {_trim('customermobile')}
+                            ORDER BY date DESC NULLS LAST, id DESC) AS n
+  FROM (SELECT DISTINCT * FROM sales_invoices) WHERE currentloyaltypoints IS NOT NULL
+)
+SELECT u.mobile, any_value(named.customer_name) AS full_name,
+       CAST(coalesce(any_value(points.points), 0) AS DECIMAL(19,4)) AS current_points,
+       CAST(sum(coalesce(total_amount, 0)) AS DECIMAL(29,4)) AS total_spent,
+       count(*) AS receipts, max(receipt_ts) AS last_purchase_at
+FROM u LEFT JOIN named ON named.mobile = u.mobile AND named.n = 1
+LEFT JOIN points ON points.mobile = u.mobile AND points.n = 1
+GROUP BY u.mobile
+"""
+
+DELIVERY_RECONCILIATION = f"""
+WITH held AS (
+  SELECT {_trim('receipt_no')} AS receipt_no, count(DISTINCT record_id) AS records,
+         min(received_at) AS first_at, list(record_id) AS ids
+  FROM delivered_receipts WHERE {_trim('receipt_no')} <> '' GROUP BY 1
+),
+logged AS (
+  SELECT {_trim('receipt_no')} AS receipt_no, count(DISTINCT record_id) AS records,
+         max(attempted_at) AS last_at, list(record_id) FILTER (record_id IS NOT NULL) AS ids
+  FROM delivery_attempts
+  WHERE outcome IN ('delivered', 'already_exists') AND {_trim('receipt_no')} <> '' GROUP BY 1
+)
+SELECT receipt_no,
+       CASE WHEN held.records IS NULL THEN 'missing_at_service'
+            WHEN logged.records IS NULL THEN 'not_logged'
+            WHEN logged.records > 0 AND NOT list_has_any(held.ids, logged.ids)
+              THEN 'record_mismatch'
+            ELSE 'matched' END AS status,
+       coalesce(held.records, 0) AS service_records,
+       coalesce(logged.records, 0) AS logged_records,
+       first_at AS first_received_at, last_at AS last_logged_at
+FROM held FULL OUTER JOIN logged USING (receipt_no)
+"""
+
+LOYALTY_REDEMPTION_RECONCILIATION = f"""
+WITH {_REP},
+asked AS (
+  SELECT {_trim('receipt_no')} AS receipt_no, count(*) AS requests,
+         sum(CASE WHEN regexp_full_match({_trim('points')}, '-?[0-9]+([.][0-9]{{1,4}})?')
+                  THEN CAST({_trim('points')} AS DECIMAL(29,4)) ELSE 0 END) AS points
+  FROM ({REQUEST_RESUBMISSION_DEDUP})
+  WHERE {_trim('kind')} = 'loyalty_redeem' AND {_trim('receipt_no')} <> ''
+    AND regexp_full_match({_trim('mobile')}, '[0-9]{{10}}')
+  GROUP BY 1
+),
+paid AS (
+  SELECT receipt_no, sum(coalesce(receiptamt, 0)) AS points
+  FROM rep JOIN tender_details t ON t.vchhdrguid = rep.receipt_id
+  JOIN pay_modes m ON m.qbguid = t.paymodeguid AND upper(m.paymodename) = 'POINTS'
+  GROUP BY 1
+)
+SELECT receipt_no,
+       CASE WHEN receipt_no NOT IN (SELECT receipt_no FROM rep) THEN 'unknown_receipt'
+            WHEN paid.points IS NULL THEN 'not_paid'
+            WHEN asked.requests IS NULL THEN 'not_requested' ELSE 'both' END AS status,
+       coalesce(asked.requests, 0) AS requests,
+       CAST(coalesce(asked.points, 0) AS DECIMAL(29,4)) AS points_requested,
+       CAST(coalesce(paid.points, 0) AS DECIMAL(29,4)) AS points_paid
+FROM asked FULL OUTER JOIN paid USING (receipt_no)
+"""
+
 # Every statement above, by the name of the query it states.
 BY_QUERY = {
     "representative_headers": REPRESENTATIVE_HEADERS,
@@ -1268,4 +1345,7 @@ BY_QUERY = {
     "voucher_catchup_once": VOUCHER_SYNC_RUN,
     "voucher_sync_restart": VOUCHER_SYNC_RESTART,
     "failed_receipt_retry_run": FAILED_RECEIPT_RETRY_RUN,
+    "customer_profile_build": CUSTOMER_PROFILE_BUILD,
+    "delivery_reconciliation": DELIVERY_RECONCILIATION,
+    "loyalty_redemption_reconciliation": LOYALTY_REDEMPTION_RECONCILIATION,
 }

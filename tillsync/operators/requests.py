@@ -13,8 +13,6 @@ from pyspark.sql import functions as F
 
 from tillsync.functions.columns import blank_to_null, is_ten_digit_mobile
 from tillsync.job import job
-from tillsync.operators.headers import representative_headers
-from tillsync.operators.invoices import distinct_invoices
 from tillsync.session import fresh_folder
 from tillsync.sinks.state_tables import write_run
 from tillsync.sources.tables import Source
@@ -123,56 +121,19 @@ def top_requesting_mobiles(src: Source, top: int = 10) -> DataFrame:
 
 # ---------------------------------------------------------------- enrichment
 
-def customer_profiles(src: Source) -> DataFrame:
-    """Customer profile per valid mobile, built from the sales tables.
-
-    Name: the smallest ledger name of the voucher parties holding that
-    mobile. Total spent: header totals of those parties' receipts plus the
-    grand totals of invoices carrying the mobile. Current points: the latest
-    invoice's current loyalty points for the mobile.
-    """
-    addr = (src.mailing_addresses
-            .select(F.col("linkguid").alias("party_id"), blank_to_null("mobileno").alias("mobile"))
-            .where(is_ten_digit_mobile("mobile")).distinct())
-    names = (addr.join(src.ledgers.select(F.col("qbguid").alias("party_id"),
-                                          F.col("ledgername").alias("name")), "party_id")
-             .groupBy("mobile").agg(F.min("name").alias("name")))
-    spent_v = (representative_headers(src).select("party_id", "total_amount")
-               .join(addr, "party_id")
-               .groupBy("mobile").agg(F.sum("total_amount").alias("spent_v")))
-    inv = (distinct_invoices(src)
-           .select(blank_to_null("customermobile").alias("mobile"), "date", "id",
-                   "grandtotal", "currentloyaltypoints", "customername")
-           .where(is_ten_digit_mobile("mobile")))
-    inv_agg = inv.groupBy("mobile").agg(
-        F.sum("grandtotal").alias("spent_i"),
-        F.max_by("currentloyaltypoints", F.struct("date", "id")).alias("points"),
-        F.min("customername").alias("inv_name"))
-    p = (names.join(spent_v, "mobile", "full_outer")
-              .join(inv_agg, "mobile", "full_outer"))
-    return p.select(
-        "mobile", F.coalesce("name", "inv_name").alias("name"),
-        F.coalesce("points", F.lit(0)).cast("decimal(19,4)").alias("current_points"),
-        (F.coalesce("spent_v", F.lit(0)) + F.coalesce("spent_i", F.lit(0)))
-         .cast("decimal(29,4)").alias("total_spent"))
-
-
-def loyalty_balances(src: Source) -> DataFrame:
-    """Redeemable points per valid mobile: current points of its latest invoice."""
-    inv = (distinct_invoices(src)
-           .select(blank_to_null("customermobile").alias("mobile"), "date", "id",
-                   "currentloyaltypoints")
-           .where(is_ten_digit_mobile("mobile")))
-    return inv.groupBy("mobile").agg(
-        F.max_by("currentloyaltypoints", F.struct("date", "id")).cast("decimal(19,4)")
-         .alias("redeemable_points"))
+def latest_per_mobile(rows: DataFrame, key: str, *values: str) -> DataFrame:
+    """Per trimmed mobile, its last updated row; ties go to the greatest key."""
+    return (rows.groupBy(blank_to_null("mobile").alias("mobile"))
+                .agg(F.max_by(F.struct(*values), F.struct("updated_at", key)).alias("v"))
+                .select("mobile", "v.*"))
 
 
 def enrich_with_profiles(requests: DataFrame, profiles: DataFrame) -> DataFrame:
     """Lookup requests with name ('-' when missing), points and spend (0 when missing)."""
     s = screen(requests).where(F.col("kind") == "customer_lookup")
-    p = profiles.select(F.col("mobile").alias("p_mobile"), "name", "current_points",
-                        "total_spent")
+    p = latest_per_mobile(profiles, "profile_id", "full_name", "current_points", "total_spent")
+    p = p.select(F.col("mobile").alias("p_mobile"), blank_to_null("full_name").alias("name"),
+                 "current_points", "total_spent")
     j = s.join(p, s["mobile"] == p["p_mobile"], "left")
     return j.select("request_id", "requested_at", "mobile", "accepted", "reason",
                     F.col("p_mobile").isNotNull().alias("found"),
@@ -186,7 +147,8 @@ def enrich_with_profiles(requests: DataFrame, profiles: DataFrame) -> DataFrame:
 def enrich_with_balances(requests: DataFrame, balances: DataFrame) -> DataFrame:
     """Loyalty requests with the redeemable points balance of their mobile (0 when missing)."""
     s = screen(requests).where(F.col("kind").isin(*LOYALTY_KINDS))
-    b = balances.select(F.col("mobile").alias("b_mobile"), "redeemable_points")
+    b = latest_per_mobile(balances, "balance_id", "redeemable_points")
+    b = b.withColumnRenamed("mobile", "b_mobile")
     j = s.join(b, s["mobile"] == b["b_mobile"], "left")
     return j.select("request_id", "requested_at", "kind", "mobile", "accepted", "reason",
                     F.col("b_mobile").isNotNull().alias("found"),
@@ -197,10 +159,10 @@ def enrich_with_balances(requests: DataFrame, balances: DataFrame) -> DataFrame:
 @job
 def profile_enrichment(src: Source) -> DataFrame:
     """Customer lookup requests enriched with the profile of their mobile."""
-    return enrich_with_profiles(src.portal_requests, customer_profiles(src))
+    return enrich_with_profiles(src.portal_requests, src.customer_profiles)
 
 
 @job
 def balance_enrichment(src: Source) -> DataFrame:
     """Loyalty requests enriched with the redeemable points of their mobile."""
-    return enrich_with_balances(src.portal_requests, loyalty_balances(src))
+    return enrich_with_balances(src.portal_requests, src.loyalty_balances)

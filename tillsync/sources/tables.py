@@ -66,6 +66,15 @@ SCHEMAS: dict[str, T.StructType] = {
         ("request_id", S), ("requested_at", TS), ("kind", S), ("coupon_code", S), ("mobile", S),
         ("purchase_amount", S), ("receipt_no", S), ("points", S), ("otp", S),
         ("reference_number", S)),
+    # What the remote service knows of customers, and how it answers posted receipts.
+    "customer_profiles": _schema(
+        ("profile_id", LONG), ("mobile", S), ("full_name", S), ("current_points", DEC),
+        ("total_spent", DEC), ("updated_at", TS)),
+    "loyalty_balances": _schema(
+        ("balance_id", LONG), ("mobile", S), ("redeemable_points", DEC), ("updated_at", TS)),
+    "service_responses": _schema(
+        ("response_id", LONG), ("receipt_no", S), ("attempt", INT), ("sent", T.BooleanType()),
+        ("status", INT), ("body", S), ("failure", S)),
 }
 
 VOUCHER_TABLES = ("voucher_headers", "ledgers", "mailing_addresses", "tender_details",
