@@ -22,7 +22,7 @@ def test_lookups_keep_one_row_an_invoice(spark):
         "customers": table("id long, name string", (7, "Asha")),
         "customers_addresses": table("customerid long, addressid long", (7, 70), (7, 71)),
         "addresses_contacts": table("addressid long, contactid long", (70, 1), (71, 2), (71, 3)),
-        "contacts": table("id long, mobilenumber string", (1, " "), (2, "9000000002"), (3, "9000000001")),
+        "contacts": table("id long, mobilenumber string", (1, "9000000002"), (2, "9000000001"), (3, None)),
         "salesinvoices_businesslocations": table("salesinvoiceid long, businesslocationid long",
                                                  (1, 5), (2, 5)),
         "businesslocations": table("id long, locationname string, documentprefix string",
@@ -30,18 +30,20 @@ def test_lookups_keep_one_row_an_invoice(spark):
         "salesinvoices_cashregisters": table("salesinvoiceid long, cashregisterid long", (2, 3)),
         "cashregisters": table("id long, registernumber string", (3, "R3")),
         "salesinvoices_coupons": table("salesinvoiceid long, couponid long", (1, 1), (1, 2)),
-        "coupons": table("id long, couponnumber string", (1, None), (2, "C2")),
+        "coupons": table("id long, couponnumber string", (1, "C9"), (2, "C2")),
         "couponusagehistories_salesinvoices": table(
             "salesinvoiceid long, couponusagehistoryid long", (1, 4)),
         "couponusagehistories": table("id long, discountamount decimal(19,4)", (4, None)),
-        "storecredittransactions": table("documentidnumber long, debitamount int", (2, 25)),
-        "loyaltytransactions": table("documentidnumber long, expirydate timestamp", (9, None)),
+        "storecredittransactions": table("id long, documentidnumber long, debitamount int",
+                                         (8, 2, 25), (9, 2, 70), (7, 3, 1)),
+        "loyaltytransactions": table("id long, documentidnumber long, expirydate timestamp",
+                                     (1, 9, None)),
     }
     built = sales_invoices(tables)
     assert built.schema == SCHEMAS["sales_invoices"]
     shown = built.select("id", "customername", "customermobile", "locationname", "registernumber",
                          "couponnumber", "coupondiscount", "storecreditused").orderBy("id")
     assert [tuple(r) for r in shown.collect()] == [
-        (1, "Asha", "9000000001", "Main", None, "C2", None, None),
+        (1, "Asha", "9000000002", "Main", None, "C9", None, None),
         (2, None, None, "Main", "R3", None, None, 25)]
     assert invoices.invoice_measures(Source(spark, tables={"sales_invoices": built})).count() == 2

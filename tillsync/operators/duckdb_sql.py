@@ -1174,7 +1174,7 @@ WITH {_REP}, {_FLAGS}, {_SYNC_EXTRACT},
 top AS (SELECT series, max(seq) AS seq FROM ext WHERE series IS NOT NULL GROUP BY 1),
 cur AS (
   SELECT coalesce(cr.series, top.series) AS series,
-         greatest(cr.stored_seq, top.seq) AS cursor_seq
+         greatest(cr.cursor_seq, top.seq) AS cursor_seq
   FROM cr FULL OUTER JOIN top ON cr.series = top.series
 )
 SELECT e.receipt_no, CAST(1 AS BIGINT) AS outbox_rows, CAST(1 AS BIGINT) AS attempt_rows,
@@ -1267,6 +1267,61 @@ SELECT receipt_no,
 FROM asked FULL OUTER JOIN paid USING (receipt_no)
 """
 
+# The receiving service's recorded answers as attempt outcomes.
+_ANSWERS = """
+answers AS (
+  SELECT receipt_no, attempt,
+         CASE WHEN NOT sent OR status IS NULL OR status NOT BETWEEN 200 AND 299 THEN 'failed'
+              WHEN body LIKE '%"message":"Receipt Already Exist"%' THEN 'already_exists'
+              ELSE 'delivered' END AS outcome,
+         CASE WHEN NOT sent THEN 'request' WHEN status IS NULL THEN 'network'
+              WHEN status NOT BETWEEN 200 AND 299 THEN 'api' END AS error_class,
+         CASE WHEN status BETWEEN 200 AND 299
+              THEN nullif(regexp_extract(body, '"recordId":"([0-9a-f]+)"', 1), '') END AS record_id
+  FROM service_responses
+)
+"""
+
+VOUCHER_SYNC_SECOND_RUN = f"""
+WITH {_REP}, {_FLAGS}, {_SYNC_EXTRACT}, {_ANSWERS},
+queued AS (SELECT receipt_no, next_attempt AS attempt FROM ({RETRY_QUEUE})
+           WHERE receipt_no IN (SELECT receipt_no FROM rep)),
+first_run AS (
+  SELECT * FROM queued UNION ALL
+  SELECT receipt_no, 1 FROM ext
+  WHERE status = 'accepted' AND receipt_no NOT IN (SELECT receipt_no FROM queued)
+),
+due AS (
+  SELECT f.receipt_no, f.attempt + 1 AS attempt
+  FROM first_run f ASOF LEFT JOIN answers a
+    ON a.receipt_no = f.receipt_no AND f.attempt >= a.attempt
+  WHERE coalesce(a.outcome, 'failed') = 'failed' AND f.attempt < 3
+    AND f.receipt_no NOT IN (SELECT receipt_no FROM ({DEAD_LETTERS}))
+),
+top AS (SELECT series, max(seq) AS seq FROM rep WHERE series IS NOT NULL GROUP BY 1)
+SELECT due.receipt_no, due.attempt, coalesce(a.outcome, 'failed') AS outcome,
+       CASE WHEN a.outcome IS NULL THEN 'network' ELSE a.error_class END AS error_class,
+       t.total_item, t.total_tax, greatest(cr.cursor_seq, top.seq) AS cursor_seq
+FROM due ASOF LEFT JOIN answers a ON a.receipt_no = due.receipt_no AND due.attempt >= a.attempt
+JOIN rep ON rep.receipt_no = due.receipt_no
+LEFT JOIN ({RECEIPT_TOTALS}) t ON t.receipt_no = due.receipt_no
+LEFT JOIN cr ON cr.series = rep.series LEFT JOIN top ON top.series = rep.series
+"""
+
+VOUCHER_SYNC_STREAM_RETRIES = f"""
+WITH {_ANSWERS},
+due AS (SELECT receipt_no, total_tax, unnest([1, 2, 3]) AS attempts FROM ({RECEIPT_DOCUMENTS})),
+posts AS (
+  SELECT due.receipt_no, attempts, coalesce(a.outcome, 'failed') AS outcome,
+         CASE WHEN a.outcome IS NULL THEN 'network' ELSE a.error_class END AS error_class,
+         a.record_id, total_tax
+  FROM due ASOF LEFT JOIN answers a
+    ON a.receipt_no = due.receipt_no AND due.attempts >= a.attempt
+)
+SELECT * FROM posts WHERE outcome <> 'failed' OR attempts = 3
+QUALIFY row_number() OVER (PARTITION BY receipt_no ORDER BY attempts) = 1
+"""
+
 # Every statement above, by the name of the query it states.
 BY_QUERY = {
     "representative_headers": REPRESENTATIVE_HEADERS,
@@ -1348,4 +1403,6 @@ BY_QUERY = {
     "customer_profile_build": CUSTOMER_PROFILE_BUILD,
     "delivery_reconciliation": DELIVERY_RECONCILIATION,
     "loyalty_redemption_reconciliation": LOYALTY_REDEMPTION_RECONCILIATION,
+    "voucher_sync_second_run": VOUCHER_SYNC_SECOND_RUN,
+    "voucher_sync_stream_retries": VOUCHER_SYNC_STREAM_RETRIES,
 }

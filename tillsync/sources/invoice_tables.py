@@ -3,8 +3,9 @@
 The database keeps customers, stores, registers, coupons, store credit and
 loyalty points apart from the invoices, tied to them by link tables. Every
 lookup is reduced to one row an invoice before it is joined, so an invoice
-stays one row however many contacts or coupons it has. An invoice without a
-customer, or without any other of these, stays with nulls.
+stays one row however many contacts or coupons it has: the linked row with the
+smallest id counts. An invoice without a customer, or without any other of
+these, stays with nulls.
 """
 
 from __future__ import annotations
@@ -12,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillsync.functions.columns import blank_to_null
 from tillsync.sources.tables import SCHEMAS
 
 # Link table, its key to the linked table, the linked table, and the columns taken from there.
@@ -34,21 +34,20 @@ TRANSACTIONS = (
 )
 
 
-def _one_each(rows: DataFrame, invoice: str, columns: dict[str, str]) -> DataFrame:
-    """Per invoice, its greatest row of values; values come before nulls."""
+def _first_each(rows: DataFrame, owner: str, key: str, columns: dict[str, str]) -> DataFrame:
+    """Per owner, the values of its row with the smallest key."""
     values = F.struct(*[F.col(c).alias(name) for c, name in columns.items()])
-    return (rows.groupBy(F.col(invoice).alias("id")).agg(F.max(values).alias("v"))
+    return (rows.groupBy(F.col(owner).alias("id")).agg(F.min_by(values, key).alias("v"))
                 .select("id", "v.*"))
 
 
 def customers_with_mobile(tables: dict[str, DataFrame]) -> DataFrame:
-    """Customers with the smallest usable mobile among the contacts of their addresses."""
+    """Customers with the mobile of the first contact among their addresses."""
     contacts = tables["contacts"].select(F.col("id").alias("contactid"), "mobilenumber")
-    mobiles = (tables["customers_addresses"].select("customerid", "addressid")
+    reached = (tables["customers_addresses"].select("customerid", "addressid")
                .join(tables["addresses_contacts"].select("addressid", "contactid"), "addressid")
-               .join(contacts, "contactid")
-               .groupBy(F.col("customerid").alias("id"))
-               .agg(F.min(blank_to_null("mobilenumber")).alias("mobilenumber")))
+               .join(contacts, "contactid"))
+    mobiles = _first_each(reached, "customerid", "contactid", {"mobilenumber": "mobilenumber"})
     return tables["customers"].select("id", "name").join(mobiles, "id", "left")
 
 
@@ -64,8 +63,8 @@ def sales_invoices(tables: dict[str, DataFrame]) -> DataFrame:
     for link, key, name, columns in LINKED:
         target = tables[name].select(F.col("id").alias(key), *columns)
         rows = tables[link].select("salesinvoiceid", key).join(target, key)
-        found = found.join(_one_each(rows, "salesinvoiceid", columns), "id", "left")
+        found = found.join(_first_each(rows, "salesinvoiceid", key, columns), "id", "left")
     for name, columns in TRANSACTIONS:
-        found = found.join(_one_each(tables[name], "documentidnumber", columns), "id", "left")
+        found = found.join(_first_each(tables[name], "documentidnumber", "id", columns), "id", "left")
     return found.select(*[F.col(f.name).cast(f.dataType)
                           for f in SCHEMAS["sales_invoices"].fields])

@@ -62,11 +62,16 @@ def _batch_handler(src: Source, state_dir: str, transport, prefixes, cutoff, max
         accepted = v.where(F.col("status") == "accepted").select("receipt_id")
         docs = documents_for(bsrc, representative_headers(bsrc)
                              .join(accepted, "receipt_id", "left_semi"))
-        due = (payloads_for(bsrc, docs)
-               .join(failing.select("receipt_no", F.col("attempt").alias("made")),
+        # A document is posted once, and again while it fails; a new header starts over.
+        posts = (read_state(spark, state_dir, "outbox").where(F.col("run_id") < batch_id)
+                 .join(numbers, "receipt_no", "left_semi").groupBy("receipt_no")
+                 .agg(F.max_by(F.struct("receipt_id", "attempt"), "run_id").alias("last")))
+        again = F.coalesce(F.col("last.receipt_id") == F.col("receipt_id"), F.lit(False))
+        due = (payloads_for(bsrc, docs).join(posts, "receipt_no", "left")
+               .join(failing.select("receipt_no", F.lit(True).alias("failing")),
                      "receipt_no", "left")
-               .withColumn("attempt", F.coalesce("made", F.lit(0)) + 1)
-               .where(F.col("attempt") <= max_attempts))
+               .withColumn("attempt", F.when(again, F.col("last.attempt") + 1).otherwise(1))
+               .where(~again | (F.col("failing") & (F.col("attempt") <= max_attempts))))
         outbox = write_run(due, state_dir, "outbox", batch_id, phase="stream")
         sent = write_run(deliver(outbox, transport, batch_id, "stream"), state_dir, "attempts",
                          batch_id, phase="stream")
@@ -93,10 +98,14 @@ def start_voucher_sync_stream(src: Source, state_dir: str, checkpoint_dir: str,
                               max_attempts: int = MAX_ATTEMPTS):
     """Start the stream; by default a micro-batch every five minutes.
 
-    Failed deliveries are sent again with the next batch that has new headers.
+    Failed deliveries are sent again with the next batch. A clock that adds no
+    rows makes one due at every trigger, also when no headers arrive.
     """
-    stream = read_table_stream(src.spark, src.base_dir, "voucher_headers",
-                               max_files_per_trigger)
+    headers = read_table_stream(src.spark, src.base_dir, "voucher_headers",
+                                max_files_per_trigger)
+    clock = src.spark.readStream.format("rate").load().where(F.lit(False))
+    stream = headers.unionByName(clock.select(*[
+        F.lit(None).cast(f.dataType).alias(f.name) for f in SCHEMAS["voucher_headers"].fields]))
     writer = (stream.writeStream
               .foreachBatch(_batch_handler(src, state_dir, transport, prefixes, cutoff,
                                            max_attempts))
