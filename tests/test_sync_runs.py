@@ -60,7 +60,7 @@ def test_failures_are_retried_and_never_get_a_fourth_attempt(spark, sf0001):
 def test_already_exists_is_final(spark, sf0001):
     src = Source(spark, sf0001)
     one = documents.receipt_documents(src).select("receipt_no").orderBy("receipt_no").first()[0]
-    transport = ScriptedTransport({one: (409, '{"message": "Receipt Already Exist"}')})
+    transport = ScriptedTransport({one: (200, '{"message": "Receipt Already Exist"}')})
     state = tempfile.mkdtemp(prefix="exists-")
     sync.voucher_sync(src, state, transport=transport)
     row = read_state(spark, state, "attempts").where(F.col("receipt_no") == one).first()
