@@ -157,6 +157,17 @@ def test_packing_and_token_files_hold_every_id(spark):
         assert [r.doc_id for r in token_files.read_tokens(manifest, [12]).collect()] == [12]
 
 
+@pytest.mark.parametrize("low, high, pieces", [(900, 1100, 600), (600, 700, 900), (1, 2047, 300)])
+def test_packing_opens_no_window_too_many(low, high, pieces):
+    sizes = np.random.default_rng(1).integers(low, high + 1, pieces)
+    fewest = -(-sizes.sum() // 2048)
+    while np.bincount(packing.difference(sizes, fewest), sizes).max() > 2048:
+        fewest += 1
+    windows = packing.pack(sizes, 2048)
+    assert len(windows) == fewest and max(sizes[w].sum() for w in windows) <= 2048
+    assert sorted(np.concatenate(windows)) == list(range(pieces))
+
+
 def test_archives_refer_to_the_smallest_page(spark):
     warc.register(spark)
     folder = fresh_folder(spark, "warc")

@@ -15,6 +15,7 @@ columns are ignored whatever their names.
 from __future__ import annotations
 
 import heapq
+from bisect import insort
 from collections.abc import Iterator
 
 import numpy as np
@@ -32,46 +33,57 @@ GROUP_PIECES, GROUP_TOKENS, ENCODE_ROWS = 2048, 8_000_000, 1000
 
 def difference(sizes: np.ndarray, n_windows: int) -> np.ndarray:
     """The window of each piece, of ``n_windows`` with near-equal sums, by multiway differencing."""
-    # A partition: its filled windows' sums, falling, and their numbers. The rest are empty.
-    heap = [(-int(s), i, np.array([s]), np.array([i])) for i, s in enumerate(sizes)]
+    # A partition: its filled windows as (negative sum, number), fullest first. The rest are empty.
+    heap = [(-s, i, [(-s, i)]) for i, s in enumerate(sizes.tolist())]
     heapq.heapify(heap)
     made, joined, count = len(heap), [], len(sizes)
     while len(heap) > 1:
-        _, _, a, in_a = heapq.heappop(heap)
-        _, _, b, in_b = heapq.heappop(heap)
+        b, a = sorted((heapq.heappop(heap)[2], heapq.heappop(heap)[2]), key=len)
         # The k-th largest window of a meets the k-th smallest of b; empty ones count as smallest.
-        shared = max(0, len(a) + len(b) - n_windows)
-        met, rest = len(a) - shared, len(b) - shared
-        sums = np.concatenate((a[:met], a[met:] + b[rest:][::-1], b[:rest]))
-        both = np.arange(count, count + shared)
-        joined.append((both, in_a[met:], in_b[rest:][::-1]))
-        count += shared
-        order = np.argsort(-sums, kind="stable")
-        sums, windows = sums[order], np.concatenate((in_a[:met], both, in_b[:rest]))[order]
-        spread = int(sums[0] - (sums[-1] if len(sums) == n_windows else 0))
-        heapq.heappush(heap, (-spread, made, sums, windows))
+        alone = min(len(b), n_windows - len(a))
+        met = len(a) - (len(b) - alone)
+        new = b[:alone]
+        for (s, i), (t, j) in zip(a[met:], reversed(b[alone:]), strict=True):
+            joined.append((count, i, j))
+            new.append((s + t, count))
+            count += 1
+        del a[met:]
+        if len(new) == 1:
+            insort(a, new[0])
+        else:
+            a += new
+            a.sort()
+        heapq.heappush(heap, (a[0][0] - (a[-1][0] if len(a) == n_windows else 0), made, a))
         made += 1
-    window = np.zeros(count, np.int64)
-    if heap:
-        window[heap[0][3]] = np.arange(len(heap[0][3]))
+    window = [0] * count
+    for k, (_, i) in enumerate(heap[0][2] if heap else ()):
+        window[i] = k
     for both, left, right in reversed(joined):  # from merged windows down to the pieces
         window[left] = window[right] = window[both]
-    return window[:len(sizes)]
+    return np.array(window[:len(sizes)], np.int64)
 
 
 def pack(sizes: np.ndarray, capacity: int) -> list[np.ndarray]:
-    """Near-equal windows within the capacity, as few as differencing finds."""
+    """Near-equal windows within the capacity; differencing into one window fewer exceeds it."""
     total = int(sizes.sum())
     n_windows = max(1, -(-total // capacity))
-    while True:
+    failed, fits, packed = n_windows - 1, None, None
+    while fits is None or fits - failed > 1:
         window = difference(sizes, n_windows)
         fullest = int(np.bincount(window, sizes).max())
         if fullest <= capacity:
-            order = np.argsort(window, kind="stable")
-            return np.split(order, np.flatnonzero(np.diff(window[order])) + 1)
-        # Room for the fullest window's surplus over the mean in every window.
-        room = capacity - (fullest - total // n_windows)
-        n_windows = max(n_windows + 1, -(-total // room) if room > 0 else 0)
+            fits, packed = n_windows, window
+        else:
+            failed = n_windows
+        if fits is None:
+            # Room for the fullest window's surplus over the mean in every window. That may
+            # be too many, so the counts in between are bisected; one window a piece always fits.
+            room = capacity - (fullest - total // n_windows)
+            n_windows = min(len(sizes), max(n_windows + 1, -(-total // room) if room > 0 else 0))
+        else:
+            n_windows = (failed + fits) // 2
+    order = np.argsort(packed, kind="stable")
+    return np.split(order, np.flatnonzero(np.diff(packed[order])) + 1)
 
 
 def _packed(pieces: list[tuple], capacity: int, first: int) -> tuple[list[tuple], int]:
