@@ -10,8 +10,8 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from tillsync.llm import (decontaminate, line_dedup, near_duplicates, packing, quality, secrets_scan,
-                          substring_dedup, suffix_dedup, token_files, tokens, warc)
+from tillsync.llm import (decontaminate, line_dedup, near_duplicates, packing, quality, repeats,
+                          secrets_scan, substring_dedup, suffix_dedup, token_files, tokens, warc)
 from tillsync.session import fresh_folder
 
 ODD = [(1, None), (2, ""), (3, " \n\t"), (3, " \n\t"), (None, "a b c"), (4, "é " * 3000)]
@@ -36,10 +36,12 @@ def passages(seed: int) -> list[tuple]:
     return rows + ODD[:3]
 
 
+@pytest.mark.parametrize("stretch", [repeats.STRETCH, 30])
 @pytest.mark.parametrize("seed", range(3))
-def test_repeated_words_and_bytes(spark, seed):
+def test_repeated_words_and_bytes(spark, seed, stretch):
     rows, seen, counts = passages(seed), set(), Counter()
-    found = {r.doc_id: r for r in substring_dedup.drop_repeated_words(frame(spark, rows), 5).collect()}
+    found = {r.doc_id: r for r in
+             substring_dedup.drop_repeated_words(frame(spark, rows), 5, stretch).collect()}
     for doc_id, text in sorted(rows):
         words = (text or "").encode().split()
         gone = [False] * len(words)
@@ -53,7 +55,7 @@ def test_repeated_words_and_bytes(spark, seed):
     texts = {i: (t or "").encode() for i, t in rows}
     for t in texts.values():
         counts.update(t[at:at + 12] for at in range(len(t) - 11))
-    for row in suffix_dedup.drop_repeated_bytes(frame(spark, rows), 12).collect():
+    for row in suffix_dedup.drop_repeated_bytes(frame(spark, rows), 12, stretch).collect():
         text, gone = texts[row.doc_id], set()
         for at in range(len(text) - 11):
             if counts[text[at:at + 12]] > 1:
@@ -62,6 +64,14 @@ def test_repeated_words_and_bytes(spark, seed):
         assert row.n_spans == sum(i - 1 not in gone for i in gone)
 
 
+def test_a_passage_is_found_far_into_a_long_text(spark):
+    text = np.random.default_rng(4).integers(97, 123, (1 << 24) + 5000, np.uint8)
+    text[-3000:-2000] = text[500:1500]
+    docs = frame(spark, [(1, text.tobytes())], "doc_id long, text binary")
+    row = suffix_dedup.drop_repeated_bytes(docs).drop("kept_bytes").first()
+    assert (row.n_removed, row.n_spans) == (2000, 2)
+
+
 def test_shared_lines_stay_in_the_largest_document(spark):
     line = "A line of forty characters or more, shared by all"
     rows = [(i, f"own {i}\n  {line.upper() if i % 2 else line}\t\n") for i in range(6)] + ODD

@@ -29,6 +29,9 @@ from tillsync.llm.common import stored, text_key
 OPEN, REPEATED, CHECK = 0, 1, 2
 #: Elements hashed at once, and hulls of a core that one task sends on.
 SHARD, HULLS_SENT = 1 << 21, 8
+#: Bits of a key that hold an element's place, and elements whose runs are found at once.
+PLACE_BITS = 24
+STRETCH = 1 << PLACE_BITS
 COLUMNS = ("core", "hull", "doc", "copy", "at", "n", "many", "state")
 ROWS = ("core long, hull long, doc long, copy long, at long, n int, many boolean, state int")
 BASE, ODD = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
@@ -89,7 +92,7 @@ def _runs(values: np.ndarray, ends: np.ndarray, size: int, gram: int, cut: int)
         return none, none, none, none
     at = np.arange(n - gram + 1)
     # The smallest gram of each window, the first of equal ones: the place fills the low bits.
-    low = np.uint64((1 << 24) - 1)
+    low = np.uint64((1 << PLACE_BITS) - 1)
     keys = (hashes.of(at, at + gram) & ~low) | at.astype(np.uint64)
     width, reach = size - gram + 1, 1
     while reach * 2 <= width:
@@ -118,6 +121,17 @@ def _runs(values: np.ndarray, ends: np.ndarray, size: int, gram: int, cut: int)
     return first, last - first + 1, core.view(np.int64), hull.view(np.int64)
 
 
+def _runs_in_stretches(values: np.ndarray, ends: np.ndarray, size: int, gram: int, cut: int,
+                       stretch: int) -> list[np.ndarray]:
+    """Runs of joined documents of any length; a run cut by a stretch's end is as one cut by a text's."""
+    found, step = [], stretch - size + 1  # every window lies in one stretch
+    for at in range(0, max(1, len(values) - size + 1), step):
+        part = values[at:at + stretch]
+        first, *others = _runs(part, np.minimum(ends[at:at + stretch] - at, len(part)), size, gram, cut)
+        found.append((first + at, *others))
+    return [np.concatenate(c) for c in zip(*found, strict=True)]
+
+
 def settle(rows: dict[str, np.ndarray], keep_first: bool, here: bool) -> dict[str, np.ndarray]:
     """Settle runs by their cores and hulls; ``here``: other tasks may hold more of them.
 
@@ -209,10 +223,11 @@ def _by_document(rows: DataFrame) -> DataFrame:
 
 
 def repeated_windows(docs: DataFrame, elements: Callable, size: int, gram: int, cut: int,
-                     keep_first: bool) -> DataFrame:
+                     keep_first: bool, stretch: int = STRETCH) -> DataFrame:
     """All documents as ``doc``, ``copy`` and ``text`` (bytes) with the ``runs`` of windows that repeat.
 
-    ``keep_first`` leaves out a window's first occurrence, by ``doc_id`` and place.
+    ``keep_first`` leaves out a window's first occurrence, by ``doc_id`` and place. ``stretch``, from
+    ``size`` to ``STRETCH`` elements, bounds how much of a long text is searched at once.
     """
     source = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1)).alias("doc"),
                          text_key().alias("copy"),
@@ -230,7 +245,8 @@ def repeated_windows(docs: DataFrame, elements: Callable, size: int, gram: int,
             ids = {c: batch.column(c).to_numpy() for c in ("doc", "copy")}
             for low, _, values, counts in joined(batch):
                 ends = np.cumsum(counts)
-                first, n, core, hull = _runs(values, np.repeat(ends, counts), size, gram, cut)
+                first, n, core, hull = _runs_in_stretches(values, np.repeat(ends, counts), size, gram,
+                                                          cut, stretch)
                 yield from local(ids, low, ends - counts, ends, first, n, core, hull)
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -15,12 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsync.llm.common import map_batches, table
-from tillsync.llm.repeats import covered, repeated_windows, word_elements
+from tillsync.llm.repeats import STRETCH, covered, repeated_windows, word_elements
 
 
-def drop_repeated_words(docs: DataFrame, size: int = 20) -> DataFrame:
+def drop_repeated_words(docs: DataFrame, size: int = 20, stretch: int = STRETCH) -> DataFrame:
     """``doc_id``, ``n_words``, ``n_removed`` and ``kept_text``, the other words joined by spaces."""
-    found = repeated_windows(docs, word_elements, size, gram=2, cut=size // 2, keep_first=True)
+    found = repeated_windows(docs, word_elements, size, gram=2, cut=size // 2, keep_first=True,
+                             stretch=stretch)
 
     def rows(batch: pa.RecordBatch) -> pa.RecordBatch:
         out = []

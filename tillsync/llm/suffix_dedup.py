@@ -17,13 +17,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsync.llm.common import map_batches, table
-from tillsync.llm.repeats import byte_elements, covered, repeated_windows
+from tillsync.llm.repeats import STRETCH, byte_elements, covered, repeated_windows
 
 
-def drop_repeated_bytes(docs: DataFrame, size: int = 400) -> DataFrame:
+def drop_repeated_bytes(docs: DataFrame, size: int = 400, stretch: int = STRETCH) -> DataFrame:
     """``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` (removed runs) and ``kept_bytes``."""
     found = repeated_windows(docs, byte_elements, size, gram=max(1, size // 25),
-                             cut=max(1, size // 3), keep_first=False)
+                             cut=max(1, size // 3), keep_first=False, stretch=stretch)
 
     def rows(batch: pa.RecordBatch) -> pa.RecordBatch:
         out = []
