@@ -104,6 +104,23 @@ def test_near_duplicates_match_all_pairs(spark):
     assert Counter(tuple(r) for r in found) == Counter((i, len(sets[i]), root[i]) for i, _ in rows)
 
 
+def test_one_row_of_each_component_stays(spark):
+    texts = [" ".join(f"{name}{i}" for i in range(60)) for name in "abcd"]
+    near = [t + " more" for t in texts]
+    rows = [(1, texts[0]), (1, texts[0]), (2, near[0]),  # a repeated row and a near copy
+            (None, texts[1]), (None, near[1]), (None, texts[2]),  # near copies without ids
+            (3, near[3]), (4, texts[3]), (4, "an id used again " * 9),
+            (5, ""), (5, ""), (6, None)]  # linked with nothing
+    docs = frame(spark, rows).selectExpr("*", "1 AS at")
+    kept = near_duplicates.keep_one_of_each(docs)
+    assert kept.columns == docs.columns
+    found = Counter((r.doc_id, r.text) for r in kept.collect())
+    without_id = [t for i, t in found if i is None]
+    assert len(without_id) == 2 and texts[2] in without_id
+    assert {k: n for k, n in found.items() if k[0]} == {
+        rows[0]: 1, rows[6]: 1, rows[8]: 1, rows[9]: 2, rows[11]: 1}
+
+
 def test_quality_keeps_clean_documents_and_drops_symbols(spark):
     clean = " ".join(f"word{i}" for i in range(80))
     rows = [(i, clean, None if i == 3 else "good") for i in range(20)]

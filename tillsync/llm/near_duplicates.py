@@ -225,11 +225,20 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
 
 
 def keep_one_of_each(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
-    """The documents with all their columns, without all but the smallest id of each component."""
-    extra = (near_duplicates(docs, size, percent).where("doc_id <> component_id")
-             .select(F.col("doc_id").alias("id")).distinct())
-    rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"))
-    return rows.join(extra, F.col("row.doc_id") == F.col("id"), "left_anti").select("row.*")
+    """One row of each component with all its columns: the one with the smallest ``doc_id``.
+
+    Rows are told apart by a number of their own, so an id may be null, repeated or used for several
+    texts. Null ids come last; between equal ids the text's hash and the row's number decide.
+    """
+    rows = stored(docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"),
+                              F.monotonically_increasing_id().alias("at")), "numbered")
+    found = near_duplicates(rows.select(F.col("at").alias("doc_id"), F.col("row.text").alias("text")),
+                            size, percent)
+    rank = rows.select("at", F.struct(F.col("row.doc_id").isNull().alias("last"), "row.doc_id",
+                                      F.xxhash64("row.text").alias("copy"), "at").alias("rank"))
+    kept = (found.join(rank, found["doc_id"] == rank["at"]).groupBy("component_id")
+            .agg(F.min("rank").alias("rank")).select("rank.at"))
+    return rows.join(kept, "at", "left_semi").select("row.*")
 
 
 def near_duplicate_report(spark: SparkSession, base_dir: str) -> DataFrame:
