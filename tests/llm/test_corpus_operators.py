@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import io
 import random
 import re
 import zlib
@@ -195,6 +196,13 @@ def test_packing_opens_no_window_too_many(low, high, pieces):
     assert sorted(np.concatenate(windows)) == list(range(pieces))
 
 
+def test_token_files_refuse_ids_that_do_not_fit():
+    writer = token_files.TokenFileWriter(io.BytesIO(), 2)
+    writer.add(1, np.array([65_535], np.uint32))
+    with pytest.raises(ValueError, match="65536"):
+        writer.add(2, np.array([5, 65_536], np.uint32))
+
+
 def test_archives_refer_to_the_smallest_page(spark):
     warc.register(spark)
     folder = fresh_folder(spark, "warc")

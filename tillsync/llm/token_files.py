@@ -57,6 +57,8 @@ class TokenFileWriter:
         self.doc_ids, self.sizes, self.frame_of = [], [], []
 
     def add(self, doc_id, ids: np.ndarray) -> None:
+        if len(ids) and int(ids.max()) > np.iinfo(self.type).max:
+            raise ValueError(f"id {ids.max()} does not fit in {self.type.itemsize} bytes")
         self.doc_ids.append(doc_id)
         self.sizes.append(len(ids))
         self.frame_of.append(len(self.frames))
