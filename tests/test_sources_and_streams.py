@@ -95,8 +95,8 @@ def test_stream_sends_failed_receipts_again_up_to_the_limit(spark, sf0001):
     handle = sync_stream._batch_handler(source, state, transport, DEFAULT_PREFIXES,
                                         DEFAULT_CUTOFF, 2)
     headers = source.voucher_headers
-    handle(headers.where(headers.voucherno.contains(one)), 0)
+    handle(sync_stream.latest_headers(headers.where(headers.voucherno.contains(one))), 0)
     for batch_id in (1, 2):
-        handle(headers.limit(0), batch_id)
+        handle(sync_stream.latest_headers(headers.limit(0)), batch_id)
     sent = read_state(spark, state, "attempts").where(F.col("receipt_no") == one)
     assert sorted((r.run_id, r.attempt) for r in sent.collect()) == [(0, 1), (1, 2)]

@@ -153,12 +153,13 @@ def _with_cursor(src: Source, cursors: DataFrame | None) -> DataFrame:
              .drop("c_series"))
 
 
-def headers_after_cursor(src: Source, cursors: DataFrame,
-                         include_uncovered: bool = True) -> DataFrame:
+def headers_after_cursor(src: Source, cursors: DataFrame, include_uncovered: bool = True,
+                         waiting: DataFrame | None = None) -> DataFrame:
     """Raw header rows whose number is new for its series' cursor.
 
     Numbers of a series without a cursor (or without a series) are kept when
-    ``include_uncovered`` is true; an unparsable sequence is always kept.
+    ``include_uncovered`` is true; an unparsable sequence is always kept, and
+    so are the numbers in ``waiting``, which an earlier run has held back.
 
     The test depends only on the receipt number, so it is applied to header
     rows before any grouping: the representative of a number is unchanged,
@@ -172,6 +173,10 @@ def headers_after_cursor(src: Source, cursors: DataFrame,
     covered = F.col("c_series").isNotNull()
     keep = ((covered & (F.col("seq").isNull() | (F.col("seq") > F.col("cursor_seq"))))
             | (~covered & F.lit(bool(include_uncovered))))
+    if waiting is not None:
+        held_back = waiting.select(F.col("receipt_no").alias("w")).distinct()
+        parts = parts.join(held_back, parts["receipt_no"] == held_back["w"], "left")
+        keep = keep | F.col("w").isNotNull()
     return parts.where(keep).select(*h.columns)
 
 

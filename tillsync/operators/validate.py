@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillsync.functions.columns import (blank_to_null, store_of, strip_edges,
@@ -76,15 +76,23 @@ def receipt_facts(src: Source) -> DataFrame:
     return src.derived("receipt_facts", build)
 
 
+def has_prefix(prefixes: Sequence[str]) -> Column:
+    return reduce(or_, [F.col("receipt_no").startswith(p) for p in prefixes], F.lit(False))
+
+
+def passes_number_and_date(prefixes: Sequence[str], cutoff) -> Column:
+    """Whether a receipt passes the rules that its own header decides."""
+    recent = F.col("receipt_ts") >= timestamp_literal(cutoff)
+    return has_prefix(prefixes) & F.coalesce(recent, F.lit(False))
+
+
 def validated(src: Source, prefixes: Sequence[str] = DEFAULT_PREFIXES,
               cutoff=DEFAULT_CUTOFF) -> DataFrame:
     """Receipt facts with ``accepted`` and ``reject_reason`` (first failed rule)."""
     def build():
         r = receipt_facts(src)
-        prefix_ok = reduce(or_, [F.col("receipt_no").startswith(p) for p in prefixes],
-                           F.lit(False))
         cut = timestamp_literal(cutoff)
-        reason = (F.when(~prefix_ok, F.lit("bad_prefix"))
+        reason = (F.when(~has_prefix(prefixes), F.lit("bad_prefix"))
                    .when(F.col("receipt_ts").isNull() | (F.col("receipt_ts") < cut),
                          F.lit("before_cutoff"))
                    .when(F.col("delivered"), F.lit("already_delivered"))

@@ -13,10 +13,9 @@ from tillsync.operators.extract import DEFAULT_KEYS, delivered_numbers, key_fram
 from tillsync.operators.headers import representative_headers
 from tillsync.operators.subset import receipt_subset, with_numbers
 from tillsync.operators.validate import validated
-from tillsync.plans.sync import _mark_finished, next_run_id
+from tillsync.plans.sync import open_run
 from tillsync.session import fresh_folder
-from tillsync.sinks.delivery import deliver
-from tillsync.sinks.state_tables import write_run
+from tillsync.sinks.delivery import Journal, deliver
 from tillsync.sources.tables import Source
 
 
@@ -46,12 +45,12 @@ def receipt_backfill(src: Source, keys: Iterable[str] | None = DEFAULT_KEYS,
     sent = rows.where(F.col("status") == "sent").select("receipt_id", F.col("key").alias("receipt_no"))
     sub = receipt_subset(wanted, sent)
     docs = documents_for(sub, representative_headers(sub))
-    run_id = next_run_id(src, state_dir)
-    outbox = write_run(payloads_for(sub, docs).withColumn("attempt", F.lit(1)),
-                       state_dir, "outbox", run_id, phase="backfill")
-    write_run(deliver(outbox, transport, run_id, "backfill"), state_dir, "attempts", run_id,
-              phase="backfill")
-    _mark_finished(src, state_dir, run_id, "backfill")
+    run = open_run(src, state_dir, "backfill", resume=False)
+    outbox = run.step("outbox", lambda: payloads_for(sub, docs).withColumn("attempt", F.lit(1)),
+                      "backfill")
+    run.step("attempts", lambda: deliver(outbox, transport, run.run_id, "backfill", journal=Journal(
+        state_dir, run.run_id, "backfill")), "backfill")
+    run.finish()
     tax = docs.select("receipt_id", "total_tax")
     return (rows.join(tax, "receipt_id", "left")
                 .select("key", "status", "receipt_id",
@@ -69,10 +68,9 @@ def delivery_outcomes(src: Source, state_dir: str | None = None, transport=None,
     """
     spark = src.spark
     state_dir = state_dir or fresh_folder(spark, "delivery")
-    run_id = next_run_id(src, state_dir)
-    outbox = write_run(outbox_frame(src).withColumn("attempt", F.lit(1)), state_dir, "outbox",
-                       run_id, phase="new")
-    stored = write_run(deliver(outbox, transport, run_id, "new", max_concurrency), state_dir,
-                       "attempts", run_id, phase="new")
-    _mark_finished(src, state_dir, run_id, "delivery")
+    run = open_run(src, state_dir, "delivery", resume=False)
+    outbox = run.step("outbox", lambda: outbox_frame(src).withColumn("attempt", F.lit(1)), "new")
+    stored = run.step("attempts", lambda: deliver(outbox, transport, run.run_id, "new", max_concurrency,
+                                                  Journal(state_dir, run.run_id, "new")), "new")
+    run.finish()
     return stored.drop("phase")

@@ -10,9 +10,9 @@ from tillsync.job import job
 from tillsync.operators.extract import delivered_numbers
 from tillsync.operators.invoices import invoice_document_frame, invoice_payload_column
 from tillsync.operators.validate import DEFAULT_CUTOFF
-from tillsync.plans.sync import _mark_finished, next_run_id
+from tillsync.plans.sync import open_run
 from tillsync.session import fresh_folder
-from tillsync.sinks.state_tables import read_state, write_run
+from tillsync.sinks.state_tables import read_state
 from tillsync.sources.tables import Source
 
 
@@ -48,7 +48,7 @@ def invoice_sync_run(src: Source, since=None, state_dir: str | None = None,
                .otherwise(F.lit("accepted")))
     rows = j.select(F.col("id").alias("invoice_id"), F.col("invnumber").alias("receipt_no"),
                     "date", status.alias("status"))
-    run_id = next_run_id(src, state_dir)
+    run = open_run(src, state_dir, "invoice", resume=False)
     # Lines are narrowed to the accepted invoices before they are aggregated.
     accepted = rows.where(F.col("status") == "accepted").select(F.col("invoice_id").alias("__id"))
     invoices, lines = src.sales_invoices, src.invoice_lines
@@ -60,14 +60,12 @@ def invoice_sync_run(src: Source, since=None, state_dir: str | None = None,
                .select("receipt_no", F.col("invoice_id").cast("string").alias("receipt_id"),
                        F.col("invoice_ts").alias("receipt_ts"), F.lit(1).alias("attempt"),
                        invoice_payload_column().alias("payload")))
-    write_run(payload, state_dir, "outbox", run_id, phase="invoice")
+    run.step("outbox", lambda: payload, "invoice")
     last = rows.agg(F.max_by(F.struct("date", "invoice_id"), F.struct("date", "invoice_id"))
                     .alias("m"))
-    write_run(last.where(F.col("m").isNotNull())
-                  .select(F.col("m.date").alias("last_date"),
-                          F.col("m.invoice_id").alias("last_id")),
-              state_dir, "invoice_cursor", run_id)
-    _mark_finished(src, state_dir, run_id, "invoice")
+    run.step("invoice_cursor", lambda: last.where(F.col("m").isNotNull()).select(
+        F.col("m.date").alias("last_date"), F.col("m.invoice_id").alias("last_id")))
+    run.finish()
     stats = docs.select("invoice_id", "total_item", "total_tax", "mode")
     ok = F.col("status") == "accepted"
     return (rows.join(stats, "invoice_id", "left")

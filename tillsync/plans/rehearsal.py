@@ -14,13 +14,12 @@ from tillsync.functions.columns import series_of
 from tillsync.job import job
 from tillsync.operators.documents import receipt_totals
 from tillsync.operators.headers import representative_headers
-from tillsync.operators.state import MAX_ATTEMPTS
 from tillsync.operators.subset import receipt_subset, with_numbers
 from tillsync.plans import backfill
 from tillsync.plans.sync import voucher_sync
 from tillsync.session import fresh_folder
 from tillsync.sinks.delivery import RecordedAnswers
-from tillsync.sinks.state_tables import read_queue, read_state
+from tillsync.sinks.state_tables import read_state
 from tillsync.sources.tables import Source
 from tillsync.streaming.sync_stream import latest_emissions, start_voucher_sync_stream
 
@@ -75,9 +74,8 @@ def voucher_sync_stream_retries(src: Source, max_files_per_trigger: int | None =
         query.awaitTermination()
         if query.lastProgress is not None:  # else no batch was due yet
             batch_id = query.lastProgress["batchId"]
-            failed = read_queue(spark, state, batch_id).where(
-                (F.col("run_id") == batch_id) & (F.col("attempt") < MAX_ATTEMPTS))
-            waiting = not failed.isEmpty()
+            left = read_state(spark, state, "waiting", f"run_id={batch_id}")
+            waiting = not left.isEmpty()
     last = (read_state(spark, state, "attempts").groupBy("receipt_no")
             .agg(F.max_by(F.struct("attempt", "outcome", "error_class", "record_id"), "run_id")
                  .alias("a")))

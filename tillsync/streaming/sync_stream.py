@@ -1,18 +1,20 @@
 """The voucher sync as a continuous stream over newly landed headers.
 
 The stream's own progress (its checkpoint) replaces the number cursor, so
-late and backdated receipts are still delivered. Each micro-batch:
-
-1. appends its header rows to the stream's table of seen headers;
-2. takes the receipt numbers in the batch and those that earlier batches
-   failed to deliver, up to three attempts each, and picks, among all headers
-   seen so far for those numbers, the latest as representative; lines and
-   tenders are narrowed to those receipts before any aggregation;
-3. validates and assembles their documents against the other tables as they
-   stand, writes the outcome rows, the outbox and the attempt rows keyed by
-   batch id (a replayed batch replaces its own rows);
-4. stores the receipts still failing, for the next batch to send again.
-
+late and backdated receipts are still delivered. The latest header of every
+receipt number is kept as keyed state, and only numbers whose latest header has
+changed reach a micro-batch. Each micro-batch:
+
+1. takes these receipts and those that the batch before left waiting: failed
+   deliveries, up to three attempts each, and incomplete receipts, whose lines
+   or tenders may land a little after their header;
+2. validates and assembles their documents against the other tables as they
+   stand, with lines and tenders narrowed to them before any aggregation;
+3. writes the outbox, posts it, and writes the attempt and result rows;
+4. stores the receipts still waiting, for the next batch.
+
+No batch reads headers or posts of earlier ones. A batch that is replayed after
+a stop reads its finished steps back and keeps the answers it has received.
 A receipt saved again under a newer header is emitted again; readers take
 its last emission (:func:`latest_emissions`).
 """
@@ -28,65 +30,88 @@ from tillsync.job import job
 from tillsync.operators.documents import documents_for, payloads_for
 from tillsync.operators.headers import representative_headers
 from tillsync.operators.state import MAX_ATTEMPTS
-from tillsync.operators.subset import receipt_subset, with_numbers
+from tillsync.operators.subset import receipt_subset
 from tillsync.operators.validate import DEFAULT_CUTOFF, DEFAULT_PREFIXES, validated
 from tillsync.session import fresh_folder
-from tillsync.sinks.delivery import deliver
-from tillsync.sinks.state_tables import read_queue, read_state, write_queue, write_run
+from tillsync.sinks.delivery import Journal, deliver
+from tillsync.sinks.state_tables import Run, read_state
 from tillsync.sources.tables import SCHEMAS, Source
 from tillsync.streaming.sources import read_table_stream
 
 RESULT_COLUMNS = ("receipt_no", "series", "seq", "status", "total_item", "total_tax",
                   "loyalty_redemptions")
+HEADER_COLUMNS = SCHEMAS["voucher_headers"].fieldNames()
 
 
-def _batch_handler(src: Source, state_dir: str, transport, prefixes, cutoff, max_attempts):
-    seen_dir = f"{state_dir}/seen_headers"
+def latest_headers(headers: DataFrame) -> DataFrame:
+    """Per receipt number its latest header, and whether that header is new.
+
+    On a stream this is an aggregate whose state outlives batches and restarts.
+    All rows of a batch arrive at the batch's time, so the latest header is new
+    if it has arrived when the number was last seen. Of repeated rows the first
+    one counts.
+    """
+    rows = headers.select(strip_edges("voucherno").alias("receipt_no"), *HEADER_COLUMNS,
+                          F.current_timestamp().alias("arrived"))
+    order = F.struct(F.col("dateinsert").isNotNull(),
+                     F.coalesce(F.col("dateinsert"), F.lit(0).cast("timestamp")),
+                     F.col("qbguid"), -F.unix_micros("arrived"))
+    latest = (rows.where(F.col("receipt_no").isNotNull() & (F.col("receipt_no") != ""))
+              .groupBy("receipt_no")
+              .agg(F.max_by(F.struct(*HEADER_COLUMNS, "arrived"), order).alias("h"),
+                   F.max("arrived").alias("seen")))
+    return latest.select("receipt_no", *[f"h.{c}" for c in HEADER_COLUMNS],
+                         (F.col("h.arrived") == F.col("seen")).alias("is_new"))
+
 
+def _batch_handler(src: Source, state_dir: str, transport, prefixes, cutoff, max_attempts):
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        (batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-              .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-              .partitionBy("batch_id").parquet(seen_dir))
-        seen = (spark.read.parquet(seen_dir).where(F.col("batch_id") <= batch_id)
-                .select(*SCHEMAS["voucher_headers"].fieldNames()))
-        failing = read_queue(spark, state_dir, batch_id - 1)
-        numbers = batch.select(strip_edges("voucherno").alias("receipt_no")).unionByName(
-            failing.where(F.col("attempt") < max_attempts).select("receipt_no"))
-        hsrc = with_numbers(src.with_tables(voucher_headers=seen), numbers)
+        run = Run(spark, state_dir, batch_id, "stream")
+        waiting = read_state(spark, state_dir, "waiting", f"run_id={batch_id - 1}").drop("run_id")
+
+        def chosen() -> DataFrame:
+            new = batch.where("is_new").drop("is_new").withColumns(
+                {"attempt": F.lit(0), "looks": F.lit(0)})
+            return new.unionByName(waiting.join(new.select("receipt_no"), "receipt_no",
+                                                "left_anti"))
+
+        headers = run.step("headers", chosen)
+        hsrc = src.with_tables(voucher_headers=headers.select(*HEADER_COLUMNS))
         bsrc = receipt_subset(hsrc, representative_headers(hsrc))
-        v = validated(bsrc, prefixes, cutoff)
-        # No number cursor here, so an unparsable sequence is no reason to hold a receipt.
-        v = v.select("receipt_no", "receipt_id", "series", "seq",
-                     F.coalesce("reject_reason", F.lit("accepted")).alias("status"))
-        accepted = v.where(F.col("status") == "accepted").select("receipt_id")
-        docs = documents_for(bsrc, representative_headers(bsrc)
-                             .join(accepted, "receipt_id", "left_semi"))
-        # A document is posted once, and again while it fails; a new header starts over.
-        posts = (read_state(spark, state_dir, "outbox").where(F.col("run_id") < batch_id)
-                 .join(numbers, "receipt_no", "left_semi").groupBy("receipt_no")
-                 .agg(F.max_by(F.struct("receipt_id", "attempt"), "run_id").alias("last")))
-        again = F.coalesce(F.col("last.receipt_id") == F.col("receipt_id"), F.lit(False))
-        due = (payloads_for(bsrc, docs).join(posts, "receipt_no", "left")
-               .join(failing.select("receipt_no", F.lit(True).alias("failing")),
-                     "receipt_no", "left")
-               .withColumn("attempt", F.when(again, F.col("last.attempt") + 1).otherwise(1))
-               .where(~again | (F.col("failing") & (F.col("attempt") <= max_attempts))))
-        outbox = write_run(due, state_dir, "outbox", batch_id, phase="stream")
-        sent = write_run(deliver(outbox, transport, batch_id, "stream"), state_dir, "attempts",
-                         batch_id, phase="stream")
-        untouched = failing.join(sent, "receipt_no", "left_anti")
-        write_queue(untouched.unionByName(sent.where(F.col("outcome") == "failed").drop("phase")),
-                    state_dir, batch_id)
         ok = F.col("status") == "accepted"
-        stats = docs.select("receipt_id", "total_item", "total_tax", "loyalty_redemptions")
-        results = (v.join(stats, "receipt_id", "left")
-                    .select("receipt_no", "series", "seq", "status",
-                            F.when(ok, F.col("total_item")).alias("total_item"),
-                            F.when(ok, F.col("total_tax")).alias("total_tax"),
-                            F.when(ok, F.col("loyalty_redemptions"))
-                             .alias("loyalty_redemptions")))
-        write_run(results, state_dir, "results", batch_id)
+
+        def validation() -> DataFrame:
+            v = validated(bsrc, prefixes, cutoff)
+            # No number cursor here, so an unparsable sequence is no reason to hold a receipt.
+            v = v.select("receipt_no", "receipt_id", "series", "seq", "receipt_ts",
+                         F.coalesce("reject_reason", F.lit("accepted")).alias("status"))
+            docs = payloads_for(bsrc, documents_for(bsrc, representative_headers(bsrc).join(
+                v.where(ok).select("receipt_id"), "receipt_id", "left_semi")))
+            return v.join(docs.select("receipt_id", "total_item", "total_tax",
+                                      "loyalty_redemptions", "payload"), "receipt_id", "left")
+
+        extract = run.step("extract", validation)
+        outbox = run.step("outbox", lambda: extract.where(ok).join(
+            headers.select("receipt_no", (F.col("attempt") + 1).alias("attempt")), "receipt_no"),
+            "stream")
+        sent = run.step("attempts", lambda: deliver(
+            outbox, transport, batch_id, "stream", journal=Journal(state_dir, batch_id, "stream")),
+            "stream")
+
+        def left() -> DataFrame:
+            failed = sent.where((F.col("outcome") == "failed") & (F.col("attempt") < max_attempts))
+            again = failed.select("receipt_no", "attempt", F.lit(0).alias("looks")).unionByName(
+                extract.where(F.col("status") == "incomplete").join(
+                    headers.select("receipt_no", "attempt", (F.col("looks") + 1).alias("looks")),
+                    "receipt_no").where(F.col("looks") < max_attempts)
+                .select("receipt_no", "attempt", "looks"))
+            return headers.drop("attempt", "looks").join(again, "receipt_no")
+
+        run.step("waiting", left)
+        run.step("results", lambda: extract)
+        figures = extract.agg(F.count(F.lit(1)), F.count_if(ok)).first()
+        run.finish(figures[0], figures[1], figures[0] - figures[1])
 
     return handle
 
@@ -98,7 +123,9 @@ def start_voucher_sync_stream(src: Source, state_dir: str, checkpoint_dir: str,
                               max_attempts: int = MAX_ATTEMPTS):
     """Start the stream; by default a micro-batch every five minutes.
 
-    Failed deliveries are sent again with the next batch. A clock that adds no
+    Failed deliveries are sent again with the next batch. The state holds one
+    header a receipt number; keep it in RocksDB (as ``build_session`` does), which
+    spills to disk. A clock that adds no
     rows makes one due at every trigger, also when no headers arrive.
     """
     headers = read_table_stream(src.spark, src.base_dir, "voucher_headers",
@@ -106,7 +133,7 @@ def start_voucher_sync_stream(src: Source, state_dir: str, checkpoint_dir: str,
     clock = src.spark.readStream.format("rate").load().where(F.lit(False))
     stream = headers.unionByName(clock.select(*[
         F.lit(None).cast(f.dataType).alias(f.name) for f in SCHEMAS["voucher_headers"].fields]))
-    writer = (stream.writeStream
+    writer = (latest_headers(stream).writeStream.outputMode("update")
               .foreachBatch(_batch_handler(src, state_dir, transport, prefixes, cutoff,
                                            max_attempts))
               .option("checkpointLocation", checkpoint_dir))
