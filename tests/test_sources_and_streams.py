@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 import tempfile
+from collections import Counter
 
 from pyspark.sql import functions as F
 
 from tillsync.operators import documents, requests
+from tillsync.operators.state import sync_statistics
 from tillsync.operators.validate import DEFAULT_CUTOFF, DEFAULT_PREFIXES
 from tillsync.plans import landing
 from tillsync.sinks.delivery import ScriptedTransport
 from tillsync.sinks.state_tables import read_state
-from tillsync.sources.jdbc import read_jdbc
+from tillsync.sources.jdbc import jdbc_source_tables, read_jdbc, text_predicates
 from tillsync.sources.tables import VOUCHER_TABLES, Source, read_table
 from tillsync.streaming import headers_stream, requests_stream, sync_stream
 
@@ -33,6 +35,40 @@ def test_jdbc_partitioned_read_round_trip(spark, sf0001):
     assert back.exceptAll(expected).count() == 0 and expected.exceptAll(back).count() == 0
 
 
+def test_jdbc_tables_are_split_on_their_text_keys(spark, sf0001):
+    # An embedded in-memory Derby database, visible only to this process.
+    driver = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
+    url = "jdbc:derby:memory:tillsync_keys;create=true"
+    src, names = Source(spark, sf0001), ["voucher_headers", "tender_details", "pay_modes"]
+    one_key = src.pay_modes.withColumn("qbguid", F.lit("it's one key"))
+    # made-up keys: a long common start with a quote
+    headers = src.voucher_headers.withColumn("qbguid", F.concat(F.lit("it's long/"), "qbguid"))
+    # Spark writes no null text to this database.
+    src = src.with_tables(pay_modes=one_key.fillna(""), voucher_headers=headers.fillna(""),
+                          tender_details=src.tender_details.fillna(""))
+    for name in names:
+        table = src.table(name).toDF(*[c.upper() for c in src.table(name).columns])
+        text = ", ".join(f"{c} VARCHAR(200)" for c, t in table.dtypes if t == "string")
+        (table.coalesce(1).write.format("jdbc").option("url", url).option("dbtable", name.upper())
+         .options(**driver).option("createTableColumnTypes", text).mode("overwrite").save())
+    found = jdbc_source_tables(spark, url, {n: n.upper() for n in names}, driver, 4)
+    for name in names:
+        back, expected = found[name], src.table(name)
+        assert back.dtypes == expected.dtypes and back.count() == expected.count()
+        assert back.exceptAll(expected).count() == 0
+        sizes = [r["count"] for r in back.groupBy(F.spark_partition_id()).count().collect()]
+        if name != "pay_modes":
+            assert len(sizes) >= 4 and max(sizes) < 0.5 * sum(sizes)
+
+
+def test_every_key_meets_one_condition(spark):
+    keys = spark.createDataFrame([(k,) for k in (None, "", "a", "b", "B", "b'c", "é", "z")], "k string")
+    for splits in ([], ["b"], ["B", "b", "b'c"], ["b'c", "B", "z"]):  # also in a foreign order
+        parts = [keys.where(p.replace("''", "\\'")) for p in text_predicates("k", splits)]
+        found = [r.k for p in parts for r in p.collect()]
+        assert len(parts) == len(splits) + 1 and Counter(found) == Counter(r.k for r in keys.collect())
+
+
 def test_landing_copies_every_row_and_replaces_on_rerun(spark, sf0001):
     src = Source(spark, sf0001)
     target = tempfile.mkdtemp(prefix="landed-")
@@ -100,3 +136,10 @@ def test_stream_sends_failed_receipts_again_up_to_the_limit(spark, sf0001):
         handle(sync_stream.latest_headers(headers.limit(0)), batch_id)
     sent = read_state(spark, state, "attempts").where(F.col("receipt_no") == one)
     assert sorted((r.run_id, r.attempt) for r in sent.collect()) == [(0, 1), (1, 2)]
+    # made-up history: nothing was sent before the stream
+    fresh = source.with_tables(delivery_attempts=source.delivery_attempts.limit(0))
+    figures = sync_statistics(fresh, state_dir=state).first()
+    assert (figures.total_failed, figures.queue_size, figures.total_synced) == (1, 1, 0)
+    assert figures.last_error == "made-up outage"
+    runs = read_state(spark, state, "runs").orderBy("run_id").collect()
+    assert [(r.kind, r.extracted, r.accepted) for r in runs] == [("stream", n, n) for n in (1, 1, 0)]

@@ -15,7 +15,7 @@ from tillsync.functions.columns import strip_edges, with_number_parts
 from tillsync.job import job
 from tillsync.operators.extract import destination_high_water, voucher_after_cursor
 from tillsync.session import fresh_folder
-from tillsync.sinks.state_tables import STATE_SCHEMAS, write_run
+from tillsync.sinks.state_tables import STATE_SCHEMAS, read_state, write_run
 from tillsync.sources.tables import Source
 
 # Attempts per receipt before it becomes a dead letter.
@@ -143,13 +143,21 @@ def last_synced_receipt(src: Source) -> DataFrame:
 
 
 @job
-def sync_statistics(src: Source, max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
+def sync_statistics(src: Source, max_attempts: int = MAX_ATTEMPTS,
+                    state_dir: str | None = None) -> DataFrame:
     """Cumulative statistics in one row.
 
+    With ``state_dir`` they include the posts of the runs, or of the stream's
+    batches, that keep their state there.
+
     The figures come from different grains (runs, receipts, rows); each is
     reduced to a one-row partial frame and the partials are combined by a
     union and a final aggregate rather than by joins.
     """
+    if state_dir is not None:
+        own = read_state(src.spark, state_dir, "attempts").select(*ATTEMPT_COLUMNS)
+        src = src.with_tables(delivery_attempts=attempt_log(src).select(*ATTEMPT_COLUMNS)
+                              .unionByName(own))
     log = attempt_log(src)
     runs = run_outcomes(src).agg(
         F.sum("succeeded").alias("total_synced"), F.sum("failed").alias("total_failed"),
