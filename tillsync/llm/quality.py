@@ -12,6 +12,8 @@ repeated rows are judged one by one; other columns are ignored whatever their na
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,8 +23,10 @@ from tillsync.llm.common import map_batches, stored, table, text_key
 
 SYMBOLS = b"#*$%&|<>"
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-#: A host is known for a failure from this shrunk rate on.
-HOST_RATE = 0.02
+#: A host is known for a failure if its odds, shrunk, are this many times those of the corpus.
+HOST_ODDS = 2.0
+#: The chance that random failures make any host at all known for them.
+CHANCE = 0.01
 
 
 def repeated_words(words: list[bytes], size: int = 3) -> int:
@@ -90,20 +94,35 @@ def base_failed() -> Column:
 
 
 def host_rates(measured: DataFrame) -> DataFrame:
-    """Per host and rule the failure rate, shrunk with a beta prior fitted by its moments."""
+    """Per host and rule the failure rate, shrunk with a beta prior, and whether it stands out.
+
+    The prior's mean is the corpus rate. Its weight follows from how much hosts differ beyond what
+    chance alone gives hosts of their sizes, so that random failures leave all hosts alike.
+    """
     names = list(rules())
     by_host = measured.groupBy("host").agg(
         F.count("*").alias("n"), *[F.sum(c.cast("long")).alias(k) for k, c in rules().items()])
-    rate = {k: F.col(k) / F.col("n") for k in names}
-    fit = by_host.agg(F.sum("n").alias("n"), *[F.sum(k).alias(k) for k in names],
-                      *[F.var_pop(rate[k]).alias(f"{k}_var") for k in names]).first()
-    shrunk = []
+    total = by_host.agg(F.count("*").alias("hosts"), F.sum("n").alias("n"),
+                        F.sum(F.col("n").cast("double") ** 2).alias("n2"),
+                        *[F.sum(k).alias(k) for k in names],
+                        *[F.sum(F.col(k).cast("double") ** 2 / F.col("n")).alias(f"{k}_2")
+                          for k in names]).first()
+    shrunk, n = [], max(total["n"] or 0, 1)
     for k in names:
-        mean = (fit[k] or 0) / max(fit["n"] or 0, 1)
-        spread = mean * (1 - mean)
-        # Pseudo-documents of the prior: hosts that are all alike give a strong one.
-        weight = min(max(spread / max(fit[f"{k}_var"] or 0, 1e-9) - 1, 1.0), 1000.0)
-        shrunk.append(((F.col(k) + weight * mean) / (F.col("n") + weight)).alias(f"{k}_rate"))
+        mean = (total[k] or 0) / n
+        chance = max(mean * (1 - mean), 1e-12)
+        spread = (total[f"{k}_2"] or 0) - n * mean ** 2 - (total["hosts"] - 1) * chance
+        between = max(spread / max(n - (total["n2"] or 0) / n, 1e-9), 1e-12)
+        weight = max(chance / between - 1, 1.0)
+        rate = (F.col(k) + weight * mean) / (F.col("n") + weight)
+        odd = rate * (1 - mean) >= HOST_ODDS * mean * (1 - rate)
+        # The Chernoff bound on as many failures in a host that is like all others.
+        passed = F.col("n") - F.col(k)
+        surprise = (F.col(k) * F.log(F.col(k) / (F.col("n") * max(mean, 1e-12)))
+                    + F.when(passed > 0, passed * F.log(passed / (F.col("n") * max(1 - mean, 1e-12))))
+                    .otherwise(0.0))
+        sure = surprise >= math.log(total["hosts"] / CHANCE) if total["hosts"] else F.lit(False)
+        shrunk += [rate.alias(f"{k}_rate"), F.coalesce(odd & sure, F.lit(False)).alias(f"{k}_known")]
     return by_host.select("host", *shrunk)
 
 
@@ -115,7 +134,7 @@ def judge(docs: DataFrame, host: str = "source") -> DataFrame:
     failed = sum((c.cast("int") for c in rules().values()), F.lit(0))
     known = F.lit(False)
     for k, c in rules().items():
-        known = known | (c & (F.col(f"{k}_rate") >= HOST_RATE))
+        known = known | (c & F.col(f"{k}_known"))
     return joined.select(
         "doc_id", "text_key", "host", *MEASURES, base_failed().alias("base_failed"),
         failed.alias("n_failed"), known.alias("known_failure")).withColumn(
@@ -125,10 +144,13 @@ def judge(docs: DataFrame, host: str = "source") -> DataFrame:
 def keep_good(docs: DataFrame, host: str = "source") -> DataFrame:
     """The documents that pass, with all their columns."""
     rejected = (judge(docs, host).where(~F.col("kept"))
-                .select(F.col("doc_id").alias("id"), F.col("text_key").alias("key")).distinct())
+                .select(F.col("doc_id").alias("id"), F.col("text_key").alias("key"),
+                        F.col("host").alias("from_host")).distinct())
     rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"))
     return rows.join(rejected, F.col("row.doc_id").eqNullSafe(F.col("id"))
-                     & (F.xxhash64("row.text") == F.col("key")), "left_anti").select("row.*")
+                     & (F.xxhash64("row.text") == F.col("key"))
+                     & F.col(f"row.{host}").cast("string").eqNullSafe(F.col("from_host")),
+                     "left_anti").select("row.*")
 
 
 def quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
