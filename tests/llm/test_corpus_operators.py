@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import io
 import random
 import re
@@ -134,6 +135,32 @@ def test_quality_keeps_clean_documents_and_drops_symbols(spark):
     assert quality.repeated_words(b"a b c x a b c".split()) == 6
 
 
+def test_one_failure_counts_only_in_a_host_known_for_it(spark):
+    clean = " ".join(f"word{i}" for i in range(80))
+    noisy = clean.replace(" ", "$ ", 20)  # breaks one rule
+    rng = random.Random(3)
+    rows = [(i, noisy if rng.random() < 0.03 else clean, f"random{i % 40}") for i in range(2000)]
+    rows += [(i, noisy if i % 3 else clean, "bad") for i in range(2000, 2060)]
+    rows += [(9000, noisy, "bad"), (9000, noisy, "random1")]
+    docs = frame(spark, rows, "doc_id long, text string, source string")
+    kept = {(r.doc_id, r.source) for r in quality.keep_good(docs).collect()}
+    assert {(i, h) for i, t, h in rows} - kept == {(i, h) for i, t, h in rows if h == "bad" and t == noisy}
+
+
+def test_quality_measures_equal_plain_counts():
+    rng = random.Random(5)
+    for _ in range(300):
+        text = "".join(rng.choices(["a", "b c ", "é", " ", "\n", "a b a b\n", "#", "|x", "\t", "word "],
+                                   k=rng.randint(0, 30)))
+        words = re.findall(r"[^\x20\x09-\x0D]+", text)
+        found = Counter(tuple(words[i:i + 3]) for i in range(len(words) - 2))
+        covered = {i + k for i in range(len(words) - 2) if found[tuple(words[i:i + 3])] > 1 for k in range(3)}
+        lines = [x for x in text.split("\n") if re.search(r"[^\x20\x09-\x0D]", x)]
+        assert quality.measure_text(text.encode()) == (
+            len(words), sum(map(len, words)), sum(text.count(c) for c in "#*$%&|<>"),
+            len(lines) - len(set(lines)), len(covered))
+
+
 def test_passages_are_found_and_cut(spark):
     words = [f"Item{i}" for i in range(14)]
     docs = frame(spark, [(10, "before, " + ", ".join(words[2:13]) + "! after"),
@@ -216,6 +243,29 @@ def test_archives_refer_to_the_smallest_page(spark):
     assert bytes(records.where("target_uri = 'v'").first().payload) == b"x" * 9000
 
 
+def test_archives_of_other_writers_and_cut_files():
+    http = b"HTTP/1.1 200 OK\r\nContent-Length: %d\r\n\r\n"
+    payloads = [b"x" * 200_000, b"", b"a\r\n\r\nb"]
+    records = []
+    for i, payload in enumerate(payloads):
+        block = http % len(payload) + payload
+        head = f"WARC/1.1\r\nWARC-Type: response\r\nWARC-Record-ID: <r{i}>\r\nContent-Length: {len(block)}"
+        records.append(head.encode() + b"\r\n\r\n" + block + b"\r\n\r\n")
+    one, many = gzip.compress(b"".join(records)), b"".join(map(gzip.compress, records))
+    for data in (one, many):
+        rows = list(warc.read_records(io.BytesIO(data), len(data), lambda h: True))
+        assert [r[-1] for r in rows] == payloads and [r[-2] for r in rows] == [200_000, 0, 6]
+        some = list(warc.read_records(io.BytesIO(data), len(data), lambda h: h["warc-record-id"] == "r2"))
+        assert [r[-1] for r in some] == payloads[2:]
+    ours = b"".join(warc.record(f"r{i}", "u", b"y" * 9000) for i in range(2))
+    assert len(list(warc.read_records(io.BytesIO(ours), len(ours), lambda h: True))) == 2
+    for data in (one, many, ours):
+        for cut in (1, 9, 30):
+            part = data[:-cut]
+            with pytest.raises(ValueError, match="cut off"):
+                list(warc.read_records(io.BytesIO(part), len(part), lambda h: True))
+
+
 def test_empty_tables(spark):
     docs = frame(spark, [], "doc_id long, text string, source string")
     items = frame(spark, [], "item_id long, text string")

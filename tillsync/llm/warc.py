@@ -81,34 +81,99 @@ def parse_headers(data: bytes) -> dict[str, str]:
     return found
 
 
+def _more(source, inflate, size: int, at: int) -> bytes:
+    """The next inflated bytes of a member."""
+    data = source.read(size)
+    if not data:
+        raise ValueError(f"the archive is cut off in the record at byte {at}")
+    return inflate.decompress(data)
+
+
+def _row(headers: dict, block: bytes, needed: bool) -> tuple:
+    """A record's row; without a needed payload the block may end after its own headers."""
+    http, _, payload = block.partition(b"\r\n\r\n")
+    length = parse_headers(http).get("content-length")
+    return (*(headers.get(h) for h in HEADERS.values()), int(length) if length else None,
+            payload if needed else None)
+
+
+def _inflated(source, at: int) -> Iterator[bytes]:
+    """The inflated bytes from a member's start to the end of the file, in parts."""
+    source.seek(at)
+    inflate, data = zlib.decompressobj(31), source.read(1 << 16)
+    while data:
+        yield inflate.decompress(data)
+        data = inflate.unused_data
+        if inflate.eof:
+            inflate = zlib.decompressobj(31)
+            data = data or source.read(1 << 16)
+        else:
+            data = source.read(1 << 16)
+            if not data:
+                raise ValueError(f"the archive is cut off after byte {at}")
+
+
+def _joined_records(source, at: int, wanted, payloads: bool) -> Iterator[tuple]:
+    """Rows of records whose compressed size is not stated: all is inflated, in one pass."""
+    parts, data = _inflated(source, at), b""
+
+    def following() -> bytes:
+        part = next(parts, None)
+        if part is None:
+            raise ValueError(f"the archive is cut off after byte {at}")
+        return part
+
+    while True:
+        data = data.lstrip(b"\r\n")
+        if not data:
+            data = next(parts, None)
+            if data is None:
+                return
+            continue
+        while b"\r\n\r\n" not in data:
+            data += following()
+        head, _, data = data.partition(b"\r\n\r\n")
+        headers = parse_headers(head)
+        size = int(headers.get("content-length", 0))
+        block, held = [data], len(data)
+        while held < size:
+            block.append(following())
+            held += len(block[-1])
+        data = b"".join(block)
+        if wanted(headers):
+            yield _row(headers, data[:size], payloads and headers.get("warc-type") == "response")
+        data = data[size:]
+
+
 def read_records(source, size: int, wanted, payloads: bool = True) -> Iterator[tuple]:
-    """Rows of an archive whose headers pass ``wanted``; other records are not inflated further."""
+    """Rows of an archive whose headers pass ``wanted``.
+
+    Where members state their compressed size, as ours do, other records are not inflated further.
+    Otherwise a member may hold any number of records. A file that ends inside a record is an error.
+    """
     at = 0
     while at < size:
         source.seek(at)
         chunk = source.read(HEAD_BYTES)
-        stated = (struct.unpack("<I", chunk[16:20])[0]
-                  if chunk[3:4] == b"\x04" and chunk[12:14] == b"sl" else 0)
+        if chunk[3:4] != b"\x04" or chunk[12:14] != b"sl":
+            yield from _joined_records(source, at, wanted, payloads)
+            return
         inflate = zlib.decompressobj(31)
         data = inflate.decompress(chunk)
         while b"\r\n\r\n" not in data and not inflate.eof:
-            data += inflate.decompress(source.read(HEAD_BYTES))
+            data += _more(source, inflate, HEAD_BYTES, at)
         head, _, block = data.partition(b"\r\n\r\n")
         headers = parse_headers(head)
-        keep = wanted(headers)
-        needed = payloads and headers.get("warc-type") == "response"
-        parts = [block]
-        while not inflate.eof and ((keep and (needed or b"\r\n\r\n" not in b"".join(parts)))
-                                   or not stated):
-            more = inflate.decompress(source.read(1 << 16))
-            parts += [more] if keep else []
-        at = at + stated if stated else source.tell() - len(inflate.unused_data)
-        if keep:
-            http, _, payload = b"".join(parts).partition(b"\r\n\r\n")
-            payload = payload[:int(headers.get("content-length", 0)) - len(http) - 4]
-            length = parse_headers(http).get("content-length")
-            yield (*(headers.get(h) for h in HEADERS.values()), int(length) if length else None,
-                   payload if needed else None)
+        if wanted(headers):
+            needed = payloads and headers.get("warc-type") == "response"
+            parts = [block]
+            while not inflate.eof and (needed or b"\r\n\r\n" not in b"".join(parts)):
+                parts.append(_more(source, inflate, 1 << 16, at))
+            block = b"".join(parts)
+            yield _row(headers, block[:int(headers.get("content-length", 0))], needed)
+        at += struct.unpack("<I", chunk[16:20])[0]
+    if at > size:
+        raise ValueError("the archive is cut off in its last record")
 
 
 @dataclass
