@@ -172,6 +172,35 @@ def test_passages_are_found_and_cut(spark):
     assert {r.doc_id: r.text for r in decontaminate.remove_passages(docs, items).collect()}[10] == "before, "
 
 
+@pytest.mark.parametrize("per_block", [4, 20_000])
+def test_passages_equal_a_search_of_every_window(spark, monkeypatch, per_block):
+    monkeypatch.setattr(decontaminate, "ITEMS_PER_BLOCK", per_block)
+    rng = random.Random(per_block)
+    base = [rng.choice(["a", "B", "é", "c1", "dd"]) for _ in range(60)]
+
+    def passage(longest: int) -> str:
+        at = rng.randint(0, 50)
+        return rng.choice([" ", ", ", "-"]).join(base[at:at + rng.randint(0, longest)])
+
+    items = [(i, passage(9)) for i in range(14)] + [(14, None), (15, ""), (None, passage(7))]
+    docs = [(i, " x ".join(passage(12) for _ in range(3))) for i in range(10, 70)] + ODD[:3]
+    found = decontaminate.find_passages(frame(spark, docs), frame(spark, items, "item_id long, text string"), 5)
+    rows = {r.doc_id: r for r in found.collect()}
+    for doc_id, text in docs:
+        words, hit, owners = decontaminate.words_of((text or "").encode()), set(), set()
+        for item_id, item in items:
+            own = decontaminate.words_of((item or "").encode())
+            size = min(5, len(own))
+            windows = {tuple(own[i:i + size]) for i in range(len(own) - size + 1)} if own else set()
+            for at in range(len(words) - size + 1):
+                if tuple(words[at:at + size]) in windows:
+                    hit |= set(range(at, at + size))
+                    owners.add(str(item_id))
+        row = rows[doc_id]
+        assert row.n_words == len(words) and set(row["items"]) == owners
+        assert {i for s in row.spans for i in range(s.first, s.end)} == hit
+
+
 def test_secrets_match_regular_expressions():
     """The parts below are made up and open nothing."""
     assign = re.compile(rb"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""

@@ -4,7 +4,8 @@ A benchmark item is searched by its windows of ten consecutive words. Each task
 in shards, keeps the stretches of benchmark words that are long enough to hold a window, and indexes
 them: suffix array, Burrows-Wheeler transform, wavelet ranks and sampled suffix positions. All windows
 are searched backwards at once, the matches are located from the samples and overlapping matches
-merge into spans. The items are sent to the tasks in blocks of bounded size; documents never move.
+merge into spans. Items are
+prepared in files of bounded size, which a task loads one after another; documents never move.
 
 Defined results: null and empty texts and items have no words and match nothing; an item shorter than
 a window is searched whole; repeated rows are judged each; other columns are left alone whatever
@@ -13,8 +14,11 @@ their names.
 
 from __future__ import annotations
 
+import pickle
 import re
-from collections.abc import Iterator
+import uuid
+from collections.abc import Iterable, Iterator
+from functools import lru_cache
 from itertools import islice, repeat
 
 import numpy as np
@@ -24,6 +28,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsync.llm.common import table
+from tillsync.llm.token_files import file_system
+from tillsync.session import fresh_folder
 
 SEPARATORS = bytes([*range(0x30), *range(0x3A, 0x61), *range(0x7B, 0x80)])
 #: A-Z to a-z, and everything between words to a space.
@@ -127,7 +133,7 @@ def _suffix_array(text: np.ndarray) -> np.ndarray:
         reach *= 2
 
 
-def search_shard(texts: list[bytes | None], blocks: list[Phrases]) -> list[tuple[int, list, list]]:
+def search_shard(texts: list[bytes | None], blocks: Iterable[Phrases]) -> list[tuple[int, list, list]]:
     """Per text: number of words, hit spans (first word, end) and ids of the items found."""
     sizes, spans = [0] * len(texts), None
     items: list[set] = [set() for _ in texts]
@@ -166,13 +172,35 @@ def search_shard(texts: list[bytes | None], blocks: list[Phrases]) -> list[tuple
     return found
 
 
-def _broadcast_items(benchmark: DataFrame, size: int) -> list:
-    """The items in blocks of bounded size; the driver holds one block at a time."""
-    rows = benchmark.select("item_id", F.col("text").cast("binary")).toLocalIterator()
-    blocks = []
-    while block := [(r[0], bytes(r[1] or b"")) for r in islice(rows, ITEMS_PER_BLOCK)]:
-        blocks.append(benchmark.sparkSession.sparkContext.broadcast(Phrases(block, size)))
-    return blocks or [benchmark.sparkSession.sparkContext.broadcast(Phrases([], size))]
+def _write_blocks(benchmark: DataFrame, size: int) -> list[str]:
+    """Prepare the items in tasks, in files of bounded size in the shared folder; their paths."""
+    folder = fresh_folder(benchmark.sparkSession, "benchmark-blocks")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = ((i, t) for b in batches for i, t in zip(*(c.to_pylist() for c in b.columns), strict=True))
+        while block := list(islice(rows, ITEMS_PER_BLOCK)):
+            name = f"{uuid.uuid4().hex}.pickle"
+            fs, place = file_system(f"{folder}/{name}")
+            fs.create_dir(place.rpartition("/")[0], recursive=True)
+            with fs.open_output_stream(place) as out:
+                out.write(pickle.dumps(Phrases(block, size)))
+            yield pa.RecordBatch.from_pylist([{"path": f"{folder}/{name}"}])
+
+    items = benchmark.select("item_id", F.col("text").cast("binary"))
+    files = items.repartition(max(1, -(-benchmark.count() // ITEMS_PER_BLOCK)))
+    return [r.path for r in files.mapInArrow(run, "path string").collect()]
+
+
+def _loaded(paths: list[str]) -> Iterable[Phrases]:
+    return map(_block, paths) if paths else [Phrases([])]
+
+
+@lru_cache(maxsize=1)
+def _block(path: str) -> Phrases:
+    """A block of items; a worker holds one at a time."""
+    fs, place = file_system(path)
+    with fs.open_input_stream(place) as source:
+        return pickle.loads(source.read())
 
 
 def _shards(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
@@ -188,12 +216,12 @@ def _shards(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
 
 def find_passages(docs: DataFrame, benchmark: DataFrame, size: int = 10) -> DataFrame:
     """Per document ``n_words``, ``spans`` of hit words (``first``, ``end``) and ``items`` found."""
-    blocks = _broadcast_items(benchmark, size)
+    blocks = _write_blocks(benchmark, size)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for shard in _shards(batch, "text"):
-                found = search_shard(shard.column("text").to_pylist(), [b.value for b in blocks])
+                found = search_shard(shard.column("text").to_pylist(), _loaded(blocks))
                 yield pa.RecordBatch.from_arrays([
                     shard.column("doc_id"), pa.array([n for n, _, _ in found], pa.int64()),
                     pa.array([[{"first": a, "end": b} for a, b in s] for _, s, _ in found],
@@ -219,13 +247,13 @@ def cut_words(text: bytes, spans: list) -> bytes:
 
 def remove_passages(docs: DataFrame, benchmark: DataFrame, size: int = 10) -> DataFrame:
     """The documents with all their columns, their texts without benchmark passages."""
-    blocks, at = _broadcast_items(benchmark, size), docs.columns.index("text")
+    blocks, at = _write_blocks(benchmark, size), docs.columns.index("text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for shard in _shards(batch, "text"):
                 texts = [None if t is None else t.encode() for t in shard.column(at).to_pylist()]
-                found = search_shard(texts, [b.value for b in blocks])
+                found = search_shard(texts, _loaded(blocks))
                 clean = [cut_words(t, s).decode() if s else t and t.decode()
                          for t, (_, s, _) in zip(texts, found, strict=True)]
                 yield shard.set_column(at, "text", pa.array(clean, batch.schema.types[at]))
