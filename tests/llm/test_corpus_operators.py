@@ -303,3 +303,11 @@ def test_empty_tables(spark):
                   quality.judge(docs), decontaminate.find_passages(docs, items),
                   secrets_scan.find_secrets(docs)):
         assert found.count() == 0
+
+
+def test_token_files_of_null_ids(spark):
+    rows = [(None, "a b")] * 600 + [(5, None)]
+    manifest = token_files.write_tokens(frame(spark, rows), fresh_folder(spark, "tokens"),
+                                        tokens.tokenizer_file("byte_bpe_50k.json"), 0)
+    assert Counter((r.doc_id, r.n_tokens) for r in token_files.read_tokens(manifest).collect()) == {
+        (None, 3): 600, (5, 1): 1}

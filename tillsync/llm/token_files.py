@@ -26,6 +26,8 @@ import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
 from tillsync.llm.common import stored, table
 from tillsync.llm.tokens import encoder, tokenizer_file
@@ -160,6 +162,8 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer_json: str, end_id: int,
 def read_tokens(manifest: DataFrame, doc_ids: list | None = None,
                 id_type: str = "long") -> DataFrame:
     """``doc_id``, ``start`` (among all ids), ``n_tokens`` and ``ids`` (unsigned 32-bit integers)."""
+    doc_type = to_arrow_type(DataType.fromDDL(id_type))
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for path, start in zip(*(batch.column(c).to_pylist() for c in ("path", "start")),
@@ -170,19 +174,21 @@ def read_tokens(manifest: DataFrame, doc_ids: list | None = None,
                     for doc_id, at, ids in read_token_file(source, source.size(), doc_ids):
                         rows.append((doc_id, start + at, len(ids), ids.astype("<u4").tobytes()))
                         if len(rows) == 500:
-                            yield _batch(rows)
+                            yield _batch(rows, doc_type)
                             rows = []
                     if rows:
-                        yield _batch(rows)
+                        yield _batch(rows, doc_type)
 
     # One task a file.
     files = manifest.select("path", "start").repartition(max(1, manifest.count()))
     return files.mapInArrow(run, f"doc_id {id_type}, start long, n_tokens long, ids binary")
 
 
-def _batch(rows: list[tuple]) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows, strict=True)],
-                                      ["doc_id", "start", "n_tokens", "ids"])
+def _batch(rows: list[tuple], doc_type: pa.DataType) -> pa.RecordBatch:
+    types = doc_type, pa.int64(), pa.int64(), pa.binary()
+    return pa.RecordBatch.from_arrays(
+        [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)],
+        ["doc_id", "start", "n_tokens", "ids"])
 
 
 def token_file_report(spark: SparkSession, base_dir: str) -> DataFrame:
