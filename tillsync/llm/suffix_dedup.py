@@ -1,9 +1,9 @@
 """Removal of every byte string of a given length that occurs twice or more in the corpus.
 
-Suffixes are ordered only as deep as the threshold, most significant part first. The first pass sorts
-them by the long stretch that neighbouring suffixes share; suffixes alone with theirs are done. Only
-where a stretch occurs with different surroundings does a second pass sort by the whole threshold.
-Groups that are still equal then are exactly the repeated strings. Parts are compared by their hashes.
+Strings are compared only as deep as the threshold, in two passes over hashes. The first pass groups
+suffixes by the long stretch that neighbours share; those alone with theirs are done. Only
+where a stretch occurs with different surroundings does a second pass compare the whole threshold.
+Groups that are still equal then are the repeated strings. Suffixes are not put in order.
 
 Defined results: a null or empty text has no bytes; repeated rows of a document count as one and are
 each cleaned; other columns are ignored whatever their names.
