@@ -83,7 +83,8 @@ def test_shared_lines_stay_in_the_largest_document(spark):
     assert Counter(kept) == Counter(expected + [(i, t or "") for i, t in ODD])
 
 
-def test_near_duplicates_match_all_pairs(spark):
+@pytest.mark.parametrize("block", [near_duplicates.BLOCK_SHINGLES, 400])
+def test_near_duplicates_match_all_pairs(spark, block):
     rng = random.Random(3)
     base = [f"w{i}" for i in range(120)]
     rows = list(ODD)
@@ -92,17 +93,20 @@ def test_near_duplicates_match_all_pairs(spark):
         for _ in range(rng.randint(0, 4)):
             words[rng.randrange(len(words))] = f"new{rng.random()}"
         rows.append((i, " ".join(words).upper() if i % 2 else " ".join(words)))
+    for i in range(50, 80):  # half of each text is shared, and every third one has a near copy
+        own = [f"own{i - i % 3 // 2}-{k}" for k in range(60)]
+        rows.append((i, " ".join(base[:70] + own) + " end" * (i % 3)))
     sets = {}
     for i, text in rows:
         words = re.findall("[^\x20\x09-\x0D]+", (text or "").lower())
         sets[i] = {tuple(words[k:k + 4]) for k in range(max(1, len(words) - 3))} if words else set()
     root = {i: i for i in sets}
+    links = [(i, j) for i, a in sets.items() for j, b in sets.items()
+             if i and j and a and 100 * len(a & b) >= 85 * len(a | b)]
     for _ in sets:
-        for i, a in sets.items():
-            for j, b in sets.items():
-                if i and j and a and 100 * len(a & b) >= 85 * len(a | b):
-                    root[i] = min(root[i], root[j])
-    found = near_duplicates.near_duplicates(frame(spark, rows), 4, 85).collect()
+        for i, j in links:
+            root[i] = min(root[i], root[j])
+    found = near_duplicates.near_duplicates(frame(spark, rows), 4, 85, block).collect()
     assert Counter(tuple(r) for r in found) == Counter((i, len(sets[i]), root[i]) for i, _ in rows)
 
 

@@ -7,8 +7,12 @@ shingles. Surviving pairs are verified on the full sets.
 
 One tree can't span a corpus. Documents with equal sets are first represented by one of them. Min-hash
 bands then tell which documents could be linked at all: the chance that two linked ones share no band is
-below one in a billion. Each connected group of bands gets its own tree, in blocks if it is large, and
-every pair of blocks is searched. Links that would join what is joined already aren't verified.
+below one in a billion. Each group that is connected over bands gets its own tree.
+
+Text that many documents share can chain unlike documents into a huge group. Such a group is cut into
+blocks, each searched on its own together with the group's first document, which joins the copies of one
+text in all blocks. The rest is then searched band by band: only bands whose documents aren't all
+joined yet, and there only the documents outside the joined part against the others.
 
 Defined results: null and empty texts are linked with nothing; a text shorter than a shingle is one
 shingle; a null ``doc_id`` comes last; repeated rows are equal documents; other columns are left alone
@@ -18,11 +22,11 @@ whatever their names.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsync.llm.common import map_batches, stored, table
@@ -30,7 +34,7 @@ from tillsync.llm.repeats import RollingHash, mix, word_elements
 from tillsync.operators.components import connected_components
 
 LOWER = np.array([c + 32 if 65 <= c <= 90 else c for c in range(256)], np.uint8)
-BAND_ROWS, MISS, LEAF, BLOCK_SHINGLES = 4, 1e-9, 16, 4_000_000
+BAND_ROWS, MISS, LEAF, BLOCK_SHINGLES = 5, 1e-9, 16, 1_000_000
 NO_ID = (1 << 63) - 1
 
 
@@ -51,13 +55,15 @@ def band_count(percent: int) -> int:
 
 def bands(found: np.ndarray, count: int) -> np.ndarray:
     """A key for every band of smallest hashes."""
-    seeds = mix(np.arange(1, count * BAND_ROWS + 1, dtype=np.uint64))
-    least = np.full(len(seeds), np.iinfo(np.uint64).max, np.uint64)
-    for at in range(0, len(found), 4096):
-        part = (found[at:at + 4096] ^ seeds[:, None]) * np.uint64(0x9E3779B97F4A7C15)
+    # 32 bits are enough to find the smallest, and numpy multiplies them several at once.
+    seeds = mix(np.arange(1, count * BAND_ROWS + 1, dtype=np.uint64)).astype(np.uint32)
+    short = mix(found).astype(np.uint32)
+    least = np.full(len(seeds), np.iinfo(np.uint32).max, np.uint32)
+    for at in range(0, len(found), 2048):
+        part = (short[at:at + 2048] ^ seeds[:, None]) * np.uint32(0x9E3779B1)
         np.minimum(least, part.min(axis=1), out=least)
     keys = np.zeros(count, np.uint64)
-    for row in least.reshape(count, BAND_ROWS).T:
+    for row in least.astype(np.uint64).reshape(count, BAND_ROWS).T:
         keys = mix(keys * np.uint64(31) + row + np.arange(count, dtype=np.uint64))
     return keys.view(np.int64)
 
@@ -149,15 +155,52 @@ def _texts(docs: DataFrame) -> DataFrame:
                        F.col("text").cast("binary").alias("text"))
 
 
-def _in_blocks(groups: DataFrame) -> DataFrame:
-    """Deal each group's documents to every pair of its blocks; most groups have one block."""
-    sizes = groups.groupBy("group").agg(
-        F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"))
-    own = F.pmod(F.xxhash64("doc"), F.col("blocks")).cast("int")
+def _in_blocks(groups: DataFrame, block: int) -> DataFrame:
+    """Deal the documents of each ``group`` to cells (``low``, ``high``) of at most two blocks.
+
+    Every document that is not ``settled`` meets all others of its group in some cell; settled ones
+    meet only those of their own block. A group below the block's size has one cell.
+    """
+    def blocks(which: Column) -> Column:
+        size = F.coalesce(F.sum(F.when(which, F.col("n_shingles"))), F.lit(0))
+        return F.greatest(F.ceil(size / block), F.lit(1)).cast("int")
+
+    def cells(count: str, cell: Callable[[Column], Column]) -> Column:
+        return F.transform(F.sequence(F.lit(0), F.col(count) - 1), cell)
+
+    def cell(low: Column, high: Column) -> Column:
+        return F.struct(low.alias("low"), high.alias("high"))
+
+    sizes = groups.groupBy("group").agg(blocks(F.col("settled")).alias("settled_blocks"),
+                                        blocks(~F.col("settled")).alias("open_blocks"))
+    own = F.pmod(F.xxhash64("doc"), F.when(F.col("settled"), F.col("settled_blocks"))
+                 .otherwise(F.col("open_blocks"))).cast("int")
+    mine = F.col("own")
+    among_open = F.filter(cells("open_blocks", lambda b: cell(-1 - F.least(mine, b),
+                                                              F.greatest(mine, b))),
+                          lambda c: c["high"] != -1 - c["low"])
+    dealt = F.when(F.col("settled"), cells("open_blocks", lambda b: cell(mine, b))).otherwise(
+        F.concat(cells("settled_blocks", lambda b: cell(b, mine)), among_open))
     return (groups.join(sizes, "group").withColumn("own", own)
-            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-            .select("doc", "group", F.least("own", "other").alias("low"),
-                    F.greatest("own", "other").alias("high")))
+            .select("doc", "group", F.explode(dealt).alias("cell"))
+            .select("doc", "group", "cell.low", "cell.high"))
+
+
+def _unsettled_bands(keys: DataFrame, component: DataFrame) -> DataFrame:
+    """Bands whose documents are not all joined yet, as groups; equal ones once.
+
+    ``keys`` has ``doc``, ``n_shingles`` and ``key``. Documents joined with the first are settled.
+    """
+    rows = (keys.join(component, keys["doc"] == component["node"], "left")
+            .select("doc", "n_shingles", "key", F.coalesce("component", "doc").alias("part")))
+    bands = (rows.groupBy("key").agg(
+        F.min("part").alias("first"), F.max("part").alias("last"), F.count("*").alias("n"),
+        F.bit_xor(F.xxhash64("doc")).alias("a"), F.bit_xor(F.xxhash64(F.lit(1), "doc")).alias("b"))
+        .where(F.col("first") < F.col("last"))
+        .groupBy("first", "n", "a", "b").agg(F.min("key").alias("key")))
+    return rows.join(bands.select("key", "first"), "key").select(
+        "doc", "n_shingles", F.col("key").alias("group"),
+        (F.col("part") == F.col("first")).alias("settled"))
 
 
 def _links(members: DataFrame, size: int, percent: int) -> DataFrame:
@@ -195,11 +238,12 @@ def _links(members: DataFrame, size: int, percent: int) -> DataFrame:
             .mapInArrow(run, "doc long, linked long"))
 
 
-def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
+def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80,
+                    block: int = BLOCK_SHINGLES) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` of every row.
 
     Documents are linked when their shingles' common share is at least ``percent``; the component is
-    the smallest ``doc_id`` reachable over links.
+    the smallest ``doc_id`` reachable over links. A tree holds about two blocks of ``block`` shingles.
     """
     texts = _texts(docs)
     signed = stored(_signatures(texts, size, percent), "signatures")
@@ -213,8 +257,18 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     groups = could.select(F.col("node").alias("doc"), F.col("component").alias("group"))
     groups = groups.unionByName(groups.select(F.col("group").alias("doc"), "group").distinct())
     groups = groups.join(first.select(F.col("first").alias("doc"), "n_shingles"), "doc")
-    links = _links(texts.join(_in_blocks(groups), "doc"), size, percent)
+    cells = _in_blocks(groups.withColumn("settled", F.col("doc") != F.col("group")), block)
+    links = stored(_links(texts.join(cells, "doc"), size, percent), "links")
     component = connected_components(links)
+    large = groups.groupBy("group").agg(F.sum("n_shingles").alias("n")).where(F.col("n") > block)
+    if not large.isEmpty():
+        within = groups.join(large.select("group"), "group", "left_semi")
+        banded = (within.join(keys.withColumnRenamed("first", "doc"), "doc")
+                  .join(shared.select("key"), "key", "left_semi")
+                  .groupBy("doc", "key").agg(F.max("n_shingles").alias("n_shingles")))
+        cells = _in_blocks(stored(_unsettled_bands(banded, component), "bands"), block)
+        more = _links(texts.join(cells, "doc"), size, percent)
+        component = connected_components(links.unionByName(more))
     members = (first.join(component, F.col("first") == F.col("node"), "left")
                .select("h1", "h2", "n_shingles",
                        F.coalesce("component", "first").alias("component_id")))
