@@ -83,6 +83,21 @@ def test_shared_lines_stay_in_the_largest_document(spark):
     assert Counter(kept) == Counter(expected + [(i, t or "") for i, t in ODD])
 
 
+def test_shared_lines_match_plain_counting(spark):
+    rng = random.Random(5)
+    lines = ["Common line " + "of a page footer " * 3] * 40 + [f"{k} " + "x" * 45 for k in range(30)]
+    rows = [(i, "\n".join(rng.choices([*lines, "", "short", "É" * 41], k=rng.randint(0, 12))))
+            for i in range(120)]
+    holders = defaultdict(set)
+    for i, text in rows:
+        for line in text.split("\n"):
+            holders[line].add(i)
+    expected = {i: "\n".join(x for x in text.split("\n") if len(x.strip()) < 40
+                             or len(holders[x]) < 5 or i == max(holders[x])) for i, text in rows}
+    kept = line_dedup.drop_shared_lines(frame(spark, rows)).collect()
+    assert {r.row.doc_id: r.kept_text for r in kept} == expected
+
+
 @pytest.mark.parametrize("block", [near_duplicates.BLOCK_SHINGLES, 400])
 def test_near_duplicates_match_all_pairs(spark, block):
     rng = random.Random(3)

@@ -2,7 +2,7 @@
 
 Each text is split into lines, the normalised lines are hashed and the distinct documents of each
 hash are counted. A line found in too many documents stays only in the largest ``doc_id`` that
-holds it. Only line positions travel back to the documents, which are then put together again.
+holds it. Very common lines are dealt to several tasks. Only line positions travel back to the documents, which are then put together again.
 
 Defined results: a null or empty text is one empty line; a null ``doc_id`` counts as no document and
 keeps none of the shared lines; repeated rows of a ``doc_id`` count as one document and are each
@@ -16,7 +16,10 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillsync.llm.common import WHITE_SPACE, table, text_key
+from tillsync.llm.common import WHITE_SPACE, stored, table, text_key
+
+#: A task gets about this share of all shared lines at most, however common one of them is.
+PARTS = 1000
 
 
 def _lines(text: Column) -> Column:
@@ -40,15 +43,34 @@ def shared_line_positions(docs: DataFrame, min_chars: int = 40, min_docs: int =
              # Two independent 64-bit hashes: lines of a very large corpus stay apart.
              .select("doc_id", "text_key", "position", F.xxhash64("line").alias("h1"),
                      F.xxhash64(F.lit("second"), "line").alias("h2")))
-    shared = (lines.groupBy("h1", "h2")
-              .agg(F.countDistinct("doc_id").alias("n_docs"), F.max("doc_id").alias("keeper"))
-              .where(F.col("n_docs") >= min_docs).drop("n_docs"))
-    return (lines.join(shared, ["h1", "h2"])
+    shared = stored(lines.groupBy("h1", "h2")
+                    .agg(F.countDistinct("doc_id").alias("n_docs"), F.max("doc_id").alias("keeper"),
+                         F.count("*").alias("n_lines"))
+                    .where(F.col("n_docs") >= min_docs).drop("n_docs"), "shared-lines")
+    lines, shared = _spread(lines, shared)
+    return (lines.join(shared, ["h1", "h2", "part"])
             .where(~F.col("doc_id").eqNullSafe(F.col("keeper")))
             .groupBy("doc_id", "text_key")
             .agg(F.sort_array(F.collect_set("position")).alias("positions")))
 
 
+def _spread(lines: DataFrame, shared: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Give both sides a ``part``, so that no task gets all copies of a very common line.
+
+    A line that makes up more than one ``PARTS``-th of all shared lines is split into parts of about
+    that size. There are fewer than ``PARTS`` such lines, which bounds what is broadcast.
+    """
+    total = shared.agg(F.sum("n_lines")).first()[0] or 1
+    shared = shared.withColumn("parts", F.ceil(F.col("n_lines") * F.lit(PARTS) / F.lit(total)))
+    common = shared.where("parts > 1").select("h1", "h2", "parts")
+    part = F.pmod(F.xxhash64("doc_id", "text_key", "position"), F.coalesce("parts", F.lit(1)))
+    return (lines.join(F.broadcast(common), ["h1", "h2"], "left").withColumn("part", part)
+            .drop("parts"),
+            shared.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"),
+                                                           F.col("parts") - 1)))
+            .select("h1", "h2", "part", "keeper"))
+
+
 def _drop_mask(positions: Column) -> Column:
     """An array with true at each given position, so that a lookup takes constant time."""
     before = F.concat(F.array(F.lit(-1)), positions)
