@@ -40,6 +40,18 @@ def test_attempt_log_compaction_drops_only_exact_repeats(spark, sf0001):
     assert src.delivery_attempts.count() == log.count()
 
 
+def test_compacted_log_has_few_files_however_many_runs(spark, tmp_path):
+    log = spark.range(4000).select(
+        F.col("id").alias("run_id"), F.format_string("FYR/S/25/%d", "id").alias("receipt_no"),
+        F.timestamp_seconds("id").alias("receipt_ts"), F.lit(1).alias("attempt"),
+        F.timestamp_seconds("id").alias("attempted_at"), F.lit("delivered").alias("outcome"),
+        *[F.lit(None).cast("string").alias(c) for c in ("error_class", "error", "record_id")])
+    src = Source(spark, None, {"delivery_attempts": log.unionByName(log)})
+    compact = state.attempt_log_dedup(src, target_dir=str(tmp_path))
+    assert compact.count() == 4000
+    assert len(list(tmp_path.rglob("*.parquet"))) <= 8
+
+
 def test_cursor_table_is_stored(spark, sf0001):
     src = Source(spark, sf0001)
     folder = tempfile.mkdtemp(prefix="c-")
