@@ -69,3 +69,13 @@ def test_lines_are_narrowed_before_they_are_aggregated(spark, sf001):
 def test_headers_are_narrowed_to_the_keys_before_other_joins(spark, sf001):
     rows = extract.voucher_by_number(Source(spark, sf001))
     assert _steps_above(rows, "voucherno")[0] == "Join LeftSemi"
+
+
+def test_reduced_invoice_detail_sorts_its_lines_once(spark, sf001):
+    from tillsync.operators import invoices
+    rows = invoices.invoice_detail_reduced(Source(spark, sf001))
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    assert len(re.findall(r"Relation .*salesinvoiceid", plan)) == 1
+    # numbered first: the join and the count then find the lines in order
+    assert _steps_above(rows, "salesinvoiceid") == ["Join Inner", "Join LeftOuter"]
+    assert plan.index("Join Inner") < plan.index("row_number()")

@@ -173,12 +173,18 @@ def invoice_lines_outer(src: Source) -> DataFrame:
 
 
 def _inner_lines(src: Source) -> DataFrame:
-    lines = src.invoice_lines.withColumnRenamed("id", "line_id") \
-                             .withColumnRenamed("salesinvoiceid", "invoice_id")
-    j = lines.join(_invoice_ids(src), "invoice_id", "left_semi")
+    """Lines are numbered before they meet their invoices, so one sort serves both steps.
+
+    A semi-join would be moved below the numbering again; ids are distinct, so an
+    inner join keeps the same lines.
+    """
+    lines = src.invoice_lines.select(F.col("salesinvoiceid").alias("invoice_id"),
+                                     F.col("id").alias("line_id"), *_line_measures(True))
     w = Window.partitionBy("invoice_id").orderBy("line_id")
-    return j.select("invoice_id", F.row_number().over(w).alias("serial_number"), "line_id",
-                    *_line_measures(True))
+    numbered = lines.where(F.col("invoice_id").isNotNull()).withColumn(
+        "serial_number", F.row_number().over(w))
+    return numbered.join(_invoice_ids(src), "invoice_id").select(
+        "invoice_id", "serial_number", *lines.columns[1:])
 
 
 @job
@@ -220,17 +226,14 @@ def invoice_detail_reduced(src: Source) -> DataFrame:
     """
     fields = ("item_name", "quantity", "barcode", "hsn", "mrp", "final_price", "basic_price",
               "price_from_db", "discounted_amount", "item_total_amount", "tax_percentage")
-    lines = invoice_lines_inner(src)
-    counts = lines.groupBy("invoice_id").agg(F.count(F.lit(1)).cast("int").alias("item_count"))
-    head = _header_for_detail(src).join(counts, "invoice_id", "left")
-    with_lines = head.where(F.col("item_count").isNotNull()).join(lines, "invoice_id")
-    empty = head.where(F.col("item_count").isNull()).select(
-        "*", F.lit(0).alias("serial_number"),
-        *[F.lit(None).cast(lines.schema[f].dataType).alias(f) for f in fields])
-    empty = empty.withColumn("item_count", F.lit(0))
-    cols = ["invoice_id", "serial_number", "bill_number", "grand_total", "tax_grand_total",
-            "change_due", "discount_total_per", "item_count", *fields]
-    return with_lines.select(*cols).unionByName(empty.select(*cols))
+    w = Window.partitionBy("invoice_id")
+    lines = invoice_lines_inner(src).select(
+        "invoice_id", "serial_number", *fields,
+        F.count(F.lit(1)).over(w).cast("int").alias("item_count"))
+    return _header_for_detail(src).join(lines, "invoice_id", "left").select(
+        "invoice_id", F.coalesce("serial_number", F.lit(0)).alias("serial_number"), "bill_number",
+        "grand_total", "tax_grand_total", "change_due", "discount_total_per",
+        F.coalesce("item_count", F.lit(0)).alias("item_count"), *fields)
 
 
 def invoice_document_frame(src: Source) -> DataFrame:
