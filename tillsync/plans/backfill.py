@@ -46,7 +46,7 @@ def receipt_backfill(src: Source, keys: Iterable[str] | None = DEFAULT_KEYS,
     sub = receipt_subset(wanted, sent)
     docs = documents_for(sub, representative_headers(sub))
     run = open_run(src, state_dir, "backfill", resume=False)
-    outbox = run.step("outbox", lambda: payloads_for(sub, docs).withColumn("attempt", F.lit(1)),
+    outbox = run.step("outbox", lambda: payloads_for(docs).withColumn("attempt", F.lit(1)),
                       "backfill")
     run.step("attempts", lambda: deliver(outbox, transport, run.run_id, "backfill", journal=Journal(
         state_dir, run.run_id, "backfill")), "backfill")

@@ -86,7 +86,7 @@ def _batch_handler(src: Source, state_dir: str, transport, prefixes, cutoff, max
             # No number cursor here, so an unparsable sequence is no reason to hold a receipt.
             v = v.select("receipt_no", "receipt_id", "series", "seq", "receipt_ts",
                          F.coalesce("reject_reason", F.lit("accepted")).alias("status"))
-            docs = payloads_for(bsrc, documents_for(bsrc, representative_headers(bsrc).join(
+            docs = payloads_for(documents_for(bsrc, representative_headers(bsrc).join(
                 v.where(ok).select("receipt_id"), "receipt_id", "left_semi")))
             return v.join(docs.select("receipt_id", "total_item", "total_tax",
                                       "loyalty_redemptions", "payload"), "receipt_id", "left")
