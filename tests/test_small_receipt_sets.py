@@ -21,6 +21,12 @@ def test_totals_and_items_of_documents_share_one_pass_over_the_lines(spark, sf00
     assert len(re.findall(r"Relation .*itemguid", plan)) == 1
 
 
+def test_retries_store_the_headers_of_queued_receipts_only(spark, sf0001, tmp_path):
+    rows = failed_receipt_retry_run(spark, sf0001, state_dir=str(tmp_path)).where("found")
+    stored = read_state(spark, str(tmp_path), "headers").select("receipt_no").distinct()
+    assert sorted(stored.collect()) == sorted(rows.select("receipt_no").collect()) != []
+
+
 def test_lines_of_ruled_out_receipts_are_not_read_for_documents(spark):
     lines = [(h, "I1", None, 1, *[None] * 9) for h in ("H1", "H2", "H3")]
     src = tiny_source(spark, voucher_items=lines, voucher_headers=[
