@@ -27,6 +27,12 @@ def test_retries_store_the_headers_of_queued_receipts_only(spark, sf0001, tmp_pa
     assert sorted(stored.collect()) == sorted(rows.select("receipt_no").collect()) != []
 
 
+def test_recorded_answers_leave_the_payloads_behind(spark, sf0001):
+    outbox = spark.createDataFrame([("A/1", 1, "{}")], "receipt_no string, attempt int, payload string")
+    asked = RecordedAnswers(Source(spark, sf0001).service_responses).attach(outbox)
+    assert asked.columns == ["receipt_no", "attempt", "sent", "status", "body", "failure"]
+
+
 def test_lines_of_ruled_out_receipts_are_not_read_for_documents(spark):
     lines = [(h, "I1", None, 1, *[None] * 9) for h in ("H1", "H2", "H3")]
     src = tiny_source(spark, voucher_items=lines, voucher_headers=[
