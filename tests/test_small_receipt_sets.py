@@ -21,6 +21,14 @@ def test_totals_and_items_of_documents_share_one_pass_over_the_lines(spark, sf00
     assert len(re.findall(r"Relation .*itemguid", plan)) == 1
 
 
+def test_backfill_stores_the_headers_of_its_keys_only(spark, sf0001, tmp_path):
+    key = Source(spark, sf0001).voucher_headers.where("voucherno LIKE 'FYR/S/%'").select(
+        F.trim("voucherno")).first()[0]
+    receipt_backfill(spark, sf0001, keys=[key, "NOPE/1"], state_dir=str(tmp_path)).collect()
+    stored = read_state(spark, str(tmp_path), "headers").select("receipt_no").distinct()
+    assert [r[0] for r in stored.collect()] == [key]
+
+
 def test_retries_store_the_headers_of_queued_receipts_only(spark, sf0001, tmp_path):
     rows = failed_receipt_retry_run(spark, sf0001, state_dir=str(tmp_path)).where("found")
     stored = read_state(spark, str(tmp_path), "headers").select("receipt_no").distinct()
