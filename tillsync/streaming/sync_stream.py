@@ -27,11 +27,10 @@ from pyspark.sql import functions as F
 
 from tillsync.functions.columns import strip_edges
 from tillsync.job import job
-from tillsync.operators.documents import documents_for, payloads_for
-from tillsync.operators.headers import representative_headers
+from tillsync.operators.documents import document_rows, payloads_for
 from tillsync.operators.state import MAX_ATTEMPTS
-from tillsync.operators.subset import receipt_subset
-from tillsync.operators.validate import DEFAULT_CUTOFF, DEFAULT_PREFIXES, validated
+from tillsync.operators.validate import (DEFAULT_CUTOFF, DEFAULT_PREFIXES, validated,
+                                         with_open_lines)
 from tillsync.session import fresh_folder
 from tillsync.sinks.delivery import Journal, deliver
 from tillsync.sinks.state_tables import Run, read_state
@@ -78,16 +77,15 @@ def _batch_handler(src: Source, state_dir: str, transport, prefixes, cutoff, max
 
         headers = run.step("headers", chosen)
         hsrc = src.with_tables(voucher_headers=headers.select(*HEADER_COLUMNS))
-        bsrc = receipt_subset(hsrc, representative_headers(hsrc))
+        bsrc = with_open_lines(hsrc, prefixes, cutoff)
         ok = F.col("status") == "accepted"
 
         def validation() -> DataFrame:
             v = validated(bsrc, prefixes, cutoff)
             # No number cursor here, so an unparsable sequence is no reason to hold a receipt.
+            docs = payloads_for(document_rows(bsrc, v.where("accepted")))
             v = v.select("receipt_no", "receipt_id", "series", "seq", "receipt_ts",
                          F.coalesce("reject_reason", F.lit("accepted")).alias("status"))
-            docs = payloads_for(documents_for(bsrc, representative_headers(bsrc).join(
-                v.where(ok).select("receipt_id"), "receipt_id", "left_semi")))
             return v.join(docs.select("receipt_id", "total_item", "total_tax",
                                       "loyalty_redemptions", "payload"), "receipt_id", "left")
 
